@@ -69,12 +69,16 @@ def label_from_gap(df: DataFrame, within_days: int = RETURN_WINDOW_DAYS,
 def label_returns(encounter: DataFrame, units: Sequence[str] = TARGET_UNITS,
                   start: str = STUDY_START, end: str = STUDY_END,
                   within_days: int = RETURN_WINDOW_DAYS,
-                  bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """Return labels of target-unit visits (one row per kept encounter_id)."""
-    visits = distinct_visits(encounter, start, end).select(
-        "person_id", "encounter_id", "begin_ts", "nurse_unit", "building")
+                  bucket_days: int = DEFAULT_BUCKET_DAYS, extra: Sequence[str] = ()) -> DataFrame:
+    """Return labels of target-unit visits (one row per kept encounter_id).
+
+    ``extra`` names further encounter columns to keep (for example building).
+    """
+    cols = dict.fromkeys(["person_id", "encounter_id", "begin_ts", "nurse_unit", "building", *extra])
+    visits = distinct_visits(encounter, start, end).select(*cols)
     labelled = label_from_gap(with_next_visit(visits, bucket_days=bucket_days), within_days)
-    return labelled.filter(in_set(F.col("nurse_unit"), units)).select(*LABEL_COLUMNS)
+    return labelled.filter(in_set(F.col("nurse_unit"), units)).select(
+        *dict.fromkeys([*LABEL_COLUMNS, *extra]))
 
 
 def return_class(labels: DataFrame, units: Sequence[str] = TARGET_UNITS) -> DataFrame:
