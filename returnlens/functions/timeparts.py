@@ -1,8 +1,9 @@
 """Time arithmetic on local (time-zone free) timestamps.
 
-Visit timestamps are TIMESTAMP_NTZ. Differences are taken in
-microseconds with ``timestampdiff`` so the session time zone (and its
-daylight-saving gaps) never changes a gap between two visits.
+Visit timestamps are TIMESTAMP_NTZ. Gaps are computed from the calendar
+fields (day number, hour, minute, second with fraction), never through a
+zoned timestamp, so the session time zone (and its daylight-saving gaps)
+never changes a gap between two visits.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in microseconds (bigint)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a local timestamp (time-zone free)."""
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    clock = (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60) * MICROS_PER_SECOND
+    seconds = (F.date_part(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("long")
+    return day * MICROS_PER_DAY + clock + seconds
 
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a local timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds (bigint)."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def days_between(start: Column, end: Column) -> Column:

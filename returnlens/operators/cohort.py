@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from returnlens.functions.nulls import in_set
 from returnlens.functions.timeparts import between_inclusive, ts_literal, year_boundaries
 from returnlens.operators.clean import latest_home_address
-from returnlens.operators.joins import checked_broadcast
+from returnlens.operators.joins import lookup
 from returnlens.operators.returns import STUDY_END, STUDY_START, TARGET_UNITS
 
 EXTRACT_COLUMNS = [
@@ -56,10 +56,10 @@ def cohort_extract(encounter: DataFrame, appointment: DataFrame, person: DataFra
     visits_enc = (encounter.filter(in_period("begin_ts"))
                   .select("encounter_id", "building", "nurse_unit", "admit_type", "encounter_type",
                           "reason_for_visit")
-                  .dropDuplicates(["encounter_id"]))
+                  .distinct())
     diag = (diagnosis.select("diagnosis_id", "encounter_id", F.col("person_id").alias("d_person"),
                              "patient_id", "priority_seq", "diagnosis_type", "diagnosis_cd", "diagnosis_dsc")
-            .dropDuplicates(["diagnosis_id"]))
+            .distinct())
     v = (visits.join(persons, on="person_id", how="left")
                .join(home, on="person_id", how="inner")
                .join(visits_enc, on="encounter_id", how="left"))
@@ -89,7 +89,7 @@ def noshow_extract(appointment: DataFrame, sched_resource: DataFrame, person: Da
                            & (F.col("role_meaning") != "PATIENT"))
     a = a.select("begin_ts", "appointment_state", "resource_dsc", "schedule_appointment_id",
                  "active_indicator", "resource_cd", "schedule_event_id")
-    res = checked_broadcast(sched_resource.select("resource_cd", "resource_type_flg", "dept"))
+    res = lookup(sched_resource.select("resource_cd", "resource_type_flg", "dept"))
     pat = (appointment.filter(F.col("role_meaning") == "PATIENT")
            .select(F.col("schedule_id").alias("schedule_event_id"), "appointment_location",
                    "person_id", F.col("encounter_id").alias("p_encounter_id")))

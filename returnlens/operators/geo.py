@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.functions.nulls import pad_zeros
-from returnlens.operators.joins import checked_broadcast, null_safe_join
+from returnlens.operators.joins import lookup, null_safe_join
 
 ADDRESS_KEY = ["street", "city", "state", "zip_code", "country"]
 # Census variables used from the tract statistics.
@@ -71,9 +71,9 @@ def enrich_visits(visits: DataFrame, person_geo: DataFrame, tracts: DataFrame,
                   rural_urban: DataFrame) -> DataFrame:
     """Attach tract keys, tract measures and the rural-urban code to visits (every visit kept)."""
     v = visits.join(person_geo, on="person_id", how="left")
-    t = checked_broadcast(tracts.select(F.col("geoid").alias("geoid_tract"), "median_income_2018",
+    t = lookup(tracts.select(F.col("geoid").alias("geoid_tract"), "median_income_2018",
                                         "median_home_value_2018", "population"))
-    r = checked_broadcast(rural_urban.select("fips", "rucc_2013"))
+    r = lookup(rural_urban.select("fips", "rucc_2013"))
     return v.join(t, on="geoid_tract", how="left").join(r, on="fips", how="left")
 
 
@@ -82,7 +82,7 @@ def facility_distances(visits: DataFrame, facility_site: DataFrame) -> DataFrame
 
     ``visits`` must carry lat, lon (home), building and return_building.
     """
-    fac = checked_broadcast(facility_site.select("building", "lat", "lon"))
+    fac = lookup(facility_site.select("building", "lat", "lon"))
     here = fac.select(F.col("building"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"))
     back = fac.select(F.col("building").alias("return_building"), F.col("lat").alias("r_lat"),
                       F.col("lon").alias("r_lon"))

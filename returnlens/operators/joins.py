@@ -1,4 +1,11 @@
-"""Join helpers: null-safe keys and size-checked broadcast of lookups."""
+"""Join helpers: null-safe keys and lookup joins.
+
+Lookup tables are not broadcast by hint. Spark broadcasts a join side only
+when its estimated size (from the parquet files, after pruning) is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the real size at run time; above the threshold it keeps the shuffle join.
+That is the size check, with the fallback, for every lookup join here.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups at or below this many rows are broadcast; larger ones take the shuffle join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only if it has at most ``max_rows`` rows.
-
-    The count runs on the (already filtered and projected) lookup, which is
-    cheap for a dimension; beyond the bound the plain frame is returned and
-    Spark plans a shuffle join (AQE can still switch at run time).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def lookup(dim: DataFrame) -> DataFrame:
+    """A lookup side, left to Spark's size-checked broadcast decision (see module doc)."""
+    return dim
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.operators.joins import checked_broadcast
+from returnlens.operators.joins import lookup
 
 LIST_SEP = "; "
 _NULL_LAST = 2 ** 62
@@ -46,7 +46,7 @@ def priority_codes(clean_codes: DataFrame, icd_dictionary: DataFrame) -> DataFra
                           F.col("diagnosis_id").alias("id"), F.col("icd_block").alias("icd_block")))
     p = (clean_codes.groupBy("encounter_id").agg(best.alias("b"))
          .select("encounter_id", "b.icd_code", "b.icd_block"))
-    dic = checked_broadcast(icd_dictionary.select(F.col("code").alias("icd_code"), "short_desc", "chapter"))
+    dic = lookup(icd_dictionary.select(F.col("code").alias("icd_code"), "short_desc", "chapter"))
     return (p.join(dic, on="icd_code", how="left")
              .select("encounter_id", "icd_code", "icd_block", "short_desc",
                      F.coalesce(F.col("chapter"), F.lit("Missing")).alias("chapter_level")))

@@ -29,12 +29,19 @@ LABEL_COLUMNS = ["person_id", "encounter_id", "begin_ts", "nurse_unit", "return_
 
 
 def distinct_visits(encounter: DataFrame, start: str | None = STUDY_START,
-                    end: str | None = STUDY_END) -> DataFrame:
-    """One row per encounter_id (repeated copies collapse map-side), optionally in a period."""
+                    end: str | None = STUDY_END, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per encounter_id, optionally in a period, projected to ``columns``.
+
+    Repeated rows of an encounter are exact copies, so a plain distinct over
+    the needed columns is the same as keeping one row per encounter_id; it
+    runs as a hash aggregate that collapses copies map-side.
+    """
     df = encounter
     if start is not None and end is not None:
         df = df.filter(between_inclusive(F.col("begin_ts"), start, end))
-    return df.dropDuplicates(["encounter_id"])
+    if columns is not None:
+        df = df.select(*dict.fromkeys(["encounter_id", *columns]))
+    return df.distinct()
 
 
 def round_days_half_up(gap_micros: Column) -> Column:
@@ -63,7 +70,8 @@ def label_from_gap(df: DataFrame, within_days: int = RETURN_WINDOW_DAYS,
     return (df.withColumn(label, F.coalesce(gap <= F.lit(within_days * MICROS_PER_DAY), F.lit(False)))
               .withColumn("days_to_return", F.when(distinct_next, round_days_half_up(gap)))
               .withColumn("return_nurse_unit", F.when(distinct_next, F.col("next.nurse_unit")))
-              .withColumn("return_building", F.when(distinct_next, F.col("next.building"))))
+              .withColumn("return_building", F.when(distinct_next, F.col("next.building")))
+              .withColumn("return_encounter_id", F.when(distinct_next, F.col("next.encounter_id"))))
 
 
 def label_returns(encounter: DataFrame, units: Sequence[str] = TARGET_UNITS,
@@ -72,10 +80,13 @@ def label_returns(encounter: DataFrame, units: Sequence[str] = TARGET_UNITS,
                   bucket_days: int = DEFAULT_BUCKET_DAYS, extra: Sequence[str] = ()) -> DataFrame:
     """Return labels of target-unit visits (one row per kept encounter_id).
 
-    ``extra`` names further encounter columns to keep (for example building).
+    ``extra`` names further encounter columns to keep (for example building);
+    ``return_encounter_id`` (the next visit, when not at the same instant) may
+    also be asked for in ``extra``.
     """
-    cols = dict.fromkeys(["person_id", "encounter_id", "begin_ts", "nurse_unit", "building", *extra])
-    visits = distinct_visits(encounter, start, end).select(*cols)
+    from_visit = [c for c in extra if c != "return_encounter_id"]
+    cols = dict.fromkeys(["person_id", "encounter_id", "begin_ts", "nurse_unit", "building", *from_visit])
+    visits = distinct_visits(encounter, start, end, list(cols))
     labelled = label_from_gap(with_next_visit(visits, bucket_days=bucket_days), within_days)
     return labelled.filter(in_set(F.col("nurse_unit"), units)).select(
         *dict.fromkeys([*LABEL_COLUMNS, *extra]))
@@ -103,8 +114,7 @@ def window_sweep(encounter: DataFrame, windows: Sequence[int] = (3, 7, 14, 21, 3
                  units: Sequence[str] = TARGET_UNITS, start: str = STUDY_START,
                  end: str = STUDY_END, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Return rate for several windows in one pass over the gaps."""
-    visits = distinct_visits(encounter, start, end).select(
-        "person_id", "encounter_id", "begin_ts", "nurse_unit")
+    visits = distinct_visits(encounter, start, end, ["person_id", "begin_ts", "nurse_unit"])
     gaps = with_next_visit(visits, carry=(), bucket_days=bucket_days).filter(
         in_set(F.col("nurse_unit"), units))
     aggs = [F.count(F.lit(1)).alias("n_visits")]
@@ -121,7 +131,7 @@ def window_sweep(encounter: DataFrame, windows: Sequence[int] = (3, 7, 14, 21, 3
 def days_since_last(encounter: DataFrame, lookback_days: int = 365,
                     bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Days since the person's previous visit and visits in the prior ``lookback_days``."""
-    visits = distinct_visits(encounter, None, None).select("person_id", "encounter_id", "begin_ts")
+    visits = distinct_visits(encounter, None, None, ["person_id", "begin_ts"])
     prev = neighbour(visits, ["person_id"], ["begin_ts", "encounter_id"], [], out="prev",
                      direction="previous", bucket_days=bucket_days)
     prev = prev.select("encounter_id", "person_id",

@@ -32,7 +32,7 @@ def latest_home_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_home_addresses(t: Tables) -> DataFrame:
-    return C.clean_address(C.latest_home_address(t["street_address"]))
+    return t.memo("clean_home_addresses", lambda: C.clean_address(C.latest_home_address(t["street_address"])))
 
 
 def address_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def visit_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def priority_codes(t: Tables) -> DataFrame:
-    return L.priority_codes(C.clean_diagnosis_codes(t["diagnosis"]), t["icd_dictionary"])
+    return t.memo("priority_codes",
+                  lambda: L.priority_codes(C.clean_diagnosis_codes(t["diagnosis"]), t["icd_dictionary"]))
 
 
 def priority_code(spark: SparkSession, tables_dir: str) -> DataFrame:

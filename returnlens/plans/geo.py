@@ -13,12 +13,12 @@ from returnlens.sources.tables import Tables
 
 
 def geocodes(t: Tables) -> DataFrame:
-    return G.match_geocodes(clean_home_addresses(t), t["geocode_ref"])
+    return t.memo("geocodes", lambda: G.match_geocodes(clean_home_addresses(t), t["geocode_ref"]))
 
 
 def person_geo(t: Tables) -> DataFrame:
     """person_id, lat, lon, geoid_tract, geoid_block, fips, matched."""
-    return G.person_geocodes(clean_home_addresses(t), geocodes(t))
+    return t.memo("person_geo", lambda: G.person_geocodes(clean_home_addresses(t), geocodes(t)))
 
 
 def enriched_labels(t: Tables, extra=("building",)) -> DataFrame:

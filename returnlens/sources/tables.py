@@ -33,5 +33,12 @@ class Tables:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def memo(self, name: str, build):
+        """Build a derived DataFrame once per accessor (same plan object reused within a job)."""
+        key = f"derived:{name}"
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
     def __contains__(self, name: str) -> bool:
         return name in self._cache or os.path.exists(self.path(name))
