@@ -185,10 +185,9 @@ def boosted_tree_pipeline(categorical: Sequence[str], numeric: Sequence[str], la
     ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                         outputCols=[f"{c}__vec" for c in categorical], dropLast=False, handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}__vec" for c in categorical] + list(numeric), outputCol="features")
+    extra = {"validationIndicatorCol": validation_col, "validationTol": 0.0} if validation_col else {}
     gbt = GBTClassifier(featuresCol="features", labelCol=label, maxDepth=5, stepSize=0.05, maxIter=max_rounds,
-                        minInstancesPerNode=10, seed=seed, lossType="logistic")
-    if validation_col:
-        gbt = gbt.setValidationIndicatorCol(validation_col).setValidationTol(0.0)
+                        minInstancesPerNode=10, seed=seed, lossType="logistic", **extra)
     return Pipeline(stages=[*idx, ohe, asm, gbt])
 
 

@@ -26,6 +26,8 @@ RETURN_WINDOW_DAYS = 14
 
 LABEL_COLUMNS = ["person_id", "encounter_id", "begin_ts", "nurse_unit", "return_in_14",
                  "days_to_return", "return_nurse_unit", "return_building"]
+LABEL_SCHEMA = ("person_id bigint, encounter_id bigint, begin_ts timestamp_ntz, nurse_unit string, "
+                "return_in_14 boolean, days_to_return double, return_nurse_unit string, return_building string")
 
 
 def distinct_visits(encounter: DataFrame, start: str | None = STUDY_START,
