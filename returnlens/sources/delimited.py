@@ -18,8 +18,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def _text_options(null_token: str) -> dict:
+    # Spark's CSV writer trims blanks around values unless told not to; leading and
+    # trailing blanks are data here (addresses, codes), so they are kept both ways.
     return {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": null_token,
-            "emptyValue": '""', "timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT}
+            "emptyValue": '""', "timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def timestamps_as_text(df: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from returnlens.functions.nulls import in_set
 from returnlens.functions.timeparts import between_inclusive
@@ -48,10 +49,13 @@ class ReturnLabelStore:
         return os.path.join(self.base, "labels")
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+        # Dynamic partition overwrite moves finished bucket folders into place
+        # without a _SUCCESS marker, so a readable folder marks a committed table.
+        try:
+            self.spark.read.parquet(path).schema
+        except AnalysisException:
+            return False
+        return True
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col("person_id")), F.lit(self.buckets)).cast("int")
