@@ -41,7 +41,9 @@ def cohort_extract(encounter: DataFrame, appointment: DataFrame, person: DataFra
     source's patient id is the visit's person. Repeated copies of encounters and
     diagnoses are collapsed (map-side) before any join.
     """
-    in_period = lambda c: between_inclusive(F.col(c), start, end)
+    def in_period(c: str):
+        return between_inclusive(F.col(c), start, end)
+
     cohort = (encounter.filter(in_set(F.col("nurse_unit"), units) & in_period("begin_ts"))
               .select("person_id").distinct())
     visits = (appointment
