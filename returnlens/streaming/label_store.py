@@ -83,7 +83,11 @@ class ReturnLabelStore:
                  .parquet(os.path.join(self.base, part)))
 
     def labels(self) -> DataFrame:
-        """The current labels, one row per target-unit visit."""
+        """The current labels, one row per target-unit visit.
+
+        The result reads the table's files lazily: use it before the next merge
+        (which replaces bucket files), or write it out to keep a snapshot.
+        """
         if not self._exists(self.labels_path):
             return self.spark.createDataFrame([], R.LABEL_SCHEMA)
         return self.spark.read.parquet(self.labels_path).select(*R.LABEL_COLUMNS)

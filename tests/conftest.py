@@ -33,5 +33,5 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Small tables with nulls, exact copies and repeated keys."""
+    return os.path.join(data_root(), "odd")
