@@ -90,12 +90,14 @@ def code_screen(visit_codes: DataFrame, labels: DataFrame, icd_dictionary: DataF
 
     ``visit_codes`` holds (encounter_id, icd_code); ``labels`` (encounter_id,
     return_in_14). Per-code counts come from one grouped aggregation; the two
-    totals are scalar subqueries. The top list is the feature (``top`` codes).
+    totals come from one more one-row aggregate, read once and used as
+    literals (the statistic refers to them many times). The top list is the
+    feature (``top`` codes).
     """
     r = F.col("return_in_14")
     lab = labels.select("encounter_id", "return_in_14")
-    n_ret = lab.select(F.count_if(r)).scalar()
-    n_non = lab.select(F.count_if(~r)).scalar()
+    totals = lab.agg(F.count_if(r).alias("n_ret"), F.count_if(~r).alias("n_non")).first()
+    n_ret, n_non = F.lit(totals["n_ret"]), F.lit(totals["n_non"])
     per_code = (visit_codes.select("encounter_id", "icd_code").distinct()
                 .join(lab, on="encounter_id", how="inner")
                 .groupBy("icd_code").agg(F.count_if(r).alias("returns"), F.count_if(~r).alias("non_returns")))
