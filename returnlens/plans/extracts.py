@@ -55,6 +55,14 @@ def noshow_rate_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _no_show_share(once, ["admit_day_of_week"])
 
 
+def noshow_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No-show share per hour of day over the training years."""
+    x = noshow_extract_train(spark, tables_dir)
+    once = x.select("schedule_appointment_id", "admit_hour", "appt_status").dropDuplicates(
+        ["schedule_appointment_id", "admit_hour", "appt_status"])
+    return _no_show_share(once, ["admit_hour"])
+
+
 def noshow_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """No-show share per department and financial class over the training years."""
     x = noshow_extract_train(spark, tables_dir)

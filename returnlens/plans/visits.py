@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from returnlens.functions.nulls import safe_divide
 
 from returnlens.operators import returns as R
 from returnlens.sources.tables import Tables
@@ -41,3 +44,12 @@ def days_since_last_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visits_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled visits, visits per year, any return and returns per person."""
     return R.visits_per_person(labels(spark, tables_dir))
+
+
+def return_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled visits, returns and return rate per calendar month, to show seasonality."""
+    r = F.col("return_in_14")
+    g = (labels(spark, tables_dir)
+         .groupBy(F.year("begin_ts").alias("year"), F.month("begin_ts").alias("month"))
+         .agg(F.count(F.lit(1)).alias("visits"), F.count_if(r).alias("returns")))
+    return g.select("year", "month", "visits", "returns", safe_divide(F.col("returns"), F.col("visits")).alias("rate"))

@@ -16,6 +16,7 @@ JOBS = {
     "return_window_sweep": visits.return_window_sweep,
     "days_since_last_visit": visits.days_since_last_visit,
     "visits_per_person": visits.visits_per_person,
+    "return_rate_by_month": visits.return_rate_by_month,
     "demographic_recode": clean.demographic_recode,
     "reason_text_clean": clean.reason_text_clean,
     "diagnosis_code_clean": clean.diagnosis_code_clean,
@@ -34,6 +35,7 @@ JOBS = {
     "noshow_extract_validation": extracts.noshow_extract_validation,
     "noshow_rate_by_weekday": extracts.noshow_rate_by_weekday,
     "noshow_rate_by_department": extracts.noshow_rate_by_department,
+    "noshow_rate_by_hour": extracts.noshow_rate_by_hour,
     "complete_case_counts": extracts.complete_case_counts,
     "patient_row_counts": extracts.patient_row_counts,
     "frequent_visitor_flag": report.frequent_visitor_flag,
