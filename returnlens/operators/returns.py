@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from returnlens.functions.nulls import in_set, safe_divide
 from returnlens.functions.timeparts import MICROS_PER_DAY, between_inclusive, micros_between
-from returnlens.operators.sequence import DEFAULT_BUCKET_DAYS, count_in_lookback, neighbour
+from returnlens.operators.sequence import DEFAULT_BUCKET_DAYS, DEFAULT_HOT_ROWS, count_in_lookback, neighbour
 
 # Nurse units whose visits form the cohort.
 TARGET_UNITS = ("QCARE MAIN", "QCARE HEIGHTS", "QCARE WEST")
@@ -53,10 +53,10 @@ def round_days_half_up(gap_micros: Column) -> Column:
 
 
 def with_next_visit(visits: DataFrame, carry: Sequence[str] = ("nurse_unit", "building"),
-                    bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                    bucket_days: int = DEFAULT_BUCKET_DAYS, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Attach ``next`` (struct of begin_ts, encounter_id and ``carry``) and ``gap_us``."""
     v = neighbour(visits, ["person_id"], ["begin_ts", "encounter_id"], carry, out="next",
-                  direction="next", bucket_days=bucket_days)
+                  direction="next", bucket_days=bucket_days, hot_rows=hot_rows)
     return v.withColumn("gap_us", micros_between(F.col("begin_ts"), F.col("next.begin_ts")))
 
 
@@ -79,7 +79,8 @@ def label_from_gap(df: DataFrame, within_days: int = RETURN_WINDOW_DAYS,
 def label_returns(encounter: DataFrame, units: Sequence[str] = TARGET_UNITS,
                   start: str = STUDY_START, end: str = STUDY_END,
                   within_days: int = RETURN_WINDOW_DAYS,
-                  bucket_days: int = DEFAULT_BUCKET_DAYS, extra: Sequence[str] = ()) -> DataFrame:
+                  bucket_days: int = DEFAULT_BUCKET_DAYS, extra: Sequence[str] = (),
+                  hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Return labels of target-unit visits (one row per kept encounter_id).
 
     ``extra`` names further encounter columns to keep (for example building);
@@ -89,7 +90,7 @@ def label_returns(encounter: DataFrame, units: Sequence[str] = TARGET_UNITS,
     from_visit = [c for c in extra if c != "return_encounter_id"]
     cols = dict.fromkeys(["person_id", "encounter_id", "begin_ts", "nurse_unit", "building", *from_visit])
     visits = distinct_visits(encounter, start, end, list(cols))
-    labelled = label_from_gap(with_next_visit(visits, bucket_days=bucket_days), within_days)
+    labelled = label_from_gap(with_next_visit(visits, bucket_days=bucket_days, hot_rows=hot_rows), within_days)
     return labelled.filter(in_set(F.col("nurse_unit"), units)).select(
         *dict.fromkeys([*LABEL_COLUMNS, *extra]))
 

@@ -13,6 +13,14 @@ cut every partition into time buckets:
    non-empty bucket.
 
 The result equals the unsplit window exactly, for any bucket width.
+
+A key with very many rows (a hot person, or a placeholder id that gathers a
+large share of the table) would still fill each of its time buckets. Keys
+with more than ``hot_rows`` rows therefore get their own bucket edges: the
+approximate quantiles of their timestamps (a mergeable sketch, combined
+map-side), so each of their buckets holds about ``hot_rows / 2`` rows. The
+cut table has one small row per hot key; Spark decides by its measured size
+whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -25,14 +33,48 @@ from pyspark.sql import functions as F
 from returnlens.functions.timeparts import MICROS_PER_DAY, epoch_micros
 
 DEFAULT_BUCKET_DAYS = 30
+# Keys with more rows than this are split at quantiles of their timestamps.
+DEFAULT_HOT_ROWS = 2_000_000
+# Quantile points computed per hot key: a hot key is cut into at most this many buckets.
+HOT_QUANTILE_GRID = 1024
 
 
 def time_bucket(ts: Column, bucket_days: int) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(bucket_days * MICROS_PER_DAY)).cast("long")
 
 
+def adaptive_bucket(df: DataFrame, partition: Sequence[str], ts: str, bucket_days: int,
+                    hot_rows: int | None, out: str) -> DataFrame:
+    """Add ``out``: a time bucket that is non-decreasing in ``ts`` within each partition key.
+
+    Ordinary keys use fixed ``bucket_days`` buckets; keys with more than
+    ``hot_rows`` rows are cut at approximate quantiles of their own times.
+    """
+    partition = list(partition)
+    t = epoch_micros(F.col(ts))
+    fixed = time_bucket(F.col(ts), bucket_days)
+    if hot_rows is None:
+        return df.withColumn(out, fixed)
+    hot = (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_hot_n"))
+             .filter(F.col("_hot_n") > hot_rows))
+    grid = HOT_QUANTILE_GRID
+    pieces = F.least(F.lit(grid), F.ceil(F.col("_hot_n") * 2 / F.lit(hot_rows))).cast("int")
+    probs = F.lit([i / grid for i in range(1, grid)])
+    cuts = (df.join(hot, on=partition, how="inner")
+              .groupBy(*partition).agg(F.first(pieces).alias("_pieces"),
+                                       F.percentile_approx(t, probs, 10_000).alias("_q"))
+              .select(*partition, F.array_distinct(F.transform(
+                  F.sequence(F.lit(1), F.col("_pieces") - 1),
+                  lambda i: F.element_at(F.col("_q"), (i * F.lit(grid) / F.col("_pieces")).cast("int"))))
+                  .alias("_cuts")))
+    d = df.join(cuts, on=partition, how="left")
+    ranked = F.size(F.filter(F.col("_cuts"), lambda c: c <= t)).cast("long")
+    return d.withColumn(out, F.when(F.col("_cuts").isNull(), fixed).otherwise(ranked)).drop("_cuts")
+
+
 def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], carry: Sequence[str],
-              out: str, direction: str = "next", bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+              out: str, direction: str = "next", bucket_days: int = DEFAULT_BUCKET_DAYS,
+              hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add struct column ``out`` with ``order + carry`` fields of the following (``next``)
     or preceding (``previous``) row of the same partition, ordered by ``order``.
 
@@ -46,7 +88,7 @@ def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], car
     rec = F.struct(*[F.col(c) for c in fields])
     bucket, local, edge, cross = "_nb_bucket", "_nb_local", "_nb_edge", "_nb_cross"
 
-    d = df.withColumn(bucket, time_bucket(F.col(order[0]), bucket_days))
+    d = adaptive_bucket(df, partition, order[0], bucket_days, hot_rows, bucket)
     inside = Window.partitionBy(*partition, bucket).orderBy(*order)
     across = Window.partitionBy(*partition).orderBy(bucket)
     if direction == "next":

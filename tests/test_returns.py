@@ -54,10 +54,12 @@ def brute_force_labels(rows, within_days=14):
     return out
 
 
-@pytest.mark.parametrize("bucket_days", [1, 7, 30, 100000])
-def test_labels_equal_brute_force_for_any_bucket_width(spark, bucket_days):
+@pytest.mark.parametrize("bucket_days,hot_rows", [(1, None), (7, None), (30, None), (100000, None),
+                                                  (100000, 20), (30, 1)])
+def test_labels_equal_brute_force_for_any_bucket_width(spark, bucket_days, hot_rows):
     rows = visits_with_edge_cases()
-    got = R.label_returns(spark.createDataFrame(rows, SCHEMA), bucket_days=bucket_days).collect()
+    got = R.label_returns(spark.createDataFrame(rows, SCHEMA), bucket_days=bucket_days,
+                          hot_rows=hot_rows).collect()
     want = brute_force_labels(rows)
     assert {r.encounter_id: (r.person_id, r.return_in_14, r.days_to_return, r.return_nurse_unit,
                              r.return_building) for r in got} == want
@@ -86,9 +88,11 @@ def test_previous_neighbour_and_lookback_match_plain_windows(spark):
     v = R.distinct_visits(spark.createDataFrame(rows, SCHEMA), None, None, ["person_id", "begin_ts"])
     w = Window.partitionBy("person_id").orderBy("begin_ts", "encounter_id")
     plain = v.withColumn("p", F.lag("encounter_id").over(w)).select("encounter_id", "p")
-    split = neighbour(v, ["person_id"], ["begin_ts", "encounter_id"], [], out="prev", direction="previous",
-                      bucket_days=3).select("encounter_id", F.col("prev.encounter_id").alias("p"))
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    for hot_rows in (None, 10):
+        split = neighbour(v, ["person_id"], ["begin_ts", "encounter_id"], [], out="prev", direction="previous",
+                          bucket_days=3, hot_rows=hot_rows).select("encounter_id",
+                                                                   F.col("prev.encounter_id").alias("p"))
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
     counts = {r[0]: r[1] for r in count_in_lookback(v, ["person_id"], "encounter_id", "begin_ts", 365, "n",
                                                     bucket_days=10).collect()}
@@ -111,3 +115,15 @@ def test_window_sweep_is_monotone(spark):
     enc = spark.createDataFrame(visits_with_edge_cases(), SCHEMA)
     rates = [r.n_returns for r in R.window_sweep(enc).orderBy("window_days").collect()]
     assert rates == sorted(rates)
+
+
+def test_hot_person_is_split_into_bounded_buckets(spark):
+    from returnlens.operators.sequence import adaptive_bucket
+    v = R.distinct_visits(spark.createDataFrame(visits_with_edge_cases(), SCHEMA), None, None,
+                          ["person_id", "begin_ts"])
+    b = adaptive_bucket(v, ["person_id"], "begin_ts", 100000, 20, "b")
+    sizes = b.groupBy("person_id", "b").count()
+    hot = sizes.filter("person_id = 50")
+    assert hot.count() >= 15
+    assert hot.agg(F.max("count")).collect()[0][0] <= 20
+    assert sizes.filter("person_id <> 50").agg(F.max("count")).collect()[0][0] <= 4
