@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.operators import clean as C
 from returnlens.operators import describe as D
 from returnlens.operators import models as M
+from returnlens.operators import patterns as P
 from returnlens.operators import returns as R
 from returnlens.operators import scoring as S
 from returnlens.operators import text as X
@@ -185,12 +185,7 @@ def code_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.0
     """Frequent sets of diagnosis codes per visit (FP-growth)."""
     codes = C.clean_diagnosis_codes(Tables(spark, tables_dir)["diagnosis"])
     baskets = codes.groupBy("encounter_id").agg(F.collect_set("icd_code").alias("items"))
-    n = baskets.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    return sets.select(F.array_join(F.array_sort("items"), "; ").alias("items"),
-                       F.size("items").cast("int").alias("size"), F.col("freq").alias("count"),
-                       (F.col("freq") / F.lit(n)).alias("support"))
+    return P.frequent_itemsets(baskets, "items", min_support)
 
 
 def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.02,
@@ -204,10 +199,4 @@ def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.
     seqs = (per_visit.groupBy("person_id")
             .agg(F.sort_array(F.collect_list(F.struct("begin_ts", "encounter_id", "blocks"))).alias("v"))
             .select(F.transform("v", lambda x: x["blocks"]).alias("sequence")))
-    n = seqs.count()
-    ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
-    pats = ps.findFrequentSequentialPatterns(seqs)
-    text = F.array_join(F.transform("sequence", lambda s: F.array_join(F.array_sort(s), ",")), " > ")
-    n_items = F.aggregate("sequence", F.lit(0), lambda acc, s: acc + F.size(s))
-    return pats.select(text.alias("pattern"), n_items.cast("int").alias("n_items"), F.col("freq").alias("persons"),
-                       (F.col("freq") / F.lit(n)).alias("support"))
+    return P.frequent_sequences(seqs, "sequence", min_support, max_length)
