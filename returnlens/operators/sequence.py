@@ -14,12 +14,13 @@ cut every partition into time buckets:
 
 The result equals the unsplit window exactly, for any bucket width.
 
-A key with very many rows (a hot person, or a placeholder id that gathers a
-large share of the table) would still fill each of its time buckets. Keys
-with more than ``hot_rows`` rows therefore get their own bucket edges: the
-approximate quantiles of their timestamps (a mergeable sketch, combined
-map-side), so each of their buckets holds about ``hot_rows / 2`` rows. The
-cut table has one small row per hot key; Spark decides by its measured size
+Only keys with many rows need this. ``neighbour`` first counts rows per key
+(combined map-side): keys with at most ``hot_rows`` rows take a plain window,
+one shuffle of the rows. Keys above it (a very frequent visitor, or a
+placeholder id that gathers a large share of the table) get their own
+bucket edges at approximate quantiles of their timestamps (a mergeable
+sketch), so each of their buckets holds about ``hot_rows / 2`` rows. The cut
+table has one small row per hot key; Spark decides by its measured size
 whether to broadcast it.
 """
 
@@ -43,52 +44,53 @@ def time_bucket(ts: Column, bucket_days: int) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(bucket_days * MICROS_PER_DAY)).cast("long")
 
 
-def adaptive_bucket(df: DataFrame, partition: Sequence[str], ts: str, bucket_days: int,
-                    hot_rows: int | None, out: str) -> DataFrame:
-    """Add ``out``: a time bucket that is non-decreasing in ``ts`` within each partition key.
+def hot_key_cuts(df: DataFrame, partition: Sequence[str], ts: str, hot_rows: int) -> DataFrame:
+    """One row per key with more than ``hot_rows`` rows: ``_cuts``, increasing time points
+    (epoch microseconds) that cut the key's rows into pieces of about ``hot_rows / 2``.
 
-    Ordinary keys use fixed ``bucket_days`` buckets; keys with more than
-    ``hot_rows`` rows are cut at approximate quantiles of their own times.
+    Built from one count per key (combined map-side) and an approximate
+    quantile sketch over the hot keys' rows only.
     """
     partition = list(partition)
     t = epoch_micros(F.col(ts))
-    fixed = time_bucket(F.col(ts), bucket_days)
-    if hot_rows is None:
-        return df.withColumn(out, fixed)
     hot = (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_hot_n"))
              .filter(F.col("_hot_n") > hot_rows))
     grid = HOT_QUANTILE_GRID
     pieces = F.least(F.lit(grid), F.ceil(F.col("_hot_n") * 2 / F.lit(hot_rows))).cast("int")
     probs = F.lit([i / grid for i in range(1, grid)])
-    cuts = (df.join(hot, on=partition, how="inner")
+    return (df.join(hot, on=partition, how="inner")
               .groupBy(*partition).agg(F.first(pieces).alias("_pieces"),
                                        F.percentile_approx(t, probs, 10_000).alias("_q"))
               .select(*partition, F.array_distinct(F.transform(
                   F.sequence(F.lit(1), F.col("_pieces") - 1),
                   lambda i: F.element_at(F.col("_q"), (i * F.lit(grid) / F.col("_pieces")).cast("int"))))
                   .alias("_cuts")))
-    d = df.join(cuts, on=partition, how="left")
-    ranked = F.size(F.filter(F.col("_cuts"), lambda c: c <= t)).cast("long")
-    return d.withColumn(out, F.when(F.col("_cuts").isNull(), fixed).otherwise(ranked)).drop("_cuts")
 
 
-def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], carry: Sequence[str],
-              out: str, direction: str = "next", bucket_days: int = DEFAULT_BUCKET_DAYS,
-              hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Add struct column ``out`` with ``order + carry`` fields of the following (``next``)
-    or preceding (``previous``) row of the same partition, ordered by ``order``.
+def _piece_of(ts: str) -> Column:
+    """Index of the piece holding ``ts``: the number of cut points at or before it."""
+    t = epoch_micros(F.col(ts))
+    return F.size(F.filter(F.col("_cuts"), lambda c: c <= t)).cast("long")
 
-    ``order[0]`` must be a non-null timestamp; ``order`` must be unique within a
-    partition for a deterministic result. Rows without a neighbour get null.
+
+def adaptive_bucket(df: DataFrame, partition: Sequence[str], ts: str, bucket_days: int,
+                    hot_rows: int | None, out: str) -> DataFrame:
+    """Add ``out``: a time bucket that is non-decreasing in ``ts`` within each partition key.
+
+    Ordinary keys use fixed ``bucket_days`` buckets; keys with more than
+    ``hot_rows`` rows are cut at approximate quantiles of their own times.
     """
-    if direction not in ("next", "previous"):
-        raise ValueError("direction must be 'next' or 'previous'")
-    partition, order = list(partition), list(order)
-    fields = list(dict.fromkeys(order + list(carry)))
-    rec = F.struct(*[F.col(c) for c in fields])
-    bucket, local, edge, cross = "_nb_bucket", "_nb_local", "_nb_edge", "_nb_cross"
+    fixed = time_bucket(F.col(ts), bucket_days)
+    if hot_rows is None:
+        return df.withColumn(out, fixed)
+    d = df.join(hot_key_cuts(df, partition, ts, hot_rows), on=list(partition), how="left")
+    return d.withColumn(out, F.when(F.col("_cuts").isNull(), fixed).otherwise(_piece_of(ts))).drop("_cuts")
+
 
-    d = adaptive_bucket(df, partition, order[0], bucket_days, hot_rows, bucket)
+def _bucketed_neighbour(d: DataFrame, partition: list, order: list, rec: Column, bucket: str, out: str,
+                        direction: str) -> DataFrame:
+    """Neighbour inside (key, bucket), bucket edges from the neighbouring non-empty bucket."""
+    local, edge, cross = "_nb_local", "_nb_edge", "_nb_cross"
     inside = Window.partitionBy(*partition, bucket).orderBy(*order)
     across = Window.partitionBy(*partition).orderBy(bucket)
     if direction == "next":
@@ -104,6 +106,38 @@ def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], car
              .drop(bucket, local, cross))
 
 
+def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], carry: Sequence[str],
+              out: str, direction: str = "next", bucket_days: int = DEFAULT_BUCKET_DAYS,
+              hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Add struct column ``out`` with ``order + carry`` fields of the following (``next``)
+    or preceding (``previous``) row of the same partition, ordered by ``order``.
+
+    ``order[0]`` must be a non-null timestamp; ``order`` must be unique within a
+    partition for a deterministic result. Rows without a neighbour get null.
+
+    With ``hot_rows`` set (the default), keys with at most ``hot_rows`` rows
+    take one plain window (a single shuffle of the rows); keys above it are
+    cut at quantiles of their own times and handled piece by piece. With
+    ``hot_rows=None`` every key is cut into fixed ``bucket_days`` buckets.
+    """
+    if direction not in ("next", "previous"):
+        raise ValueError("direction must be 'next' or 'previous'")
+    partition, order = list(partition), list(order)
+    fields = list(dict.fromkeys(order + list(carry)))
+    rec = F.struct(*[F.col(c) for c in fields])
+    bucket = "_nb_bucket"
+    if hot_rows is None:
+        d = df.withColumn(bucket, time_bucket(F.col(order[0]), bucket_days))
+        return _bucketed_neighbour(d, partition, order, rec, bucket, out, direction)
+    d = df.join(hot_key_cuts(df, partition, order[0], hot_rows), on=partition, how="left")
+    is_hot = F.col("_cuts").isNotNull()
+    whole = Window.partitionBy(*partition).orderBy(*order)
+    step = F.lead(rec).over(whole) if direction == "next" else F.lag(rec).over(whole)
+    plain = d.filter(~is_hot).drop("_cuts").withColumn(out, step)
+    pieces = d.filter(is_hot).withColumn(bucket, _piece_of(order[0])).drop("_cuts")
+    return plain.unionByName(_bucketed_neighbour(pieces, partition, order, rec, bucket, out, direction))
+
+
 def count_in_lookback(df: DataFrame, partition: Sequence[str], key: str, ts: str, days: int,
                       out: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """One row per ``key`` with ``out`` = number of *other* rows of the same partition
