@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from returnlens.functions.nulls import safe_divide
 
@@ -141,3 +142,13 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> Column:
 
 def share(num: Column, den: Column) -> Column:
     return safe_divide(num, den)
+
+
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the numeric columns of ``df`` in schema order, minus ``exclude``.
+
+    Booleans, strings and dates/timestamps are not numeric.
+    """
+    skip = set(exclude)
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.NumericType) and f.name not in skip]

@@ -129,31 +129,30 @@ def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], car
     if hot_rows is None:
         d = df.withColumn(bucket, time_bucket(F.col(order[0]), bucket_days))
         return _bucketed_neighbour(d, partition, order, rec, bucket, out, direction)
-    d = df.join(hot_key_cuts(df, partition, order[0], hot_rows), on=partition, how="left")
-    is_hot = F.col("_cuts").isNotNull()
+    cuts = hot_key_cuts(df, partition, order[0], hot_rows)
     whole = Window.partitionBy(*partition).orderBy(*order)
     step = F.lead(rec).over(whole) if direction == "next" else F.lag(rec).over(whole)
-    plain = d.filter(~is_hot).drop("_cuts").withColumn(out, step)
-    pieces = d.filter(is_hot).withColumn(bucket, _piece_of(order[0])).drop("_cuts")
+    # Anti and inner joins with the cut table: when no key is hot, adaptive
+    # execution sees the empty table and drops the whole piecewise branch.
+    plain = df.join(cuts.select(*partition), on=partition, how="left_anti").withColumn(out, step)
+    pieces = (df.join(cuts, on=partition, how="inner")
+                .withColumn(bucket, _piece_of(order[0])).drop("_cuts"))
     return plain.unionByName(_bucketed_neighbour(pieces, partition, order, rec, bucket, out, direction))
 
 
-def count_in_lookback(df: DataFrame, partition: Sequence[str], key: str, ts: str, days: int,
-                      out: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """One row per ``key`` with ``out`` = number of *other* rows of the same partition
-    whose ``ts`` lies in ``[ts - days, ts]`` (same-instant rows count).
+def _bucketed_lookback(df: DataFrame, partition: list, key: str, ts: str, days: int, out: str,
+                       bucket_of) -> DataFrame:
+    """Look-back counts from per-bucket prefixes plus running counts inside each bucket.
 
-    Computed as a difference of running counts N(<= ts) - N(< ts - days), each a
-    per-bucket prefix (summary rows per partition) plus a running count inside
-    the bucket, so no task ever holds a whole partition.
+    ``bucket_of(t)`` maps a time (epoch microseconds column) to a bucket number
+    that never decreases with the time within a key; it may use columns of ``df``.
     """
-    partition = list(partition)
     t = epoch_micros(F.col(ts))
-    real = df.select(*partition, key, t.alias("_t"), F.lit(1).alias("_real"))
-    probe = df.select(*partition, key, (t - F.lit(days * MICROS_PER_DAY)).alias("_t"),
+    extra = [c for c in df.columns if c == "_cuts"]
+    real = df.select(*partition, key, *extra, t.alias("_t"), F.lit(1).alias("_real"))
+    probe = df.select(*partition, key, *extra, (t - F.lit(days * MICROS_PER_DAY)).alias("_t"),
                       F.lit(0).alias("_real"))
-    ev = real.unionByName(probe).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(bucket_days * MICROS_PER_DAY)).cast("long"))
+    ev = real.unionByName(probe).withColumn("_b", bucket_of(F.col("_t"))).drop(*extra)
 
     per_bucket = ev.groupBy(*partition, "_b").agg(F.sum("_real").alias("_n"))
     before = Window.partitionBy(*partition).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -172,3 +171,31 @@ def count_in_lookback(df: DataFrame, partition: Sequence[str], key: str, ts: str
     return (ev.groupBy(key)
               .agg(F.sum(F.when(F.col("_real") == 1, total).otherwise(-total)).alias("_cnt"))
               .select(key, (F.col("_cnt") - 1).cast("long").alias(out)))
+
+
+def count_in_lookback(df: DataFrame, partition: Sequence[str], key: str, ts: str, days: int,
+                      out: str, bucket_days: int = DEFAULT_BUCKET_DAYS,
+                      hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """One row per ``key`` with ``out`` = number of *other* rows of the same partition
+    whose ``ts`` lies in ``[ts - days, ts]`` (same-instant rows count).
+
+    Keys with at most ``hot_rows`` rows use one range window over the key.
+    Hot keys (and every key when ``hot_rows`` is None) use a difference of
+    running counts N(<= ts) - N(< ts - days), each a per-bucket prefix
+    (summary rows per key) plus a running count inside the bucket, so no task
+    ever holds a whole key. Hot keys are bucketed at quantiles of their own
+    times, the others by fixed ``bucket_days`` buckets.
+    """
+    partition = list(partition)
+    width = F.lit(bucket_days * MICROS_PER_DAY)
+    if hot_rows is None:
+        return _bucketed_lookback(df, partition, key, ts, days, out,
+                                  lambda t: F.floor(t / width).cast("long"))
+    cuts = hot_key_cuts(df, partition, ts, hot_rows)
+    t = epoch_micros(F.col(ts))
+    span = Window.partitionBy(*partition).orderBy(t).rangeBetween(-days * MICROS_PER_DAY, 0)
+    plain = (df.join(cuts.select(*partition), on=partition, how="left_anti")
+               .select(key, (F.count(F.lit(1)).over(span) - 1).cast("long").alias(out)))
+    pieces = _bucketed_lookback(df.join(cuts, on=partition, how="inner"), partition, key, ts, days, out,
+                                lambda x: F.size(F.filter(F.col("_cuts"), lambda c: c <= x)).cast("long"))
+    return plain.unionByName(pieces)

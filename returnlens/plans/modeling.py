@@ -47,9 +47,14 @@ def feature_outcome_correlation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def univariate_logistic_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-variable logistic fits of return on each numeric feature; significant slopes kept."""
-    v = numeric_visit_features(Tables(spark, tables_dir))
-    return M.univariate_logistic(v, NUMERIC_FEATURES, "return_in_14")
+    """One-variable logistic fits of return on each numeric feature; significant slopes kept.
+
+    The candidates are the numeric columns of the feature table, identifiers
+    and dates excluded."""
+    v = numeric_visit_features(Tables(spark, tables_dir)).select(
+        "person_id", "encounter_id", "begin_ts", *NUMERIC_FEATURES, "return_in_14")
+    features = D.numeric_columns(v, exclude=("person_id", "encounter_id"))
+    return M.univariate_logistic(v, features, "return_in_14")
 
 
 def multivariable_logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

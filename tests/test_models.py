@@ -123,3 +123,10 @@ def test_topics_shapes(spark):
     assert all(sum(r[0].toArray()) == pytest.approx(1.0) for r in dist)
     terms = TP.top_terms(model, list(vocab.vocabulary), 2).collect()
     assert len(terms) == 6
+
+
+def test_numeric_columns_walk_the_schema(spark):
+    from returnlens.operators.describe import numeric_columns
+    df = spark.createDataFrame([(1, 2.0, "a", True, None, 3)],
+                               "id long, x double, s string, b boolean, ts timestamp_ntz, n int")
+    assert numeric_columns(df, exclude=("id",)) == ["x", "n"]

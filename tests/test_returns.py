@@ -94,13 +94,15 @@ def test_previous_neighbour_and_lookback_match_plain_windows(spark):
                                                                    F.col("prev.encounter_id").alias("p"))
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
-    counts = {r[0]: r[1] for r in count_in_lookback(v, ["person_id"], "encounter_id", "begin_ts", 365, "n",
-                                                    bucket_days=10).collect()}
     vs = v.collect()
-    for r in vs:
-        want = sum(1 for o in vs if o.person_id == r.person_id and o.encounter_id != r.encounter_id
-                   and r.begin_ts - dt.timedelta(days=365) <= o.begin_ts <= r.begin_ts)
-        assert counts[r.encounter_id] == want
+    for hot_rows in (None, 10, 1_000_000):
+        counts = {r[0]: r[1] for r in count_in_lookback(v, ["person_id"], "encounter_id", "begin_ts", 365, "n",
+                                                        bucket_days=10, hot_rows=hot_rows).collect()}
+        assert len(counts) == len(vs)
+        for r in vs:
+            want = sum(1 for o in vs if o.person_id == r.person_id and o.encounter_id != r.encounter_id
+                       and r.begin_ts - dt.timedelta(days=365) <= o.begin_ts <= r.begin_ts)
+            assert counts[r.encounter_id] == want
 
 
 def test_return_class(spark):
