@@ -201,13 +201,24 @@ def prepare_tree_inputs(df: DataFrame, categorical: Sequence[str], numeric: Sequ
     return d
 
 
-def tree_feature_names(model, categorical: Sequence[str], numeric: Sequence[str]) -> list[str]:
-    """Names of the assembled features: 'variable=level' per one-hot column, then numerics."""
+def tree_feature_names(model, data: DataFrame, categorical: Sequence[str]) -> list[str]:
+    """Names of the assembled features, read from the vector's ML attribute metadata:
+    'variable=level' per one-hot slot ('(unseen)' for levels not met in training,
+    '(invalid)' for the encoder's own spare slot), numeric columns by name."""
+    meta = model.transform(data).schema["features"].metadata["ml_attr"]
+    slots = {a["idx"]: a["name"] for group in meta["attrs"].values() for a in group}
     names = []
-    for c, stage in zip(categorical, model.stages[:len(categorical)]):
-        labels = list(stage.labels)
-        names += [f"{c}={lv}" for lv in labels] + [f"{c}=(unseen)"]
-    return names + list(numeric)
+    for i in range(meta["num_attrs"]):
+        name = slots[i]
+        for c in categorical:
+            prefix = f"{c}__vec_"
+            if name.startswith(prefix):
+                level = name[len(prefix):]
+                level = {"__unknown": "(unseen)", "invalidValues": "(invalid)"}.get(level, level)
+                name = f"{c}={level}"
+                break
+        names.append(name)
+    return names
 
 
 def positive_probability(df: DataFrame, col: str = "probability") -> DataFrame:

@@ -15,7 +15,7 @@ from returnlens.operators import returns as R
 from returnlens.operators import scoring as S
 from returnlens.operators import text as X
 from returnlens.operators import topics as TP
-from returnlens.plans.features import assert_no_columns, labelled_visits, leakage_safe, POST_VISIT_COLUMNS
+from returnlens.plans.features import POST_VISIT_COLUMNS, labelled_visits, leakage_safe
 from returnlens.plans.report import labelled_persons
 from returnlens.sources.store import output_path, write_table
 from returnlens.sources.tables import Tables
@@ -175,10 +175,14 @@ def return_gbt_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gbt_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of total gain of each one-hot or numeric input of the boosted-tree model."""
-    _, model = train_return_model(spark, tables_dir)
-    names = M.tree_feature_names(model, TREE_CATEGORICAL, TREE_NUMERIC)
-    assert_no_columns(spark.createDataFrame([(n,) for n in names], "f string").toDF(*["f"]), POST_VISIT_COLUMNS, "post-visit")
+    data, model = train_return_model(spark, tables_dir)
+    names = M.tree_feature_names(model, data, TREE_CATEGORICAL)
+    leaky = sorted({n.split("=")[0] for n in names} & set(POST_VISIT_COLUMNS))
+    if leaky:
+        raise ValueError(f"post-visit columns among model inputs: {leaky}")
     imp = model.stages[-1].featureImportances.toArray()
+    if len(imp) != len(names):
+        raise ValueError(f"{len(names)} feature names for {len(imp)} importances")
     rows = sorted(((names[i], float(imp[i])) for i in range(len(names))), key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")
