@@ -19,23 +19,36 @@ def code_lists(clean_codes: DataFrame, reasons: DataFrame) -> DataFrame:
     """icd_all / icd_block_all ordered by priority (descending, null last, then code),
     dsc_all distinct sorted descriptions, reason_all distinct sorted reasons.
 
-    ``clean_codes`` holds one row per distinct diagnosis (with diagnosis_dsc);
-    ``reasons`` holds (encounter_id, reason).
+    ``clean_codes`` holds diagnoses (with diagnosis_dsc; exact copies allowed);
+    ``reasons`` holds (encounter_id, reason). Both feed one grouped
+    aggregation per visit: codes are collected as a set of structs that carry
+    the diagnosis id, so copies collapse while distinct diagnoses with equal
+    codes are all kept. A visit present in only one input still gets a row.
     """
     seq_key = F.coalesce(-F.col("priority_seq").cast("long"), F.lit(_NULL_LAST))
     item = F.struct(seq_key.alias("k"), F.col("icd_code").alias("code"), F.col("icd_block").alias("block"),
                     F.col("diagnosis_id").alias("id"))
-    codes = (clean_codes.groupBy("encounter_id")
-             .agg(F.sort_array(F.collect_list(item)).alias("items"),
-                  F.sort_array(F.collect_set("diagnosis_dsc")).alias("dscs"))
-             .select("encounter_id",
-                     F.array_join(F.transform("items", lambda x: x["code"]), LIST_SEP).alias("icd_all"),
-                     F.array_join(F.transform("items", lambda x: x["block"]), LIST_SEP).alias("icd_block_all"),
-                     _joined_or_null(F.col("dscs")).alias("dsc_all")))
-    rs = (reasons.filter(F.col("reason").isNotNull())
-          .groupBy("encounter_id").agg(F.sort_array(F.collect_set("reason")).alias("rs"))
-          .select("encounter_id", _joined_or_null(F.col("rs")).alias("reason_all")))
-    return codes.join(rs, on="encounter_id", how="full")
+    none = F.lit(None).cast("string")
+    rows = (clean_codes.select("encounter_id", item.alias("item"), F.col("diagnosis_dsc").alias("dsc"),
+                               none.alias("reason"))
+            .unionByName(reasons.filter(F.col("reason").isNotNull())
+                                .select("encounter_id", F.lit(None).cast(item_type(clean_codes)).alias("item"),
+                                        none.alias("dsc"), F.col("reason").cast("string").alias("reason"))))
+    g = rows.groupBy("encounter_id").agg(F.sort_array(F.collect_set("item")).alias("items"),
+                                         F.sort_array(F.collect_set("dsc")).alias("dscs"),
+                                         F.sort_array(F.collect_set("reason")).alias("rs"))
+    return g.select("encounter_id",
+                    _joined_or_null(F.transform("items", lambda x: x["code"])).alias("icd_all"),
+                    _joined_or_null(F.transform("items", lambda x: x["block"])).alias("icd_block_all"),
+                    _joined_or_null(F.col("dscs")).alias("dsc_all"),
+                    _joined_or_null(F.col("rs")).alias("reason_all"))
+
+
+def item_type(clean_codes: DataFrame) -> str:
+    """DDL type of the per-diagnosis struct collected by ``code_lists``."""
+    t = clean_codes.schema
+    return (f"struct<k:bigint,code:{t['icd_code'].dataType.simpleString()},"
+            f"block:{t['icd_block'].dataType.simpleString()},id:{t['diagnosis_id'].dataType.simpleString()}>")
 
 
 def priority_codes(clean_codes: DataFrame, icd_dictionary: DataFrame) -> DataFrame:

@@ -42,8 +42,9 @@ def address_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_lists(t: Tables) -> DataFrame:
-    codes = C.clean_diagnosis_codes(t["diagnosis"], keep=("diagnosis_dsc",))
-    return L.code_lists(codes, C.reason_text(t["encounter"]))
+    # The lists collect sets, so repeated rows need not be collapsed first.
+    codes = C.clean_diagnosis_codes(t["diagnosis"], keep=("diagnosis_dsc",), collapse_copies=False)
+    return L.code_lists(codes, C.reason_text(t["encounter"], collapse_copies=False))
 
 
 def visit_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def visit_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def priority_codes(t: Tables) -> DataFrame:
     return t.memo("priority_codes",
-                  lambda: L.priority_codes(C.clean_diagnosis_codes(t["diagnosis"]), t["icd_dictionary"]))
+                  lambda: L.priority_codes(C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False),
+                                           t["icd_dictionary"]))
 
 
 def priority_code(spark: SparkSession, tables_dir: str) -> DataFrame:
