@@ -192,7 +192,7 @@ def gbt_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """Frequent sets of diagnosis codes per visit (FP-growth)."""
-    codes = C.clean_diagnosis_codes(Tables(spark, tables_dir)["diagnosis"])
+    codes = C.clean_diagnosis_codes(Tables(spark, tables_dir)["diagnosis"], collapse_copies=False)
     baskets = codes.groupBy("encounter_id").agg(F.collect_set("icd_code").alias("items"))
     return P.frequent_itemsets(baskets, "items", min_support)
 
@@ -201,7 +201,7 @@ def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.
                    max_length: int = 3) -> DataFrame:
     """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan)."""
     t = Tables(spark, tables_dir)
-    codes = C.clean_diagnosis_codes(t["diagnosis"]).select("encounter_id", "icd_block")
+    codes = C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).select("encounter_id", "icd_block")
     visits = R.distinct_visits(t["encounter"], None, None, ["person_id", "begin_ts"])
     per_visit = (codes.groupBy("encounter_id").agg(F.array_sort(F.collect_set("icd_block")).alias("blocks"))
                  .join(visits, on="encounter_id", how="inner"))

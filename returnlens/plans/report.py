@@ -57,7 +57,7 @@ def chisq_code_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 50 diagnosis codes by association with return (2x2 chi-square per code)."""
     t = Tables(spark, tables_dir)
     labels = R.label_returns(t["encounter"])
-    codes = C.clean_diagnosis_codes(t["diagnosis"]).select("encounter_id", "icd_code")
+    codes = C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).select("encounter_id", "icd_code")
     return A.code_screen(codes, labels, t["icd_dictionary"])
 
 
