@@ -16,6 +16,8 @@ from returnlens.sources.tables import Tables
 
 DEMOGRAPHIC_VARIABLES = ["sex", "race", "language", "marital_status", "religion_binary", "tribal_affil",
                          "fed_ethnicity"]
+# Person characteristics compared between frequent and other visitors.
+FREQUENT_COMPARISON_VARIABLES = ["bc_ethnicity", "language", "race", "marital_status", "sex", "religion"]
 
 
 def labelled_persons(t: Tables, extra=()) -> DataFrame:
@@ -119,3 +121,29 @@ def priority_code_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     repeat = F.coalesce(F.array_contains(F.col("return_codes"), F.col("icd_code")), F.lit(False))
     g = v.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("icd_code").isNotNull() & repeat).alias("n_repeat"))
     return g.select("n", "n_repeat", safe_divide(F.col("n_repeat"), F.col("n")).alias("pct"))
+
+
+def frequent_visitor_persons(t: Tables) -> DataFrame:
+    """One row per person with a labelled visit: visits, returns, age at the first labelled
+    visit, the frequent flag (five or more labelled visits) and recoded demographics."""
+    v = labelled_persons(t)
+    first = F.min(F.struct("begin_ts", "encounter_id", "age"))
+    per = v.groupBy("person_id").agg(F.count(F.lit(1)).alias("visits"), F.count_if("return_in_14").alias("returns"),
+                                     first.alias("first"))
+    flag = D.frequent_visitors(v, rule="count").select("person_id", "frequent")
+    demo = C.recode_demographics(t["person"]).select("person_id", *FREQUENT_COMPARISON_VARIABLES)
+    return (per.select("person_id", "visits", "returns", F.col("first.age").alias("age"))
+               .join(flag, on="person_id", how="inner").join(demo, on="person_id", how="left"))
+
+
+def chisq_demographics_by_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square of each person characteristic against the frequent-visitor flag (one row
+    per person); cells of variables with p < 0.05."""
+    persons = frequent_visitor_persons(Tables(spark, tables_dir))
+    return A.chi_square(persons, FREQUENT_COMPARISON_VARIABLES, "frequent").filter(F.col("p_value") < 0.05)
+
+
+def frequent_visitor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characteristics of frequent and other visitors (one row per person), with an overall column."""
+    persons = frequent_visitor_persons(Tables(spark, tables_dir))
+    return D.descriptive_table(persons, "frequent", ["age", "returns"], FREQUENT_COMPARISON_VARIABLES)

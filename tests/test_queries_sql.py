@@ -39,6 +39,7 @@ JOBS = {
     "complete_case_counts": extracts.complete_case_counts,
     "patient_row_counts": extracts.patient_row_counts,
     "frequent_visitor_flag": report.frequent_visitor_flag,
+    "frequent_visitor_comparison": report.frequent_visitor_comparison,
     "age_histogram": report.age_histogram,
     "days_to_return_histogram": report.days_to_return_histogram,
     "descriptive_table": report.descriptive_table,
