@@ -130,3 +130,25 @@ def test_numeric_columns_walk_the_schema(spark):
     df = spark.createDataFrame([(1, 2.0, "a", True, None, 3)],
                                "id long, x double, s string, b boolean, ts timestamp_ntz, n int")
     assert numeric_columns(df, exclude=("id",)) == ["x", "n"]
+
+
+def test_saved_topic_model_loads_back(spark):
+    import os
+    import tempfile
+
+    from pyspark.ml.clustering import LocalLDAModel
+    from pyspark.ml.functions import vector_to_array
+
+    # Made-up visit reasons.
+    texts = ["cough and fever", "fever with chills", "knee pain after fall", "back pain", "itchy rash"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    vectors, _ = TP.document_vectors(X.term_counts(docs, "id", "t"), "id")
+    model = TP.fit_topics(vectors, 2, seed=3, max_iter=5)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lda")
+    model.write().save(path)
+    again = LocalLDAModel.load(path)
+    a = {r.id: r.w for r in model.transform(vectors).select("id", vector_to_array("topicDistribution").alias("w")).collect()}
+    b = {r.id: r.w for r in again.transform(vectors).select("id", vector_to_array("topicDistribution").alias("w")).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k] == pytest.approx(b[k])
