@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.functions.nulls import safe_divide
@@ -147,3 +147,21 @@ def frequent_visitor_comparison(spark: SparkSession, tables_dir: str) -> DataFra
     """Characteristics of frequent and other visitors (one row per person), with an overall column."""
     persons = frequent_visitor_persons(Tables(spark, tables_dir))
     return D.descriptive_table(persons, "frequent", ["age", "returns"], FREQUENT_COMPARISON_VARIABLES)
+
+
+def priority_code_ranking(spark: SparkSession, tables_dir: str, top: int = 50) -> DataFrame:
+    """Top priority codes by the 2x2 chi-square of having that priority code against return,
+    with returns, non-returns, ratio, share of returns, dictionary groups, and the rank of
+    each listed code by ratio (the order the ranking report shows)."""
+    t = Tables(spark, tables_dir)
+    labels = R.label_returns(t["encounter"])
+    codes = priority_codes(t).select("encounter_id", "icd_code")
+    ranked = A.code_screen(codes, labels, t["icd_dictionary"], top=top)
+    dic = t["icd_dictionary"].select(F.col("code").alias("icd_code"), "major", "sub_chapter", "chapter")
+    share = safe_divide(F.col("returns"), F.col("returns") + F.col("non_returns"))
+    by_ratio = Window.orderBy(F.desc_nulls_last("ratio"), F.asc("icd_code"))
+    return (ranked.join(dic, on="icd_code", how="left")
+                  .withColumn("share", share)
+                  .withColumn("ratio_rank", F.row_number().over(by_ratio).cast("int"))
+                  .select("rank", "ratio_rank", "icd_code", "returns", "non_returns", "ratio", "share", "statistic",
+                          "p_value", "short_desc", "major", "sub_chapter", "chapter"))

@@ -79,3 +79,30 @@ def test_code_screen_matches_two_by_two(spark):
     assert got["X1"].statistic == pytest.approx(pearson({"x": (b, a), "o": (d, c)}, yates=True))
     assert got["X1"].short_desc == "x one" and got["Y2"].short_desc is None
     assert sorted(r.rank for r in got.values()) == [1, 2]
+
+
+def test_priority_code_ranking_against_brute_force(spark, sf001):
+    from returnlens.plans import clean, report, visits
+
+    labels = {r.encounter_id: r.return_in_14 for r in visits.return_label(spark, sf001).collect()}
+    codes = {r.encounter_id: r.icd_code for r in clean.priority_code(spark, sf001).collect()}
+    n_ret = sum(labels.values())
+    n_non = len(labels) - n_ret
+    counts = {}
+    for enc, ret in labels.items():
+        if enc in codes:
+            c = counts.setdefault(codes[enc], [0, 0])
+            c[0 if ret else 1] += 1
+    stats = {}
+    for code, (a, b) in counts.items():
+        table = {"with": (b, a), "without": (n_non - b, n_ret - a)}
+        if min(a + b, n_ret + n_non - a - b) > 0 and n_ret > 0 and n_non > 0:
+            stats[code] = pearson(table, yates=True)
+    want = sorted(stats, key=lambda c: (-stats[c], c))[:50]
+    got = report.priority_code_ranking(spark, sf001).collect()
+    assert [r.icd_code for r in sorted(got, key=lambda r: r.rank)] == want
+    for r in got:
+        assert (r.returns, r.non_returns) == tuple(counts[r.icd_code])
+        assert r.statistic == pytest.approx(stats[r.icd_code])
+    ratios = [r.ratio for r in sorted(got, key=lambda r: r.ratio_rank)]
+    assert [x for x in ratios if x is not None] == sorted([x for x in ratios if x is not None], reverse=True)
