@@ -199,7 +199,11 @@ def code_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.0
 
 def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.02,
                    max_length: int = 3) -> DataFrame:
-    """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan)."""
+    """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan).
+
+    PrefixSpan takes one sequence row per person, so a person's whole visit
+    history is gathered into one row; support is the share of persons.
+    """
     t = Tables(spark, tables_dir)
     codes = C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).select("encounter_id", "icd_block")
     visits = R.distinct_visits(t["encounter"], None, None, ["person_id", "begin_ts"])

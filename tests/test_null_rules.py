@@ -18,6 +18,7 @@ def test_membership_is_never_unknown(spark):
 
 
 def test_concat_keeps_separator_for_missing_parts(spark):
+    # Made-up address parts.
     df = spark.createDataFrame([("1 MAIN", None), (None, "APT 2"), (None, None)], "a string, b string")
     got = [r[0] for r in df.select(concat_blank(F.col("a"), F.col("b"))).collect()]
     assert got == ["1 MAIN ", " APT 2", " "]
