@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.functions.nulls import safe_divide
+from returnlens.sources.store import materialize
 
 SCORE_RANGES = 256
 _HASH_BITS = 16
@@ -28,6 +29,9 @@ def score_histogram(df: DataFrame, score: str, label: str, ranges: int = SCORE_R
     d = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("boolean").alias("y")).filter(
         F.col("s").isNotNull() & F.col("y").isNotNull())
     hist = d.groupBy("s").agg(F.count_if("y").alias("pos"), F.count_if(~F.col("y")).alias("neg"))
+    # The histogram is written once to shared storage: the cut points and the prefix
+    # sums below both read it, so the scores are not computed twice.
+    hist = materialize(hist, "score_histogram")
     probs = [i / ranges for i in range(1, ranges)]
     # At most ``ranges - 1`` cut points: a bounded summary, brought to the driver as a literal.
     cuts = hist.select(F.array_distinct(F.percentile_approx("s", probs, 1000)).alias("c")).collect()[0]["c"] or []
