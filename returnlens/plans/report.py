@@ -12,6 +12,7 @@ from returnlens.operators import clean as C
 from returnlens.operators import describe as D
 from returnlens.operators import returns as R
 from returnlens.plans.clean import code_lists, priority_codes
+from returnlens.sources.store import materialize
 from returnlens.sources.tables import Tables
 
 DEMOGRAPHIC_VARIABLES = ["sex", "race", "language", "marital_status", "religion_binary", "tribal_affil",
@@ -30,6 +31,12 @@ def labelled_persons(t: Tables, extra=()) -> DataFrame:
     return v.withColumn("age", year_boundaries(F.col("birth_ts"), F.col("begin_ts")))
 
 
+def stored_outcomes(t: Tables) -> DataFrame:
+    """(encounter_id, return_in_14) of the labelled visits, written once to shared storage;
+    the code screens read it twice (totals and per-code counts)."""
+    return materialize(R.label_returns(t["encounter"]).select("encounter_id", "return_in_14"), "return_outcomes")
+
+
 def chisq_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chi-square of each demographic variable against return, with residuals and contributions."""
     return A.chi_square(labelled_persons(Tables(spark, tables_dir)), DEMOGRAPHIC_VARIABLES, "return_in_14")
@@ -58,7 +65,7 @@ def chisq_code_chapter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chisq_code_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 50 diagnosis codes by association with return (2x2 chi-square per code)."""
     t = Tables(spark, tables_dir)
-    labels = R.label_returns(t["encounter"])
+    labels = stored_outcomes(t)
     codes = C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).select("encounter_id", "icd_code")
     return A.code_screen(codes, labels, t["icd_dictionary"])
 
@@ -154,7 +161,7 @@ def priority_code_ranking(spark: SparkSession, tables_dir: str, top: int = 50) -
     with returns, non-returns, ratio, share of returns, dictionary groups, and the rank of
     each listed code by ratio (the order the ranking report shows)."""
     t = Tables(spark, tables_dir)
-    labels = R.label_returns(t["encounter"])
+    labels = stored_outcomes(t)
     codes = priority_codes(t).select("encounter_id", "icd_code")
     ranked = A.code_screen(codes, labels, t["icd_dictionary"], top=top)
     dic = t["icd_dictionary"].select(F.col("code").alias("icd_code"), "major", "sub_chapter", "chapter")
