@@ -7,10 +7,15 @@ sequence per person, and results are rendered as readable text.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnlens.sources.store import materialize
+
 ITEM_SEP = "; "
 
 
@@ -41,3 +46,100 @@ def frequent_sequences(sequences: DataFrame, sequence: str, min_support: float,
     n_items = F.aggregate("sequence", F.lit(0), lambda acc, x: acc + F.size(x))
     return pats.select(text.alias("pattern"), n_items.cast("int").alias("n_items"), F.col("freq").alias("persons"),
                        (F.col("freq") / F.lit(n)).alias("support"))
+
+
+# Persons with more visits than this are not gathered into one sequence row.
+DEFAULT_HOT_VISITS = 100_000
+
+
+def _pattern_text(col: str) -> Column:
+    return F.array_join(F.transform(col, lambda x: F.array_join(F.array_sort(x), ",")), " > ")
+
+
+def _pattern_key(col: str) -> Column:
+    """Exact key of a pattern: its item sets, each sorted, as JSON."""
+    return F.to_json(F.transform(col, lambda x: F.array_sort(x)))
+
+
+def _visit_sequences(v: DataFrame) -> DataFrame:
+    return (v.groupBy("_p").agg(F.sort_array(F.collect_list(F.struct("_pos", "_items"))).alias("_v"))
+             .select(F.transform("_v", lambda x: x["_items"]).alias("sequence")))
+
+
+def _prefix_span(sequences: DataFrame, min_count: int, n: int, max_length: int) -> DataFrame:
+    """PrefixSpan patterns found in at least ``min_count`` of the ``n`` sequences."""
+    # PrefixSpan keeps patterns with count >= ceil(minSupport * n); half a count below
+    # ``min_count`` gives exactly ``min_count`` whatever the rounding of the product.
+    support = (min_count - 0.5) / n
+    ps = PrefixSpan(minSupport=support, maxPatternLength=max_length, sequenceCol="sequence")
+    return ps.findFrequentSequentialPatterns(sequences)
+
+
+def _hot_support(hot: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(pattern, hot_count): hot persons whose visit sequence contains each candidate.
+
+    Greedy earliest matching, one step per item set of the pattern: the first
+    visit holding the first set, then the first later visit holding the next
+    set, and so on. Each step is an equi-join on (person, item set) and a
+    grouped minimum, so no person's visits are gathered in one place.
+    """
+    cand = candidates.select(_pattern_key("sequence").alias("_key"), "sequence")
+    steps = cand.select("_key", F.posexplode("sequence").alias("_j", "_set")).withColumn(
+        "_set_key", F.to_json(F.array_sort("_set")))
+    sets = steps.select("_set_key", "_set").dropDuplicates(["_set_key"]).withColumn("_item", F.col("_set")[0])
+    items = hot.select("_p", "_pos", "_items", F.explode("_items").alias("_item"))
+    occ = (items.join(sets, on="_item", how="inner")
+                .filter(F.size(F.array_except("_set", "_items")) == 0)
+                .select("_p", "_set_key", "_pos"))
+    first = occ.groupBy("_p", "_set_key").agg(F.min("_pos").alias("_at"))
+    n_steps = candidates.select(F.max(F.size("sequence"))).first()[0] or 0
+    state = first.join(steps.filter(F.col("_j") == 0).select("_key", "_set_key"), on="_set_key", how="inner") \
+                 .select("_p", "_key", "_at")
+    for j in range(1, n_steps):
+        need = steps.filter(F.col("_j") == j).select("_key", "_set_key")
+        nxt = (state.join(need, on="_key", how="inner")
+                    .join(occ, on=["_p", "_set_key"], how="inner")
+                    .filter(F.col("_pos") > F.col("_at"))
+                    .groupBy("_p", "_key").agg(F.min("_pos").alias("_at")))
+        done = state.join(need, on="_key", how="left_anti")
+        state = done.unionByName(nxt)
+    return state.groupBy("_key").agg(F.count(F.lit(1)).alias("_hot"))
+
+
+def frequent_visit_sequences(visits: DataFrame, person: str, order: Sequence[str], items: str,
+                             min_support: float, max_length: int,
+                             hot_visits: int = DEFAULT_HOT_VISITS) -> DataFrame:
+    """Frequent ordered patterns of item sets over each person's visits.
+
+    ``visits`` holds one row per visit: the person, the columns that order the
+    visits (unique within a person) and an array of items. Support is the
+    share of persons whose visit sequence contains the pattern (as PrefixSpan
+    counts it). Persons with more than ``hot_visits`` visits are not gathered
+    into one row: PrefixSpan runs on the other persons with the count lowered
+    by the number of such persons (so no pattern can be missed), and every
+    candidate is then checked against them by joins. When they are at least
+    as many as the support count, PrefixSpan runs on everyone.
+    """
+    v = (visits.select(F.col(person).alias("_p"), F.struct(*[F.col(c) for c in order]).alias("_pos"),
+                       F.array_sort(F.array_distinct(F.col(items))).alias("_items"))
+               .filter(F.size("_items") > 0))
+    counts = v.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    stats = counts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_n") > hot_visits).alias("hot")).first()
+    n, n_hot = stats["n"] or 0, stats["hot"] or 0
+    min_count = math.ceil(min_support * n)
+    if n_hot == 0 or min_count - n_hot < 1:
+        pats = PrefixSpan(minSupport=min_support, maxPatternLength=max_length,
+                          sequenceCol="sequence").findFrequentSequentialPatterns(_visit_sequences(v))
+    else:
+        hot = counts.filter(F.col("_n") > hot_visits).select("_p")
+        cand = materialize(_prefix_span(_visit_sequences(v.join(hot, on="_p", how="left_anti")),
+                                        min_count - n_hot, n - n_hot, max_length), "sequence_candidates")
+        extra = _hot_support(v.join(hot, on="_p", how="inner"), cand)
+        pats = (cand.withColumn("_key", _pattern_key("sequence"))
+                    .join(extra, on="_key", how="left")
+                    .withColumn("freq", F.col("freq") + F.coalesce(F.col("_hot"), F.lit(0)))
+                    .filter(F.col("freq") >= min_count)
+                    .select("sequence", "freq"))
+    n_items = F.aggregate("sequence", F.lit(0), lambda acc, x: acc + F.size(x))
+    return pats.select(_pattern_text("sequence").alias("pattern"), n_items.cast("int").alias("n_items"),
+                       F.col("freq").alias("persons"), (F.col("freq") / F.lit(n)).alias("support"))

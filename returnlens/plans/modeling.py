@@ -199,17 +199,12 @@ def code_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.0
 
 def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.02,
                    max_length: int = 3) -> DataFrame:
-    """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan).
-
-    PrefixSpan takes one sequence row per person, so a person's whole visit
-    history is gathered into one row; support is the share of persons.
-    """
+    """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan;
+    persons with very many visits are matched by joins instead of one sequence row)."""
     t = Tables(spark, tables_dir)
     codes = C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).select("encounter_id", "icd_block")
     visits = R.distinct_visits(t["encounter"], None, None, ["person_id", "begin_ts"])
     per_visit = (codes.groupBy("encounter_id").agg(F.array_sort(F.collect_set("icd_block")).alias("blocks"))
                  .join(visits, on="encounter_id", how="inner"))
-    seqs = (per_visit.groupBy("person_id")
-            .agg(F.sort_array(F.collect_list(F.struct("begin_ts", "encounter_id", "blocks"))).alias("v"))
-            .select(F.transform("v", lambda x: x["blocks"]).alias("sequence")))
-    return P.frequent_sequences(seqs, "sequence", min_support, max_length)
+    return P.frequent_visit_sequences(per_visit, "person_id", ["begin_ts", "encounter_id"], "blocks",
+                                      min_support, max_length)

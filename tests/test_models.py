@@ -152,3 +152,27 @@ def test_saved_topic_model_loads_back(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k])
+
+
+@pytest.mark.parametrize("min_support,hot_visits", [(0.3, 10**9), (0.3, 6), (0.15, 6), (0.1, 5), (0.3, 3), (0.3, 1)])
+def test_visit_sequences_equal_prefixspan_on_everyone(spark, min_support, hot_visits):
+    from pyspark.ml.fpm import PrefixSpan
+
+    rng = random.Random(21)
+    rows = []
+    for person in range(40):
+        n_visits = 30 if person < 3 else rng.randrange(1, 6)   # three very frequent visitors
+        for k in range(n_visits):
+            items = rng.sample(["a", "b", "c", "d"], rng.randrange(1, 3))
+            # Same instant for some visits: the encounter id orders them.
+            rows.append((person, k // 2, 1000 * person + k, items))
+    visits = spark.createDataFrame(rows, "person long, ts long, enc long, items array<string>")
+    got = {r.pattern: r.persons for r in P.frequent_visit_sequences(
+        visits, "person", ["ts", "enc"], "items", min_support, 3, hot_visits=hot_visits).collect()}
+    seqs = (visits.groupBy("person").agg(F.sort_array(F.collect_list(F.struct("ts", "enc", F.array_sort("items").alias("i"))))
+                                         .alias("v"))
+                  .select(F.transform("v", lambda x: x["i"]).alias("sequence")))
+    want = {}
+    for r in PrefixSpan(minSupport=min_support, maxPatternLength=3).findFrequentSequentialPatterns(seqs).collect():
+        want[" > ".join(",".join(sorted(s)) for s in r.sequence)] = r.freq
+    assert got == want
