@@ -2,7 +2,10 @@
 
 Both use Spark ML's distributed miners (FP-growth and PrefixSpan); the
 inputs are built with grouped aggregations, one basket per visit and one
-sequence per person, and results are rendered as readable text.
+sequence per person, and results are rendered as readable text. PrefixSpan
+needs a person's whole history in one row, so persons with very many
+visits are handled apart: their support for each candidate pattern is found
+by joins (see ``frequent_visit_sequences``).
 """
 
 from __future__ import annotations
