@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnlens.functions.literals import double_array
 from returnlens.functions.nulls import safe_divide
 from returnlens.sources.store import materialize
 
@@ -34,9 +35,9 @@ def score_histogram(df: DataFrame, score: str, label: str, ranges: int = SCORE_R
     hist = materialize(hist, "score_histogram")
     probs = [i / ranges for i in range(1, ranges)]
     # At most ``ranges - 1`` cut points: a bounded summary, brought to the driver as a literal.
-    cuts = hist.select(F.array_distinct(F.percentile_approx("s", probs, 1000)).alias("c")).collect()[0]["c"] or []
-    hist = hist.withColumn("r", _range_id(F.col("s"), F.array(*[F.lit(float(c)) for c in cuts])
-                                          if cuts else F.array().cast("array<double>")))
+    cuts = hist.select(F.array_distinct(F.percentile_approx("s", double_array(probs), 1000)).alias("c")
+                       ).collect()[0]["c"] or []
+    hist = hist.withColumn("r", _range_id(F.col("s"), double_array(cuts)))
     totals = hist.groupBy("r").agg(F.sum("pos").alias("rp"), F.sum("neg").alias("rn"))
     lower = Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("r", F.coalesce(F.sum("rp").over(lower), F.lit(0)).alias("base_pos"),

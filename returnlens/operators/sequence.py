@@ -31,6 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnlens.functions.literals import double_array
 from returnlens.functions.timeparts import MICROS_PER_DAY, epoch_micros
 
 DEFAULT_BUCKET_DAYS = 30
@@ -57,7 +58,7 @@ def hot_key_cuts(df: DataFrame, partition: Sequence[str], ts: str, hot_rows: int
              .filter(F.col("_hot_n") > hot_rows))
     grid = HOT_QUANTILE_GRID
     pieces = F.least(F.lit(grid), F.ceil(F.col("_hot_n") * 2 / F.lit(hot_rows))).cast("int")
-    probs = F.lit([i / grid for i in range(1, grid)])
+    probs = double_array(i / grid for i in range(1, grid))
     return (df.join(hot, on=partition, how="inner")
               .groupBy(*partition).agg(F.first(pieces).alias("_pieces"),
                                        F.percentile_approx(t, probs, 10_000).alias("_q"))

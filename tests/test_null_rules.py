@@ -68,3 +68,11 @@ def test_gap_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == 3 * 3600 * 1_000_000
+
+
+def test_double_array_literal_is_exact(spark):
+    from returnlens.functions.literals import double_array
+    values = [0.1, 1 / 3, -2.5e-300, 1e300, float("inf"), 0.0]
+    got = spark.range(1).select(double_array(values).alias("a")).collect()[0].a
+    assert got == values
+    assert spark.range(1).select(double_array([]).alias("a")).collect()[0].a == []
