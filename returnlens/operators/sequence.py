@@ -50,7 +50,8 @@ def hot_key_cuts(df: DataFrame, partition: Sequence[str], ts: str, hot_rows: int
     (epoch microseconds) that cut the key's rows into pieces of about ``hot_rows / 2``.
 
     Built from one count per key (combined map-side) and an approximate
-    quantile sketch over the hot keys' rows only.
+    quantile sketch over the hot keys' rows only. Cuts are points in time, so
+    rows of one key at the very same instant always share a piece.
     """
     partition = list(partition)
     t = epoch_micros(F.col(ts))
