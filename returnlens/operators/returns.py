@@ -69,11 +69,13 @@ def label_from_gap(df: DataFrame, within_days: int = RETURN_WINDOW_DAYS,
     """
     gap = F.col("gap_us")
     distinct_next = gap.isNotNull() & (gap != 0)
-    return (df.withColumn(label, F.coalesce(gap <= F.lit(within_days * MICROS_PER_DAY), F.lit(False)))
-              .withColumn("days_to_return", F.when(distinct_next, round_days_half_up(gap)))
-              .withColumn("return_nurse_unit", F.when(distinct_next, F.col("next.nurse_unit")))
-              .withColumn("return_building", F.when(distinct_next, F.col("next.building")))
-              .withColumn("return_encounter_id", F.when(distinct_next, F.col("next.encounter_id"))))
+    return df.withColumns({
+        label: F.coalesce(gap <= F.lit(within_days * MICROS_PER_DAY), F.lit(False)),
+        "days_to_return": F.when(distinct_next, round_days_half_up(gap)),
+        "return_nurse_unit": F.when(distinct_next, F.col("next.nurse_unit")),
+        "return_building": F.when(distinct_next, F.col("next.building")),
+        "return_encounter_id": F.when(distinct_next, F.col("next.encounter_id")),
+    })
 
 
 def label_returns(encounter: DataFrame, units: Sequence[str] = TARGET_UNITS,
