@@ -51,7 +51,8 @@ def hot_key_cuts(df: DataFrame, partition: Sequence[str], ts: str, hot_rows: int
 
     Built from one count per key (combined map-side) and an approximate
     quantile sketch over the hot keys' rows only. Cuts are points in time, so
-    rows of one key at the very same instant always share a piece.
+    rows of one key at the very same instant share a time piece (``hot_pieces``
+    splits such instants further by id where the order allows it).
     """
     partition = list(partition)
     t = epoch_micros(F.col(ts))
@@ -137,11 +138,52 @@ def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], car
     # Anti and inner joins with the cut table: when no key is hot, adaptive
     # execution sees the empty table and drops the whole piecewise branch.
     plain = df.join(cuts.select(*partition), on=partition, how="left_anti").withColumn(out, step)
-    pieces = (df.join(cuts, on=partition, how="inner")
-                .withColumn(bucket, _piece_of(order[0])).drop("_cuts"))
+    pieces = hot_pieces(df.join(cuts, on=partition, how="inner"), partition, order, hot_rows, bucket)
     return plain.unionByName(_bucketed_neighbour(pieces, partition, order, rec, bucket, out, direction))
 
 
+def hot_pieces(hot: DataFrame, partition: list, order: list, hot_rows: int, out: str) -> DataFrame:
+    """Rows of hot keys (with their ``_cuts``) plus ``out``, a piece that never decreases
+    with ``order`` within a key.
+
+    The piece is (time piece, instants, id piece). Time pieces come from the
+    cut points. An instant of one key holding more than ``hot_rows / 2`` rows
+    is a heavy instant: its rows are cut further at quantiles of the second
+    ordering column (an id). ``instants`` is twice the number of the key's
+    heavy instants before the row's time, plus one at a heavy instant, so rows
+    between heavy instants stay together and each heavy instant is its own run.
+    """
+    t = epoch_micros(F.col(order[0]))
+    piece = _piece_of(order[0])
+    if len(order) < 2:
+        return hot.withColumn(out, F.struct(piece.alias("p"), F.lit(0).alias("h"), F.lit(0).cast("long").alias("e"))) \
+                  .drop("_cuts")
+    tie = order[1]
+    timed = hot.withColumn("_t", t)
+    mass = (timed.groupBy(*partition, "_t").agg(F.count(F.lit(1)).alias("_m"))
+                 .filter(F.col("_m") > hot_rows // 2))
+    grid = HOT_QUANTILE_GRID
+    probs = double_array(i / grid for i in range(1, grid))
+    n_pieces = F.least(F.lit(grid), F.ceil(F.col("_m") * 2 / F.lit(hot_rows))).cast("int")
+    heavy = (timed.join(mass, on=[*partition, "_t"], how="inner")
+                  .groupBy(*partition, "_t").agg(F.first(n_pieces).alias("_k"),
+                                                  F.percentile_approx(F.col(tie), probs, 10_000).alias("_q"))
+                  .select(*partition, F.struct(F.col("_t").alias("t"), F.array_distinct(F.transform(
+                      F.sequence(F.lit(1), F.col("_k") - 1),
+                      lambda i: F.element_at(F.col("_q"), (i * F.lit(grid) / F.col("_k")).cast("int"))))
+                      .alias("cuts")).alias("_h"))
+                  .groupBy(*partition).agg(F.sort_array(F.collect_list("_h")).alias("_heavy")))
+    d = timed.join(heavy, on=partition, how="left")
+    hv = F.coalesce(F.col("_heavy"), F.array().cast(heavy.schema["_heavy"].dataType))
+    before = F.size(F.filter(hv, lambda h: h["t"] < F.col("_t")))
+    here = F.filter(hv, lambda h: h["t"] == F.col("_t"))
+    at_heavy = F.size(here) > 0
+    id_piece = F.when(at_heavy, F.size(F.filter(here[0]["cuts"], lambda c: c <= F.col(tie)))).otherwise(F.lit(0))
+    runs = before * 2 + F.when(at_heavy, F.lit(1)).otherwise(F.lit(0))
+    return (d.withColumn(out, F.struct(piece.alias("p"), runs.cast("long").alias("h"), id_piece.cast("long").alias("e")))
+             .drop("_cuts", "_t", "_heavy"))
+
+
 def _bucketed_lookback(df: DataFrame, partition: list, key: str, ts: str, days: int, out: str,
                        bucket_of) -> DataFrame:
     """Look-back counts from per-bucket prefixes plus running counts inside each bucket.
