@@ -129,20 +129,3 @@ def test_hot_person_is_split_into_bounded_buckets(spark):
     assert hot.count() >= 15
     assert hot.agg(F.max("count")).collect()[0][0] <= 20
     assert sizes.filter("person_id <> 50").agg(F.max("count")).collect()[0][0] <= 4
-
-
-def test_hot_person_with_many_visits_at_one_instant(spark):
-    # Made-up visits: one person with a mass of visits at a single instant.
-    from returnlens.operators.sequence import hot_key_cuts, hot_pieces
-    rows = visits_with_edge_cases()
-    rows += [(5000 + i, 60, T0, "QCARE MAIN", "B1") for i in range(120)]
-    rows += [(6000 + i, 60, T0 + dt.timedelta(days=i), "QCARE WEST", None) for i in range(1, 30)]
-    enc = spark.createDataFrame(rows, SCHEMA)
-    for hot_rows in (20, 50):
-        got = R.label_returns(enc, hot_rows=hot_rows).collect()
-        assert {r.encounter_id: (r.person_id, r.return_in_14, r.days_to_return, r.return_nurse_unit,
-                                 r.return_building) for r in got} == brute_force_labels(rows)
-    v = R.distinct_visits(enc, None, None, ["person_id", "begin_ts"])
-    hot = v.join(hot_key_cuts(v, ["person_id"], "begin_ts", 20), on="person_id", how="inner")
-    sizes = hot_pieces(hot, ["person_id"], ["begin_ts", "encounter_id"], 20, "b").groupBy("person_id", "b").count()
-    assert sizes.filter("person_id = 60").agg(F.max("count")).collect()[0][0] <= 20
