@@ -9,17 +9,24 @@ the same run.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir`` or the context's checkpoint dir)."""
+    """The cluster's shared folder (``spark.checkpoint.dir`` or the context's checkpoint dir).
+
+    Only a session that runs in one process may do without one; it gets a temporary folder.
+    """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = sc.getCheckpointDir()
+    if not base and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="returnlens-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
