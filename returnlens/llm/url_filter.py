@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from returnlens.sources.store import materialize
 
-ORDERS = (0, 1, 2, 3, 4)  # characters of context, each order smoothed by the one below
-CELLS = 1 << 16  # contexts and continuations of an order are counted in so many cells; the model's size is fixed
-STRENGTH = 4.0  # weight of the lower order's estimate, in observations
-START = "\x02"
+ORDER = 4  # characters of context; each shorter context smooths the next longer one
+CELLS = 1 << 15  # contexts of one length are counted in so many cells, and so are their continuations
+CHARACTERS = 64.0  # a character without any context has this chance to be a given one
+STRENGTH = 3.0  # weight of the shorter context's estimate, in observations
+STEP = 0.02  # the threshold is searched on a grid of scores from -LIMIT to LIMIT
+LIMIT = 10.0
 
 
 def host_of(url: Column) -> Column:
@@ -43,13 +45,88 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _grams(urls: DataFrame) -> DataFrame:
-    """A row for each character and order of a URL: order, context cell, continuation cell."""
-    text = F.concat(F.lit(START * max(ORDERS)), "host", "path")
-    at = F.explode(F.sequence(F.lit(max(ORDERS) + 1), F.length("text")))
-    chars = urls.withColumn("text", text).filter(F.length("text") > max(ORDERS)).withColumn("at", at)
-    steps = [F.struct(F.lit(k).alias("order"),
-                      F.expr(f"pmod(xxhash64({k}, substring(text, at - {k}, {k})), {CELLS})").alias("context"),
-                      F.expr(f"pmod(xxhash64({k}, substring(text, at - {k}, {k + 1}), 'next'), {CELLS})").alias("next"))
-             for k in ORDERS]
-    return chars.withColumn("grams", F.array(*steps)).drop("text")
+def _cell(chars: Column, at: Column, length: int, following: bool) -> Column:
+    """The model's cell for the ``length`` characters before ``at``, with or without the one that follows."""
+    context = [F.get(chars, at - k) for k in range(0 if following else 1, length + 1)]
+    place = F.pmod(F.xxhash64(F.lit(length), *context), F.lit(CELLS)).cast("int")
+    return place + (2 * length + following) * CELLS
+
+
+def _cells(urls: DataFrame) -> DataFrame:
+    """``urls`` with a row per character of host and path: ``cells``, by length the context's and the continuation's."""
+    text = F.concat("host", "path")
+    chars = F.concat(F.array_repeat(F.lit("\x02"), ORDER), F.split(text, "(?s)(?<=.)(?=.)"))
+    cells = F.transform(F.sequence(F.lit(ORDER), F.size("chars") - 1), lambda at: F.array(
+        *(_cell(F.col("chars"), at, k, following) for k in range(ORDER + 1) for following in (False, True))))
+    return urls.filter(F.length(text) > 0).withColumn("chars", chars).withColumn("cells", F.explode(cells)).drop("chars")
+
+
+def markov_counts(urls: DataFrame) -> DataFrame:
+    """One row with two arrays, ``accepted`` and ``rejected``: how often each cell occurs in URLs of that kind.
+
+    ``urls`` has host, path and rejected (boolean). The arrays have a fixed
+    length, 2 * (ORDER + 1) * CELLS, whatever the number of URLs.
+    """
+    seen = _cells(urls).select("rejected", F.explode("cells").alias("cell"))
+    every = urls.sparkSession.range(2 * (ORDER + 1) * CELLS).select(
+        F.col("id").cast("int").alias("cell"), F.lit(0).alias("a"), F.lit(0).alias("r"))
+    counts = seen.groupBy("cell").agg(F.count_if(~F.col("rejected")).alias("a"), F.count_if("rejected").alias("r"))
+    dense = every.unionByName(counts).groupBy("cell").agg(
+        F.sum("a").cast("double").alias("a"), F.sum("r").cast("double").alias("r"))
+    ordered = dense.agg(F.sort_array(F.collect_list(F.struct("cell", "a", "r"))).alias("cells"))
+    return ordered.select(F.col("cells.a").alias("accepted"), F.col("cells.r").alias("rejected"))
+
+
+def log_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
+    """(row, score) for ``urls`` (row, host, path): mean log-likelihood ratio per character, rejected over accepted.
+
+    URLs with an empty host and path have no row.
+    """
+    def chance(kind: str) -> Column:
+        counts, estimate = model.select(kind).scalar(), F.lit(1 / CHARACTERS)
+        for k in range(ORDER + 1):
+            estimate = ((F.get(counts, F.get("cells", 2 * k + 1)) + STRENGTH * estimate)
+                        / (F.get(counts, F.get("cells", 2 * k)) + STRENGTH))
+        return estimate
+
+    steps = _cells(urls).select("row", F.ln(chance("rejected") / chance("accepted")).alias("ratio"))
+    return steps.groupBy("row").agg(F.avg("ratio").alias("score"))
+
+
+def calibrated_threshold(scored: DataFrame) -> float | None:
+    """The score beyond which blocking best separates ``scored`` (score, rejected).
+
+    That is where the mean of both hit rates is highest, midway to the next
+    score; None if the scores do not separate the two kinds.
+    """
+    grid = F.round(F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), "score")) / STEP).cast("int")
+    bins = scored.filter("score is not null").groupBy(grid.alias("bin")).agg(
+        F.count_if("rejected").alias("r"), F.count_if(~F.col("rejected")).alias("a"))
+    up_to, everyone = Window.orderBy("bin"), Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gain = (F.try_divide(F.sum("a").over(up_to), F.sum("a").over(everyone))
+            - F.try_divide(F.sum("r").over(up_to), F.sum("r").over(everyone)))
+    middle = (F.col("bin") + F.lead("bin", 1).over(up_to)) / 2 * STEP
+    best = bins.select("bin", middle.alias("middle"), gain.alias("gain")).filter("gain > 0").orderBy(F.desc("gain"), "bin").first()
+    return best["middle"] if best else None
+
+
+def filter_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    """One row per row of ``pages``: id, host, path, rule, score, verdict (allow or block).
+
+    A URL that no rule fits is blocked if its score exceeds the calibrated
+    threshold. URLs without host and path are allowed, as are all others where
+    the rules decide only one way or not at all.
+    """
+    urls = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
+    urls = materialize(urls.withColumns({
+        "row": F.monotonically_increasing_id(), "rule": matching_rule(F.col("host"), F.col("path"), rules)}), "urls")
+    blocking = [rule for rule, verdict in rules.items() if verdict == "block"]
+    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+    decided = urls.filter("rule is not null").withColumn("rejected", F.col("rule").isin(blocking))
+    model = materialize(markov_counts(decided.filter(~held_out).select("host", "path", "rejected")), "url_model")
+    scores = materialize(log_ratios(urls.filter(F.col("rule").isNull() | held_out).select("row", "host", "path"), model), "url_scores")
+    threshold = calibrated_threshold(decided.filter(held_out).join(scores, "row"))
+    by_model = F.when(F.col("score") > F.lit(threshold), "block").otherwise("allow")
+    verdict = F.when(F.col("rule").isin(blocking), "block").when(F.col("rule").isNotNull(), "allow").otherwise(by_model)
+    return urls.join(scores, "row", "left").select(
+        F.col("id").alias(id_col), "host", "path", "rule", "score", verdict.alias("verdict"))
