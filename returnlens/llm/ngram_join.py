@@ -105,7 +105,8 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     shared = (postings.groupBy("gram")
               .agg(F.count(F.lit(1)).alias("length"), F.min("owner").alias("low"), F.max("owner").alias("high"))
               .filter("low != high").select("gram", "length"))
-    met = materialize(postings.join(shared, "gram").distinct(), "shared_postings")
+    # The shared lists grow with the corpus, so they are merged with the postings and never broadcast.
+    met = materialize(postings.join(shared.hint("merge"), "gram").distinct(), "shared_postings")
     sizes = sets.filter("n > 0").select("owner", "n", "per_slice").distinct()
     met = met.join(sizes, "owner").withColumn("slice", F.col("gram").bitwiseAND(HASH_SLICES - 1).cast("int"))
     own = Window.partitionBy("owner", "slice")
