@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_RUNS = 600_000  # runs of characters between blanks whose encodings a worker remembers
+CACHED_RUNS = 800_000  # runs of characters between blanks whose encodings a worker remembers
 CACHED_PAIRS = 1_000_000
 NO_MERGE = 1 << 60
 
@@ -60,22 +60,50 @@ class WordCodec:
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.bytes = dict(enumerate(byte_alphabet()))
-        self.backwards: dict = {}
-        for token, number in self.ids.items():
-            node = self.backwards
-            for symbol in reversed(self._symbols(token)):
-                node = node.setdefault(symbol, {})
-            node[""] = number
+        self._index_endings()
         self.stay: dict[tuple[int, int], bool] = {}
+        self.known_moves: dict[tuple[int, str], int] = {}
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
+    def _index_endings(self) -> None:
+        """For every beginning of a token (a state): its continuations, its longest proper ending that begins
+        a token too, and the longest token that it ends in; for every token: its size and the next shorter one."""
+        self.moves: dict[tuple[int, str], int] = {}
+        level, count, whole = {0: 0}, 1, {}
+        spelled = {number: self._symbols(token) for token, number in self.ids.items()}
+        for number, symbols in spelled.items():
+            state = 0
+            for symbol in symbols:
+                following = self.moves.setdefault((state, symbol), count)
+                if following == count:
+                    level[count], count = level[state] + 1, count + 1
+                state = following
+            whole[state] = number
+        self.shorter_state, self.longest = [0] * count, [-1] * count
+        self.size, self.shorter = [0] * (max(self.ids.values()) + 1), [-1] * (max(self.ids.values()) + 1)
+        for (state, symbol), following in sorted(self.moves.items(), key=lambda move: level[move[1]]):
+            ending = self._follow(self.shorter_state[state], symbol) if state else 0
+            self.shorter_state[following] = ending
+            self.longest[following] = whole.get(following, self.longest[ending])
+            if following in whole:
+                self.size[whole[following]] = level[following]
+                self.shorter[whole[following]] = self.longest[ending]
+
+    def _follow(self, state: int, symbol: str) -> int:
+        """The longest ending of ``state`` and ``symbol`` that begins a token."""
+        while (found := self.moves.get((state, symbol))) is None and state:
+            state = self.shorter_state[state]
+        return found or 0
+
     def _symbols(self, token: str) -> list[str]:
         plain = token.removesuffix(self.end)
         return [*plain[:-1], plain[-1] + token[len(plain):]]
 
     def _stays(self, left: int, right: int) -> bool:
         """Whether merging the pair's characters from scratch gives these two tokens again."""
+        if (left, right) in self.stay:
+            return self.stay[left, right]
         pair = [self.tokens[left], self.tokens[right]]
         parts = self._symbols(pair[0]) + self._symbols(pair[1])
         while len(parts) > 1:
@@ -90,24 +118,6 @@ class WordCodec:
         self.stay[left, right] = parts == pair
         return parts == pair
 
-    def _last_token(self, path: list[str], lasts: list[int], symbol: str) -> tuple[int, int]:
-        """The last token of the encoding of ``path`` and where it begins, given those of all shorter beginnings."""
-        node, at, found = self.backwards[symbol], len(path) - 1, []
-        while node:
-            if "" in node:
-                found.append((node[""], at))
-            at -= 1
-            if at < 0:
-                break
-            node = node.get(path[at])
-        for token, at in reversed(found):
-            if at == 0:
-                return token, at
-            stays = self.stay.get((lasts[at], token))
-            if stays or stays is None and self._stays(lasts[at], token):
-                return token, at
-        raise ValueError(f"no token ends in {symbol!r}")
-
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Encode distinct words together, each shared beginning once."""
         trie: dict = {}
@@ -118,25 +128,30 @@ class WordCodec:
             for char in plain[:-1]:
                 node = node.setdefault(char, {})
             node[plain[-1] + self.end] = word
-        encoded, path, lasts, begins = {}, [], [0], [0]
+        encoded, states, lasts = {}, [0], [-1]  # by depth: the state and the last token after so many symbols
         stack = [(0, symbol, node) for symbol, node in trie.items()]
         while stack:
             depth, symbol, node = stack.pop()
-            if depth < len(path):
-                del path[depth:], lasts[depth + 1:], begins[depth + 1:]
-            path.append(symbol[0])
-            token, at = self._last_token(path, lasts, symbol)
+            if depth + 1 < len(states):
+                del states[depth + 1:], lasts[depth + 1:]
+            state = self.known_moves.get((states[depth], symbol))
+            if state is None:
+                state = self.known_moves[states[depth], symbol] = self._follow(states[depth], symbol)
+            depth += 1
+            token = self.longest[state]
+            while (begin := depth - self.size[token]) and not (
+                    self.stay.get((lasts[begin], token)) or self._stays(lasts[begin], token)):
+                token = self.shorter[token]
+            states.append(state)
             lasts.append(token)
-            begins.append(at)
             if type(node) is dict:
-                depth += 1
                 for step in node.items():
                     stack.append((depth, *step))
             else:
                 ids = [token]
-                while at:
-                    ids.append(lasts[at])
-                    at = begins[at]
+                while begin:
+                    ids.append(lasts[begin])
+                    begin -= self.size[lasts[begin]]
                 encoded[node] = struct.pack(f"<{len(ids)}I", *reversed(ids))
         return encoded
 
@@ -158,6 +173,7 @@ class WordCodec:
         if len(self.runs) > CACHED_RUNS:
             self.runs.clear()
             self.words.clear()
+            self.known_moves.clear()
         new = {run: self.PIECES.findall(run) for run in set().union(*split) - self.runs.keys() - self.special.keys()}
         self.words |= self.encode_words(set(chain.from_iterable(new.values())) - self.words.keys())
         self.runs |= {run: b"".join(map(self.words.__getitem__, pieces)) for run, pieces in new.items()}
