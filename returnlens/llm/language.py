@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -74,7 +75,7 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray)
     return chances / chances.sum(1, keepdims=True), pairs
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     """Weights of features and moves for a list of languages."""
 
@@ -110,6 +111,12 @@ class WordTable:
         return np.add.reduceat(chances, np.cumsum(lengths) - lengths) / lengths[:, None]
 
 
+@lru_cache(maxsize=1)
+def _word_table(model: LanguageModel) -> WordTable:
+    """Kept by a Python worker from task to task."""
+    return WordTable(model)
+
+
 def telling_words(texts: list[tuple[list[str], str]], least: int = 5, share: float = 0.9) -> dict[str, str]:
     """Words seen ``least`` times or more of which one language has ``share`` of all occurrences."""
     counts = Counter((w, language) for words, language in texts for w in words)
@@ -169,8 +176,8 @@ def fit_languages(docs: DataFrame, sample: int = 300, words: int = 50_000) -> La
              .select("lang", "text", F.xxhash64("text").alias("place")))
     order = Window.partitionBy("lang").orderBy("place")
     first = (known.select("lang", "place").distinct().withColumn("turn", F.row_number().over(order))
-             .filter(F.col("turn") <= sample).drop("turn"))
-    rows = known.join(first, ["lang", "place"]).groupBy("lang", "place").agg(F.min("text").alias("text")).collect()
+             .filter(F.col("turn") <= sample).drop("turn"))  # at most ``sample`` rows per language
+    rows = known.join(F.broadcast(first), ["lang", "place"]).groupBy("lang", "place").agg(F.min("text").alias("text")).collect()
     left, texts = Counter(), []
     for row in sorted(rows, key=lambda r: (r.lang, r.place)):
         found = WORD.findall(row.text.lower())[:words - left[row.lang]]
@@ -189,7 +196,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(shared.value) if shared.value else None
+        table = _word_table(shared.value) if shared.value else None
         for batch in batches:
             out = pd.DataFrame({"id": batch["id"], "lang_pred": UNKNOWN, "score": 0.0})
             held, places, total = [], [], 0
