@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.llm.components import connected_components
-from returnlens.llm.rows import free_name, with_row_key
+from returnlens.llm.rows import free_name, in_slices, with_row_key
 from returnlens.sources.store import materialize
 
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that keeps the order of the words in an n-gram's hash
-HASH_SLICES = 4  # lists are counted slice by slice; a document needs the slices that cover its shortest lists
+HASH_SLICES = 16  # lists are counted slice by slice; a document needs the slices that cover its shortest lists
 BLOCK_NGRAMS = 4_000_000  # n-grams that one task holds; larger blocks are compared part by part
 SEEN_SETS = 1 << 20  # distinct sets a task remembers in order to send repeated ones once
 
@@ -68,7 +68,7 @@ def _signatures(size: int, percent: int):
     """Per document its set's size and signature, and the n-grams of the slices that hold its shortest lists."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = _WordHashes(), set()
-        for batch in batches:
+        for batch in in_slices(batches):
             n, digests, owners, sizes, grams = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = ngram_set(text, size, hashes)

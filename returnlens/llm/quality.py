@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnlens.llm.rows import in_slices
+
 WIDTH = 1 << 16  # hashed features of each view
 WORD_CACHE = 1_000_000
 VIEWS = ("content", "page")
@@ -186,7 +188,7 @@ def score_quality(docs: DataFrame, models: tuple[Logistic, Logistic] | None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, _scores(shared.value, batch, slots))],
                 names=["doc_id", "content_score", "page_score", "score"])
@@ -202,7 +204,7 @@ def drop_low_quality(docs: DataFrame, models: tuple[Logistic, Logistic] | None,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(_scores(shared.value, batch, slots)[2] >= least))
 
     return docs.mapInArrow(run, docs.schema)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +22,10 @@ def free_name(df: DataFrame, base: str) -> str:
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a unique number per row, stored so that later reads see the same numbers."""
     return materialize(df.withColumn(name, F.monotonically_increasing_id()), "keyed_rows")
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces of ``rows`` rows, to bound what a task derives from texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
