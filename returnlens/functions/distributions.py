@@ -1,120 +1,63 @@
 """Tail probabilities of the chi-square, Student t and normal distributions.
 
-Plain-Python numerics (regularised incomplete gamma and beta functions,
-series and continued fractions as in standard numerical texts), wrapped
-as Arrow-batched pandas UDFs. They run on small per-test tables (one row
-per variable or feature), never per data row.
+Degrees of freedom are whole numbers here, so the chi-square tail is a finite
+sum of positive terms; the t tail is an integral over an angle. Both are wrapped
+as Arrow-batched pandas UDFs that run on small per-test tables (one row per
+variable or feature), never per data row.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 500
-
-
-def _gamma_p_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_q_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_p_series(a, x)
-    return _gamma_q_fraction(a, x)
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(120)
+_NEGLIGIBLE = 45.0  # the integral stops where its integrand has fallen by exp(-45)
 
 
 def chi2_upper(stat: float, df: float) -> float:
-    """P(X >= stat) for X ~ chi-square(df)."""
+    """P(X >= stat) for X ~ chi-square with a whole number ``df`` of degrees of freedom.
+
+    The tail for df is that for df - 2 plus one term, down to exp(-x/2) for 2 or erfc for 1.
+    """
     if stat is None or df is None or math.isnan(stat) or df <= 0:
         return float("nan")
-    return gamma_q(df / 2.0, stat / 2.0)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_i(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
+    if stat <= 0:
         return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1 - x) / b
+    half, odd = stat / 2.0, int(df) % 2
+    powers = np.arange(int(df) // 2) + odd / 2.0
+    log_gamma = np.cumsum(np.log(np.maximum(powers, 0.5))) if odd else np.cumsum(np.log(np.maximum(powers, 1.0)))
+    if odd:
+        log_gamma += math.log(math.pi) / 2  # gamma(1/2 + 1) = 1/2 * sqrt(pi)
+    total = float(np.exp(powers * math.log(half) - half - log_gamma).sum())
+    return min(1.0, total + (math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
 def t_two_sided(t: float, df: float) -> float:
-    """Two-sided p value of Student t with ``df`` degrees of freedom."""
+    """Two-sided p value of Student t with ``df`` degrees of freedom.
+
+    With t = sqrt(df) * tan(angle) the density is proportional to cos(angle) ** (df - 1).
+    """
     if t is None or df is None or math.isnan(t) or df <= 0:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return beta_i(df / 2.0, 0.5, df / (df + t * t))
+    slope, power = abs(t) / math.sqrt(df), df - 1.0
+    width = math.atan2(1.0, slope)
+    if power > 0:
+        width = min(width, 2 * _NEGLIGIBLE / power / (slope + math.sqrt(slope * slope + 2 * _NEGLIGIBLE / power)))
+    angle = (_NODES + 1) * width / 2
+    fall = np.log1p(np.maximum(-2 * np.sin(angle / 2) ** 2 - slope * np.sin(angle), -1 + 1e-300))
+    tail = float((_WEIGHTS * np.exp(power * fall)).sum()) * width / 2 * math.exp(-power / 2 * math.log1p(slope * slope))
+    if df > 1e5:
+        ratio = math.sqrt(df / 2) * (1 - 1 / (4 * df))
+    else:
+        ratio = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2))
+    return min(1.0, 2 * tail * ratio / math.sqrt(math.pi))
 
 
 def normal_two_sided(z: float) -> float:

@@ -40,13 +40,16 @@ def unpivot_numeric(df: DataFrame, features: Sequence[str], outcome: str) -> Dat
 
 
 def correlation_screen(df: DataFrame, features: Sequence[str], outcome: str, top: int = 50) -> DataFrame:
+    """Correlation of each feature with the outcome; fewer than 3 complete rows or no variance give null r and p."""
     long = unpivot_numeric(df, features, outcome)
-    g = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
+    g = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("r"),
                                     F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
     ok = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    r = F.when(ok, nan_to_null(F.col("r")))
-    g = g.withColumn("r", r)
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
+    named = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    g = named.join(g, "feature", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    g = g.withColumn("r", F.when(ok, nan_to_null(F.try_divide("r", F.sqrt(F.col("vx") * F.col("vy"))))))
+    unexplained = 1 - F.col("r") * F.col("r")
+    t = F.when(unexplained > 0, F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, unexplained))).otherwise(F.lit(float("inf")))
     g = g.withColumn("p_value", F.when(F.col("r").isNotNull(),
                                         nan_to_null(t_p_value(t, (F.col("n") - 2).cast("double")))))
     return g.select("feature", "n", "r", "p_value").orderBy(F.asc_nulls_last("p_value"), "feature").limit(top)
@@ -107,7 +110,7 @@ def univariate_logistic(df: DataFrame, features: Sequence[str], outcome: str, ma
         if not res:
             continue
         b1z, sez = res
-        if not math.isfinite(sez) or sez == 0 or abs(b1z) > 30:
+        if not math.isfinite(sez) or sez == 0:
             continue
         n, _, sd = moments[f]
         pval = normal_two_sided(b1z / sez)
@@ -191,6 +194,27 @@ def boosted_tree_pipeline(categorical: Sequence[str], numeric: Sequence[str], la
     return Pipeline(stages=[*idx, ohe, asm, gbt])
 
 
+def fit_boosted_trees(data: DataFrame, held_out: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
+                      label: str, seed: int, max_rounds: int = 1000, patience: int = 50):
+    """Boosted trees with as many rounds as serve ``held_out`` best.
+
+    The number of rounds is doubled until ``patience`` further rounds bring no
+    lower loss on the held-out rows; the model is then fitted with the best number.
+    """
+    rounds = min(max_rounds, 2 * patience)
+    while True:
+        model = boosted_tree_pipeline(categorical, numeric, label, seed, rounds, None).fit(data)
+        inputs = held_out
+        for stage in model.stages[:-1]:
+            inputs = stage.transform(inputs)
+        losses = model.stages[-1].evaluateEachIteration(inputs.select("features", label))
+        best = int(np.argmin(losses)) + 1
+        if best + patience <= rounds or rounds == max_rounds:
+            break
+        rounds = min(max_rounds, 2 * rounds)
+    return model if best == rounds else boosted_tree_pipeline(categorical, numeric, label, seed, best, None).fit(data)
+
+
 def prepare_tree_inputs(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """Null categorical -> its own level; null number -> a value below any real one."""
     d = df

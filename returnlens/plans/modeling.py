@@ -26,6 +26,7 @@ PCA_FEATURES = ["admit_age", "median_income_2018", "median_home_value_2018", "ru
 TREE_CATEGORICAL = ["language", "race", "marital_status", "sex", "admit_type", "encounter_type",
                     "religion_binary", "tribal_affil", "chapter_level", "topic"]
 TREE_NUMERIC = ["admit_age", "median_income_2018", "median_home_value_2018", "rucc_2013", "dist_sdc"]
+TREE_ROWS_PER_TASK = 50_000
 DEFAULT_ASSIGNMENT_TOPICS = 97
 
 
@@ -103,10 +104,10 @@ def topic_model_sweep(spark: SparkSession, tables_dir: str, counts=TP.DEFAULT_TO
                       max_iter: int = 10) -> DataFrame:
     """Log perplexity per topic count; the lowest is marked and its model and vocabulary saved."""
     vectors, vocab_model = reason_vectors(Tables(spark, tables_dir))
-    results, models = TP.sweep(vectors, counts, TP.DEFAULT_SEED, max_iter)
+    results, best = TP.sweep(vectors, counts, TP.DEFAULT_SEED, max_iter)
     best_k = min(results, key=lambda r: (r[1], r[0]))[0]
     base = output_path(spark, "topic_model")
-    models[best_k].write().save(os.path.join(base, f"lda_k{best_k}"))
+    best.write().save(os.path.join(base, f"lda_k{best_k}"))
     vocab_model.write().save(os.path.join(base, "vocabulary"))
     rows = [(k, lp, k == best_k) for k, lp in results]
     return spark.createDataFrame(rows, "k int, log_perplexity double, is_best boolean")
@@ -156,8 +157,11 @@ def train_return_model(spark: SparkSession, tables_dir: str, seed: int = 123, ma
     data = data.withColumn("is_validation",
                            (F.col("split") == "train") & (F.pmod(S.seeded_order(F.col("encounter_id"), seed + 1), F.lit(5)) == 0))
     data = data.persist()
-    pipe = M.boosted_tree_pipeline(TREE_CATEGORICAL, TREE_NUMERIC, "label", seed, max_rounds, "is_validation")
-    model = pipe.fit(data.filter(F.col("split") == "train"))
+    # Every round runs several short jobs: few rows need few tasks.
+    train = data.filter(F.col("split") == "train")
+    train = train.coalesce(train.count() // TREE_ROWS_PER_TASK + 1)
+    model = M.fit_boosted_trees(train.filter(~F.col("is_validation")), train.filter("is_validation"),
+                                TREE_CATEGORICAL, TREE_NUMERIC, "label", seed, max_rounds)
     return data, model
 
 

@@ -32,7 +32,7 @@ WITH lv AS (
 ), ac5 AS (
   SELECT person_id, street, city, CASE WHEN coalesce((left(street, length(city)) = city AND length(street) > length(city) AND ltrim(substr(street, length(city) + 1), ' ') = ''), false) THEN zip_code ELSE state END AS state, zip_code, country FROM ac4
 ), ac6 AS (
-  SELECT person_id, regexp_replace(regexp_replace(street, '(.*)?(C/O)\D*((\d+.*)?)', '\1 \3', 'g'), '^ ([0-9]+)$', 'PO BOX \1') AS street,
+  SELECT person_id, regexp_replace(regexp_replace(street, 'C/O[^0-9]*', ' ', 'g'), '^ ([0-9]+)$', 'PO BOX \1') AS street,
          city, state, zip_code, country FROM ac5
 ), addr AS (
   SELECT *, coalesce(regexp_matches(street, 'P.O. BOX'), false) AS po_box FROM ac6

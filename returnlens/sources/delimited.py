@@ -52,7 +52,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, null_to
     Returns (rows, bad_rows): ``bad_rows`` holds the raw text of lines whose
     typed fields did not parse (None when ``quarantine`` is off).
     """
-    opts = {**_text_options(null_token), "multiLine": "true", "enforceSchema": "true", "emptyValue": "",
+    # With an empty token a null is an empty field and an empty string a quoted one; no value may then read as the token.
+    opts = {**_text_options(null_token or "\u0001"), "multiLine": "true", "enforceSchema": "true", "emptyValue": "",
             "mode": "PERMISSIVE"}
     if not quarantine:
         return spark.read.options(**opts).schema(schema).csv(path), None

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from returnlens.plans import export
@@ -14,7 +15,8 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_round_trip_of_awkward_strings(spark):
+@pytest.mark.parametrize("token", ["NULL", ""])
+def test_round_trip_of_awkward_strings(spark, token):
     # Made-up values: commas, quotes, tabs, line breaks, blanks, empty text and non-Latin text.
     rows = [(1, 'a, "quoted" value', dt.datetime(2018, 1, 1, 8, 30)),
             (2, "line one\nline two", dt.datetime(2018, 1, 1, 8, 30, 0, 250000)),
@@ -25,8 +27,8 @@ def test_round_trip_of_awkward_strings(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType()),
                            T.StructField("ts", T.TimestampNTZType())])
     df = spark.createDataFrame(rows, schema)
-    path = write_delimited(df, os.path.join(scratch(), "t"), null_token="NULL")
-    good, bad = read_delimited(spark, path, schema, null_token="NULL")
+    path = write_delimited(df, os.path.join(scratch(), "t"), null_token=token)
+    good, bad = read_delimited(spark, path, schema, null_token=token)
     assert bad.count() == 0
     assert same_multiset(df, good)
     back = {r.id: r.s for r in good.collect()}

@@ -176,3 +176,23 @@ def test_visit_sequences_equal_prefixspan_on_everyone(spark, min_support, hot_vi
     for r in PrefixSpan(minSupport=min_support, maxPatternLength=3).findFrequentSequentialPatterns(seqs).collect():
         want[" > ".join(",".join(sorted(s)) for s in r.sequence)] = r.freq
     assert got == want
+
+
+def test_correlation_of_perfect_and_empty_features(spark):
+    rows = [(float(i), -2.0 * i, None, 1.0, float(i)) for i in range(6)]
+    df = spark.createDataFrame(rows, "same double, falling double, missing double, constant double, y double")
+    got = {r.feature: (r.n, r.r, r.p_value) for r in
+           M.correlation_screen(df, ["same", "falling", "missing", "constant"], "y").collect()}
+    assert got["missing"] == (0, None, None) and got["constant"] == (6, None, None)
+    for name, sign in (("same", 1), ("falling", -1)):
+        assert got[name][1] == pytest.approx(sign) and got[name][2] == pytest.approx(0, abs=1e-12)
+
+
+def test_topics_find_both_themes(spark):
+    # Two made-up themes with no common word.
+    themes = (["fever", "cough", "throat"], ["ankle", "fracture", "cast"])
+    rows = [(2 * i + k, w, 1 + (i + j) % 3) for i in range(60) for k, words in enumerate(themes) for j, w in enumerate(words)]
+    vectors, _ = TP.document_vectors(spark.createDataFrame(rows, "id long, stem string, n long"), "id")
+    topics = {r.id: r.topic for r in TP.best_topic(vectors, TP.fit_topics(vectors, 2), "id").collect()}
+    assert len({topics[i] for i in range(0, 120, 2)}) == 1
+    assert {topics[i] for i in range(1, 120, 2)} == {1 - topics[0]}

@@ -56,3 +56,18 @@ def test_boosted_trees_learn_a_known_signal(spark):
     assert len(names) == len(imp) and sum(imp) == pytest.approx(1.0)
     assert names[int(np.argmax(imp))] == "x"
     assert names[:3] == ["g=a", "g=b", "g=c"] and names[3:5] == ["g=(unseen)", "g=(invalid)"]
+
+
+def test_held_out_rows_choose_the_number_of_trees(spark):
+    rng = np.random.default_rng(8)
+    n = 2400
+    x = rng.normal(0, 1, (n, 3))
+    y = rng.random(n) < 1 / (1 + np.exp(-(0.9 * x[:, 0] - 0.7 * x[:, 1] + 0.5 * x[:, 2])))
+    df = spark.createDataFrame([(i, "g", *map(float, x[i]), float(y[i])) for i in range(n)],
+                               "id long, g string, a double, b double, c double, label double")
+    train, held_out, test = (df.filter(f"id % 3 = {k}") for k in range(3))
+    model = M.fit_boosted_trees(train, held_out, ["g"], ["a", "b", "c"], "label", seed=1, max_rounds=60, patience=15)
+    one = M.boosted_tree_pipeline(["g"], ["a", "b", "c"], "label", 1, 1, None).fit(train)
+    auc = [S.auc_and_best_accuracy(M.positive_probability(m.transform(test)), "p_return", "label").first().auc for m in (model, one)]
+    assert model.stages[-1].getNumTrees > 10
+    assert auc[0] > auc[1]
