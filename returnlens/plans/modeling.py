@@ -146,7 +146,7 @@ def model_table(t: Tables, k: int = DEFAULT_ASSIGNMENT_TOPICS) -> DataFrame:
     return feats.join(topic, on="encounter_id", how="left")
 
 
-def train_return_model(spark: SparkSession, tables_dir: str, seed: int = 123, max_rounds: int = 1000):
+def train_return_model(spark: SparkSession, tables_dir: str, seed: int = 123, max_rounds: int = 60):
     t = Tables(spark, tables_dir)
     data = model_table(t)
     split = S.balanced_split(data.select("encounter_id", "return_in_14"), "encounter_id", "return_in_14", seed)
