@@ -97,14 +97,13 @@ def _signatures(size: int, percent: int):
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """(gram, owner) for the shortest lists of every set, without lists that hold one set only.
+    """(gram, owner) for the shortest lists of every set, without lists that one document alone is in.
 
     Lists are ordered by slice, length and n-gram, alike for all documents.
     """
     postings = sets.select("owner", F.explode("grams").alias("gram"))
-    shared = (postings.groupBy("gram")
-              .agg(F.count(F.lit(1)).alias("length"), F.min("owner").alias("low"), F.max("owner").alias("high"))
-              .filter("low != high").select("gram", "length"))
+    # Copies sent by several tasks count too; a list of copies only has one owner and links nothing.
+    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     # The shared lists grow with the corpus, so they are merged with the postings and never broadcast.
     met = materialize(postings.join(shared.hint("merge"), "gram").distinct(), "shared_postings")
     sizes = sets.filter("n > 0").select("owner", "n", "per_slice").distinct()
