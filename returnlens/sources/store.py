@@ -41,7 +41,7 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> str:
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
