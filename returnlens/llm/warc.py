@@ -87,8 +87,10 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, captured: str = "1970
         F.lit("\r\n"),
         F.when(revisit, F.lit("")).otherwise(F.col("html")))
     total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
+    archives = total // ARCHIVE_BYTES + 1
     folder = output_path(pages.sparkSession, "archives")
-    (rows.join(resolved, "row").select(record.alias("value")).repartition(total // ARCHIVE_BYTES + 1)
+    # Dealing both sides by row joins them and fills the archives with one move of the payloads.
+    (rows.repartition(archives, "row").join(resolved.repartition(archives, "row"), "row").select(record.alias("value"))
      .write.option("lineSep", RECORD_END).text(folder, compression="gzip"))
     return folder
 
