@@ -3,25 +3,16 @@
 A plain ``lead`` over ``partitionBy(person)`` sends all rows of one person
 to one task. A very frequent visitor (or a bad key that collects a large
 share of all rows) then becomes one huge sorted partition. These helpers
-cut every partition into time buckets:
+cut every partition into time buckets, alike for all persons:
 
 1. the neighbour is found inside ``(partition, bucket)``;
 2. the first (last) row of each bucket is found by an aggregate, one row
-   per bucket, and the bucket summaries are ordered per partition (a few
-   dozen rows per person, whatever the number of visits);
+   per bucket, and the bucket summaries are ordered per partition (one row
+   per person and day with visits, whatever the number of visits);
 3. rows at a bucket edge take their neighbour from the next (previous)
    non-empty bucket.
 
 The result equals the unsplit window exactly, for any bucket width.
-
-Only keys with many rows need this. ``neighbour`` first counts rows per key
-(combined map-side): keys with at most ``hot_rows`` rows take a plain window,
-one shuffle of the rows. Keys above it (a very frequent visitor, or a
-placeholder id that gathers a large share of the table) get their own
-bucket edges at approximate quantiles of their timestamps (a mergeable
-sketch), so each of their buckets holds about ``hot_rows / 2`` rows. The cut
-table has one small row per hot key; Spark decides by its measured size
-whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -31,173 +22,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnlens.functions.literals import double_array
 from returnlens.functions.timeparts import MICROS_PER_DAY, epoch_micros
 
-DEFAULT_BUCKET_DAYS = 30
-# Keys with more rows than this are split at quantiles of their timestamps.
-DEFAULT_HOT_ROWS = 2_000_000
-# Quantile points computed per hot key: a hot key is cut into at most this many buckets.
-HOT_QUANTILE_GRID = 1024
-
-
-def time_bucket(ts: Column, bucket_days: int) -> Column:
-    return F.floor(epoch_micros(ts) / F.lit(bucket_days * MICROS_PER_DAY)).cast("long")
-
-
-def hot_key_cuts(df: DataFrame, partition: Sequence[str], ts: str, hot_rows: int) -> DataFrame:
-    """One row per key with more than ``hot_rows`` rows: ``_cuts``, increasing time points
-    (epoch microseconds) that cut the key's rows into pieces of about ``hot_rows / 2``.
+DEFAULT_BUCKET_DAYS = 1
 
-    Built from one count per key (combined map-side) and an approximate
-    quantile sketch over the hot keys' rows only. Cuts are points in time, so
-    rows of one key at the very same instant always share a piece.
-    """
-    partition = list(partition)
-    t = epoch_micros(F.col(ts))
-    hot = (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_hot_n"))
-             .filter(F.col("_hot_n") > hot_rows))
-    grid = HOT_QUANTILE_GRID
-    pieces = F.least(F.lit(grid), F.ceil(F.col("_hot_n") * 2 / F.lit(hot_rows))).cast("int")
-    probs = double_array(i / grid for i in range(1, grid))
-    return (df.join(hot, on=partition, how="inner")
-              .groupBy(*partition).agg(F.first(pieces).alias("_pieces"),
-                                       F.percentile_approx(t, probs, 10_000).alias("_q"))
-              .select(*partition, F.array_distinct(F.transform(
-                  F.sequence(F.lit(1), F.col("_pieces") - 1),
-                  lambda i: F.element_at(F.col("_q"), (i * F.lit(grid) / F.col("_pieces")).cast("int"))))
-                  .alias("_cuts")))
-
-
-def _piece_of(ts: str) -> Column:
-    """Index of the piece holding ``ts``: the number of cut points at or before it."""
-    t = epoch_micros(F.col(ts))
-    return F.size(F.filter(F.col("_cuts"), lambda c: c <= t)).cast("long")
 
+def time_bucket(partition: Sequence[str], micros: Column, bucket_days: int) -> Column:
+    """Partition and bucket number as one struct, so that a join on it matches null to null."""
+    return F.struct(*partition, F.floor(micros / F.lit(bucket_days * MICROS_PER_DAY)).alias("bucket"))
 
-def adaptive_bucket(df: DataFrame, partition: Sequence[str], ts: str, bucket_days: int,
-                    hot_rows: int | None, out: str) -> DataFrame:
-    """Add ``out``: a time bucket that is non-decreasing in ``ts`` within each partition key.
 
-    Ordinary keys use fixed ``bucket_days`` buckets; keys with more than
-    ``hot_rows`` rows are cut at approximate quantiles of their own times.
-    """
-    fixed = time_bucket(F.col(ts), bucket_days)
-    if hot_rows is None:
-        return df.withColumn(out, fixed)
-    d = df.join(hot_key_cuts(df, partition, ts, hot_rows), on=list(partition), how="left")
-    return d.withColumn(out, F.when(F.col("_cuts").isNull(), fixed).otherwise(_piece_of(ts))).drop("_cuts")
-
-
-def _bucketed_neighbour(d: DataFrame, partition: list, order: list, rec: Column, bucket: str, out: str,
-                        direction: str) -> DataFrame:
-    """Neighbour inside (key, bucket), bucket edges from the neighbouring non-empty bucket."""
-    local, edge, cross = "_nb_local", "_nb_edge", "_nb_cross"
-    inside = Window.partitionBy(*partition, bucket).orderBy(*order)
-    across = Window.partitionBy(*partition).orderBy(bucket)
-    if direction == "next":
-        d = d.withColumn(local, F.lead(rec).over(inside))
-        edges = d.groupBy(*partition, bucket).agg(F.min(rec).alias(edge))
-        edges = edges.select(*partition, bucket, F.lead(edge).over(across).alias(cross))
-    else:
-        d = d.withColumn(local, F.lag(rec).over(inside))
-        edges = d.groupBy(*partition, bucket).agg(F.max(rec).alias(edge))
-        edges = edges.select(*partition, bucket, F.lag(edge).over(across).alias(cross))
-    return (d.join(edges, on=[*partition, bucket], how="left")
-             .withColumn(out, F.coalesce(F.col(local), F.col(cross)))
-             .drop(bucket, local, cross))
+def _along(piece: str, partition: Sequence[str]):
+    """Window over the buckets of a partition, in time order."""
+    return Window.partitionBy(*(F.col(piece)[k] for k in partition)).orderBy(F.col(piece)["bucket"])
 
 
 def neighbour(df: DataFrame, partition: Sequence[str], order: Sequence[str], carry: Sequence[str],
-              out: str, direction: str = "next", bucket_days: int = DEFAULT_BUCKET_DAYS,
-              hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+              out: str, direction: str = "next", bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Add struct column ``out`` with ``order + carry`` fields of the following (``next``)
     or preceding (``previous``) row of the same partition, ordered by ``order``.
 
     ``order[0]`` must be a non-null timestamp; ``order`` must be unique within a
     partition for a deterministic result. Rows without a neighbour get null.
-
-    With ``hot_rows`` set (the default), keys with at most ``hot_rows`` rows
-    take one plain window (a single shuffle of the rows); keys above it are
-    cut at quantiles of their own times and handled piece by piece. With
-    ``hot_rows=None`` every key is cut into fixed ``bucket_days`` buckets.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
-    partition, order = list(partition), list(order)
-    fields = list(dict.fromkeys(order + list(carry)))
-    rec = F.struct(*[F.col(c) for c in fields])
-    bucket = "_nb_bucket"
-    if hot_rows is None:
-        d = df.withColumn(bucket, time_bucket(F.col(order[0]), bucket_days))
-        return _bucketed_neighbour(d, partition, order, rec, bucket, out, direction)
-    cuts = hot_key_cuts(df, partition, order[0], hot_rows)
-    whole = Window.partitionBy(*partition).orderBy(*order)
-    step = F.lead(rec).over(whole) if direction == "next" else F.lag(rec).over(whole)
-    # Anti and inner joins with the cut table: when no key is hot, adaptive
-    # execution sees the empty table and drops the whole piecewise branch.
-    plain = df.join(cuts.select(*partition), on=partition, how="left_anti").withColumn(out, step)
-    pieces = (df.join(cuts, on=partition, how="inner")
-                .withColumn(bucket, _piece_of(order[0])).drop("_cuts"))
-    return plain.unionByName(_bucketed_neighbour(pieces, partition, order, rec, bucket, out, direction))
-
-
-def _bucketed_lookback(df: DataFrame, partition: list, key: str, ts: str, days: int, out: str,
-                       bucket_of) -> DataFrame:
-    """Look-back counts from per-bucket prefixes plus running counts inside each bucket.
-
-    ``bucket_of(t)`` maps a time (epoch microseconds column) to a bucket number
-    that never decreases with the time within a key; it may use columns of ``df``.
-    """
-    t = epoch_micros(F.col(ts))
-    extra = [c for c in df.columns if c == "_cuts"]
-    real = df.select(*partition, key, *extra, t.alias("_t"), F.lit(1).alias("_real"))
-    probe = df.select(*partition, key, *extra, (t - F.lit(days * MICROS_PER_DAY)).alias("_t"),
-                      F.lit(0).alias("_real"))
-    ev = real.unionByName(probe).withColumn("_b", bucket_of(F.col("_t"))).drop(*extra)
-
-    per_bucket = ev.groupBy(*partition, "_b").agg(F.sum("_real").alias("_n"))
-    before = Window.partitionBy(*partition).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*partition, "_b",
-                                   F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-
-    inside = Window.partitionBy(*partition, "_b").orderBy("_t")
-    upto = inside.rangeBetween(Window.unboundedPreceding, 0)
-    below = inside.rangeBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn(
-        "_within",
-        F.when(F.col("_real") == 1, F.sum("_real").over(upto))
-         .otherwise(F.coalesce(F.sum("_real").over(below), F.lit(0))))
-    ev = ev.join(per_bucket, on=[*partition, "_b"], how="inner")
-    total = F.col("_base") + F.col("_within")
-    return (ev.groupBy(key)
-              .agg(F.sum(F.when(F.col("_real") == 1, total).otherwise(-total)).alias("_cnt"))
-              .select(key, (F.col("_cnt") - 1).cast("long").alias(out)))
+    step, edge_row = (F.lead, F.min) if direction == "next" else (F.lag, F.max)
+    rec = F.struct(*dict.fromkeys([*order, *carry]))
+    piece, local, edge, cross = "_nb_piece", "_nb_local", "_nb_edge", "_nb_cross"
+    rows = df.withColumn(piece, time_bucket(partition, epoch_micros(F.col(order[0])), bucket_days))
+    edges = rows.groupBy(piece).agg(edge_row(rec).alias(edge))
+    edges = edges.select(piece, step(edge).over(_along(piece, partition)).alias(cross))
+    inside = rows.withColumn(local, step(rec).over(Window.partitionBy(piece).orderBy(*order)))
+    return inside.join(edges, piece, "left").withColumn(out, F.coalesce(local, cross)).drop(piece, local, cross)
 
 
 def count_in_lookback(df: DataFrame, partition: Sequence[str], key: str, ts: str, days: int,
-                      out: str, bucket_days: int = DEFAULT_BUCKET_DAYS,
-                      hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+                      out: str, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """One row per ``key`` with ``out`` = number of *other* rows of the same partition
     whose ``ts`` lies in ``[ts - days, ts]`` (same-instant rows count).
 
-    Keys with at most ``hot_rows`` rows use one range window over the key.
-    Hot keys (and every key when ``hot_rows`` is None) use a difference of
-    running counts N(<= ts) - N(< ts - days), each a per-bucket prefix
-    (summary rows per key) plus a running count inside the bucket, so no task
-    ever holds a whole key. Hot keys are bucketed at quantiles of their own
-    times, the others by fixed ``bucket_days`` buckets.
+    The count is a difference of running counts, N(<= ts) - N(< ts - days). Each
+    is a prefix over the partition's buckets plus a running count inside one
+    bucket, so no task ever holds a whole partition.
     """
-    partition = list(partition)
-    width = F.lit(bucket_days * MICROS_PER_DAY)
-    if hot_rows is None:
-        return _bucketed_lookback(df, partition, key, ts, days, out,
-                                  lambda t: F.floor(t / width).cast("long"))
-    cuts = hot_key_cuts(df, partition, ts, hot_rows)
     t = epoch_micros(F.col(ts))
-    span = Window.partitionBy(*partition).orderBy(t).rangeBetween(-days * MICROS_PER_DAY, 0)
-    plain = (df.join(cuts.select(*partition), on=partition, how="left_anti")
-               .select(key, (F.count(F.lit(1)).over(span) - 1).cast("long").alias(out)))
-    pieces = _bucketed_lookback(df.join(cuts, on=partition, how="inner"), partition, key, ts, days, out,
-                                lambda x: F.size(F.filter(F.col("_cuts"), lambda c: c <= x)).cast("long"))
-    return plain.unionByName(pieces)
+    real = df.select(*partition, key, t.alias("_t"), F.lit(1).alias("_real"))
+    probe = df.select(*partition, key, (t - F.lit(days * MICROS_PER_DAY)).alias("_t"), F.lit(0).alias("_real"))
+    events = real.unionByName(probe).withColumn("_piece", time_bucket(partition, F.col("_t"), bucket_days))
+
+    before = _along("_piece", partition).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = events.groupBy("_piece").agg(F.sum("_real").alias("_n")).select(
+        "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+
+    inside = Window.partitionBy("_piece").orderBy("_t")
+    upto = inside.rangeBetween(Window.unboundedPreceding, 0)
+    below = inside.rangeBetween(Window.unboundedPreceding, -1)
+    within = (F.when(F.col("_real") == 1, F.sum("_real").over(upto))
+              .otherwise(F.coalesce(F.sum("_real").over(below), F.lit(0))))
+    total = F.col("_base") + F.col("_within")
+    return (events.withColumn("_within", within).join(earlier, "_piece")
+            .groupBy(key).agg(F.sum(F.when(F.col("_real") == 1, total).otherwise(-total)).alias("_count"))
+            .select(key, (F.col("_count") - 1).cast("long").alias(out)))

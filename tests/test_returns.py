@@ -54,12 +54,10 @@ def brute_force_labels(rows, within_days=14):
     return out
 
 
-@pytest.mark.parametrize("bucket_days,hot_rows", [(1, None), (7, None), (30, None), (100000, None),
-                                                  (100000, 20), (30, 1)])
-def test_labels_equal_brute_force_for_any_bucket_width(spark, bucket_days, hot_rows):
+@pytest.mark.parametrize("bucket_days", [1, 7, 30, 100000])
+def test_labels_equal_brute_force_for_any_bucket_width(spark, bucket_days):
     rows = visits_with_edge_cases()
-    got = R.label_returns(spark.createDataFrame(rows, SCHEMA), bucket_days=bucket_days,
-                          hot_rows=hot_rows).collect()
+    got = R.label_returns(spark.createDataFrame(rows, SCHEMA), bucket_days=bucket_days).collect()
     want = brute_force_labels(rows)
     assert {r.encounter_id: (r.person_id, r.return_in_14, r.days_to_return, r.return_nurse_unit,
                              r.return_building) for r in got} == want
@@ -88,16 +86,15 @@ def test_previous_neighbour_and_lookback_match_plain_windows(spark):
     v = R.distinct_visits(spark.createDataFrame(rows, SCHEMA), None, None, ["person_id", "begin_ts"])
     w = Window.partitionBy("person_id").orderBy("begin_ts", "encounter_id")
     plain = v.withColumn("p", F.lag("encounter_id").over(w)).select("encounter_id", "p")
-    for hot_rows in (None, 10):
+    for bucket_days in (1, 3, 100000):
         split = neighbour(v, ["person_id"], ["begin_ts", "encounter_id"], [], out="prev", direction="previous",
-                          bucket_days=3, hot_rows=hot_rows).select("encounter_id",
-                                                                   F.col("prev.encounter_id").alias("p"))
+                          bucket_days=bucket_days).select("encounter_id", F.col("prev.encounter_id").alias("p"))
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
     vs = v.collect()
-    for hot_rows in (None, 10, 1_000_000):
+    for bucket_days in (1, 10, 100000):
         counts = {r[0]: r[1] for r in count_in_lookback(v, ["person_id"], "encounter_id", "begin_ts", 365, "n",
-                                                        bucket_days=10, hot_rows=hot_rows).collect()}
+                                                        bucket_days=bucket_days).collect()}
         assert len(counts) == len(vs)
         for r in vs:
             want = sum(1 for o in vs if o.person_id == r.person_id and o.encounter_id != r.encounter_id
@@ -119,13 +116,16 @@ def test_window_sweep_is_monotone(spark):
     assert rates == sorted(rates)
 
 
-def test_hot_person_is_split_into_bounded_buckets(spark):
-    from returnlens.operators.sequence import adaptive_bucket
-    v = R.distinct_visits(spark.createDataFrame(visits_with_edge_cases(), SCHEMA), None, None,
-                          ["person_id", "begin_ts"])
-    b = adaptive_bucket(v, ["person_id"], "begin_ts", 100000, 20, "b")
-    sizes = b.groupBy("person_id", "b").count()
-    hot = sizes.filter("person_id = 50")
-    assert hot.count() >= 15
-    assert hot.agg(F.max("count")).collect()[0][0] <= 20
-    assert sizes.filter("person_id <> 50").agg(F.max("count")).collect()[0][0] <= 4
+def test_label_job_reads_the_visits_at_most_three_times(spark, tmp_path):
+    spark.createDataFrame(visits_with_edge_cases(), SCHEMA).write.parquet(str(tmp_path / "visits"))
+    labels = R.label_returns(spark.read.parquet(str(tmp_path / "visits")))
+    plan = labels._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("Relation [") <= 3
+
+
+def test_visits_without_a_person_follow_one_another(spark):
+    day = dt.datetime(2018, 3, 1)
+    rows = [(1, None, day), (2, None, day + dt.timedelta(days=5)), (3, 7, day)]
+    v = spark.createDataFrame(rows, "encounter_id bigint, person_id bigint, begin_ts timestamp_ntz")
+    got = neighbour(v, ["person_id"], ["begin_ts", "encounter_id"], [], "next")
+    assert {r.encounter_id: r.next and r.next.encounter_id for r in got.collect()} == {1: 2, 2: None, 3: None}
