@@ -125,20 +125,6 @@ def _blocks(meetings: DataFrame) -> DataFrame:
     return found.unionByName(roots).toDF("owner", "block")
 
 
-def _sets_of(size: int):
-    """The n-gram sets of fetched texts; a row that repeats another text's id is recognised by its signature."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-        for batch in batches:
-            sets = [ngram_set(t, size, hashes).tobytes() for t in batch.column("text").to_pylist()]
-            same = [xxhash.xxh3_128_digest(s) == d for s, d in zip(sets, batch.column("signature").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("parts"), batch.column("part"), batch.column("signature"),
-                 pa.array(sets, pa.binary())], names=["block", "parts", "part", "signature", "grams"]
-            ).filter(pa.array(same, pa.bool_()))
-    return run
-
-
 def linked_sets(sets: list[np.ndarray], percent: int, queries: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of positions that join all sets connected by a similarity of ``percent`` or more.
 
@@ -185,12 +171,21 @@ def linked_sets(sets: list[np.ndarray], percent: int, queries: np.ndarray | None
     return links
 
 
-def _search_block(percent: int):
+def _search_block(size: int, percent: int):
+    """Links within a block of texts; a row that repeats another text's id is recognised by its signature."""
+    hashes = _WordHashes()
+
     def run(block: pa.Table) -> pa.Table:
-        names = block.column("signature").to_pylist()
-        sets = [np.frombuffer(s, np.uint64) for s in block.column("grams").to_pylist()]
+        names, sets, parts = [], [], []
+        for rows in in_slices(block.to_batches()):
+            for text, name, part in zip(*(rows.column(c).to_pylist() for c in ("text", "signature", "part")), strict=True):
+                found = ngram_set(text, size, hashes)
+                if xxhash.xxh3_128_digest(found.tobytes()) == name:
+                    names.append(name)
+                    sets.append(found)
+                    parts.append(part)
         low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
-        queries = None if low == high else block.column("part").to_numpy() == low
+        queries = None if low == high else np.array(parts, np.int64) == low
         links = linked_sets(sets, percent, queries)
         return pa.table({"a": pa.array([names[i] for i, _ in links], pa.binary()),
                          "b": pa.array([names[j] for _, j in links], pa.binary())})
@@ -200,16 +195,16 @@ def _search_block(percent: int):
 def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of set signatures that connect all sets linked by similarity."""
     blocks = _blocks(_meetings(sets, percent))
-    members = sets.join(blocks, "owner").groupBy("block", "signature").agg(F.min("id").alias("id"), F.max("n").alias("n"))
+    members = sets.join(blocks, "owner").groupBy("block", "signature").agg(F.min("id").alias("member"), F.max("n").alias("n"))
     members = materialize(members, "block_members")
     parts = members.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
     members = members.join(parts, "block").withColumn("part", F.expr("pmod(hash(signature), parts)")).drop("n")
-    texts = (docs.join(members.withColumnRenamed("id", "member"), F.col("id").eqNullSafe(F.col("member")))
-             .select("text", "block", "parts", "part", "signature"))
-    found = texts.mapInArrow(_sets_of(size), "block bigint, parts int, part int, signature binary, grams binary")
-    pairs = (found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    return pairs.groupBy("block", "low", "high").applyInArrow(_search_block(percent), "a binary, b binary")
+    # The members grow with the corpus, so they are merged with the texts and never broadcast.
+    texts = docs.join(members.hint("merge"), F.col("id").eqNullSafe(F.col("member")))
+    # Texts go to the blocks as they are: they take less room than the hashes of their n-grams.
+    pairs = (texts.select("text", "signature", "block", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other"))
+    return pairs.groupBy("block", "low", "high").applyInArrow(_search_block(size, percent), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
