@@ -24,7 +24,7 @@ def start_label_stream(spark: SparkSession, source_dir: str, schema, store: Retu
                          .parquet(source_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id)
+        store.merge(batch)
 
     writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", os.path.join(checkpoint_dir, "progress")))
