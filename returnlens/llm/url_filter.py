@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from returnlens.sources.store import materialize
 
 ORDER = 4  # characters of context; each shorter context smooths the next longer one
-CELLS = 1 << 15  # contexts of one length are counted in so many cells, and so are their continuations
 CHARACTERS = 64.0  # a character without any context has this chance to be a given one
 STRENGTH = 3.0  # weight of the shorter context's estimate, in observations
 STEP = 0.02  # the threshold is searched on a grid of scores from -LIMIT to LIMIT
@@ -45,52 +44,68 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _cell(chars: Column, at: Column, length: int, following: bool) -> Column:
-    """The model's cell for the ``length`` characters before ``at``, with or without the one that follows."""
-    context = [F.get(chars, at - k) for k in range(0 if following else 1, length + 1)]
-    place = F.pmod(F.xxhash64(F.lit(length), *context), F.lit(CELLS)).cast("int")
-    return place + (2 * length + following) * CELLS
+def _sequences(urls: DataFrame) -> DataFrame:
+    """``urls`` with a row per character of host and path: ``chars``, the ORDER characters before it and itself."""
+    text = F.concat("host", "path")
+    signs = F.concat(F.array_repeat(F.lit("\x02"), ORDER), F.split(text, "(?s)(?<=.)(?=.)"))
+    chars = F.transform(F.sequence(F.lit(ORDER), F.size("signs") - 1), lambda at: F.concat(
+        *(F.get(F.col("signs"), at - k) for k in range(ORDER, -1, -1))))
+    return urls.filter(F.length(text) > 0).withColumn("signs", signs).withColumn("chars", F.explode(chars)).drop("signs")
 
 
-def _cells(urls: DataFrame) -> DataFrame:
-    """``urls`` with a row per character of host and path: ``cells``, by length the context's and the continuation's."""
-    text = F.concat("host", "path")
-    chars = F.concat(F.array_repeat(F.lit("\x02"), ORDER), F.split(text, "(?s)(?<=.)(?=.)"))
-    cells = F.transform(F.sequence(F.lit(ORDER), F.size("chars") - 1), lambda at: F.array(
-        *(_cell(F.col("chars"), at, k, following) for k in range(ORDER + 1) for following in (False, True))))
-    return urls.filter(F.length(text) > 0).withColumn("chars", chars).withColumn("cells", F.explode(cells)).drop("chars")
+def _parts(with_total: bool) -> Column:
+    """What the model counts of ``chars``, a row each: every context with the character that follows, and without it."""
+    context = [F.substring("chars", ORDER + 1 - k, k) for k in range(ORDER + 1)]
+    followed = [F.struct(c.alias("context"), F.substring("chars", ORDER + 1, 1).alias("following")) for c in context]
+    alone = [F.struct(c.alias("context"), F.lit("").alias("following")) for c in context[0 if with_total else 1:]]
+    return F.inline(F.array(*followed, *alone))
 
 
 def markov_counts(urls: DataFrame) -> DataFrame:
-    """One row with two arrays, ``accepted`` and ``rejected``: how often each cell occurs in URLs of that kind.
+    """(context, following, accepted, rejected): how often a character follows a context in URLs of either kind.
 
-    ``urls`` has host, path and rejected (boolean). The arrays have a fixed
-    length, 2 * (ORDER + 1) * CELLS, whatever the number of URLs.
+    ``urls`` has host, path and rejected (boolean). Contexts have 0 to ORDER
+    characters. A row with an empty ``following`` has the context's total.
     """
-    seen = _cells(urls).select("rejected", F.explode("cells").alias("cell"))
-    every = urls.sparkSession.range(2 * (ORDER + 1) * CELLS).select(
-        F.col("id").cast("int").alias("cell"), F.lit(0).alias("a"), F.lit(0).alias("r"))
-    counts = seen.groupBy("cell").agg(F.count_if(~F.col("rejected")).alias("a"), F.count_if("rejected").alias("r"))
-    dense = every.unionByName(counts).groupBy("cell").agg(
-        F.sum("a").cast("double").alias("a"), F.sum("r").cast("double").alias("r"))
-    ordered = dense.agg(F.sort_array(F.collect_list(F.struct("cell", "a", "r"))).alias("cells"))
-    return ordered.select(F.col("cells.a").alias("accepted"), F.col("cells.r").alias("rejected"))
+    seen = _sequences(urls).groupBy("chars").agg(
+        F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
+    return seen.select(_parts(with_total=True), "accepted", "rejected").groupBy("context", "following").agg(
+        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
-def log_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """(row, score) for ``urls`` (row, host, path): mean log-likelihood ratio per character, rejected over accepted.
+def _ratios(chars: DataFrame, model: DataFrame) -> DataFrame:
+    """(chars, ratio) for distinct ``chars``: the last character's log-likelihood ratio, rejected over accepted."""
+    def count(kind: str, length: int, followed: bool) -> Column:
+        fits = (F.length("context") == length) & ((F.col("following") != "") == followed)
+        return F.coalesce(F.max(F.when(fits, F.col(kind))), F.lit(0))
 
-    URLs with an empty host and path have no row.
-    """
     def chance(kind: str) -> Column:
-        counts, estimate = model.select(kind).scalar(), F.lit(1 / CHARACTERS)
+        # Every sequence needs the total of all characters: it is looked up once, not joined.
+        total = F.coalesce(model.filter("context = '' and following = ''").select(kind).scalar(), F.lit(0))
+        estimate = F.lit(1 / CHARACTERS)
         for k in range(ORDER + 1):
-            estimate = ((F.get(counts, F.get("cells", 2 * k + 1)) + STRENGTH * estimate)
-                        / (F.get(counts, F.get("cells", 2 * k)) + STRENGTH))
+            estimate = ((F.col(f"{kind}_{k}") + STRENGTH * estimate)
+                        / ((F.col(f"{kind}_{k}_all") if k else total) + STRENGTH))
         return estimate
 
-    steps = _cells(urls).select("row", F.ln(chance("rejected") / chance("accepted")).alias("ratio"))
-    return steps.groupBy("row").agg(F.avg("ratio").alias("score"))
+    kinds = ("accepted", "rejected")
+    counts = [count(kind, k, True).alias(f"{kind}_{k}") for kind in kinds for k in range(ORDER + 1)]
+    totals = [count(kind, k, False).alias(f"{kind}_{k}_all") for kind in kinds for k in range(1, ORDER + 1)]
+    found = chars.select("chars", _parts(with_total=False)).join(
+        model.hint("merge"), ["context", "following"], "left")
+    return found.groupBy("chars").agg(*counts, *totals).select("chars", F.ln(chance("rejected") / chance("accepted")).alias("ratio"))
+
+
+def log_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
+    """(row, score) for ``urls`` (row, host, path): mean log-likelihood ratio per character, rejected over accepted.
+
+    URLs with an empty host and path have no row. Each distinct sequence of
+    characters is looked up in ``model`` once, however many URLs share it.
+    """
+    steps = _sequences(urls).select("row", "chars")
+    ratios = materialize(_ratios(steps.select("chars").distinct(), model), "url_ratios")
+    # Both tables grow with the input and are never broadcast. Rounding hides the order of summation.
+    return steps.join(ratios.hint("merge"), "chars").groupBy("row").agg(F.round(F.avg("ratio"), 12).alias("score"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float | None:

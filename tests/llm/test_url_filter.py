@@ -2,8 +2,11 @@
 
 import math
 import random
+from collections import Counter
 
-from returnlens.llm.url_filter import CELLS, ORDER, filter_urls
+import pytest
+
+from returnlens.llm.url_filter import CHARACTERS, ORDER, STRENGTH, filter_urls, log_ratios, markov_counts
 
 RULES = {"net/": "block", "example.net/en/": "allow", "bad.org/": "block", "good.org/": "allow", "good.org/x/y": "block"}
 
@@ -38,4 +41,28 @@ def test_undecided_urls_follow_the_models(spark):
     right = [found[i].verdict == verdict for i, (_, verdict) in enumerate(rows) if verdict]
     assert sum(right) / len(right) > 0.97
     assert all(math.isfinite(r.score) for r in found.values() if r.rule is None)
-    assert 2 * (ORDER + 1) * CELLS < 1 << 20
+
+
+def test_scores_rest_on_exact_counts(spark):
+    # Addresses made up for the test, with far more different character sequences than a small table holds.
+    rnd = random.Random(7)
+    urls = [(i, "a.org", "/" + "".join(rnd.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=60)), i % 3 == 0) for i in range(3000)]
+    data = spark.createDataFrame(urls, "row long, host string, path string, rejected boolean")
+    found = {r.row: r.score for r in log_ratios(data.filter("row < 50"), markov_counts(data)).collect()}
+
+    steps = lambda host, path: [("\x02" * ORDER + host + path)[i:i + ORDER + 1] for i in range(len(host + path))]
+    counts = {False: Counter(), True: Counter()}
+    for _, host, path, rejected in urls:
+        for s in steps(host, path):
+            counts[rejected].update((s[ORDER - k:ORDER], after) for k in range(ORDER + 1) for after in (s[ORDER], ""))
+
+    def chance(s: str, rejected: bool) -> float:
+        estimate = 1 / CHARACTERS
+        for k in range(ORDER + 1):
+            context = s[ORDER - k:ORDER]
+            estimate = (counts[rejected][context, s[ORDER]] + STRENGTH * estimate) / (counts[rejected][context, ""] + STRENGTH)
+        return estimate
+
+    for row, host, path, _ in urls[:50]:
+        ratios = [math.log(chance(s, True) / chance(s, False)) for s in steps(host, path)]
+        assert found[row] == pytest.approx(sum(ratios) / len(ratios), abs=1e-9)
