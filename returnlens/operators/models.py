@@ -20,7 +20,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -194,25 +194,38 @@ def boosted_tree_pipeline(categorical: Sequence[str], numeric: Sequence[str], la
     return Pipeline(stages=[*idx, ohe, asm, gbt])
 
 
+def best_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The round with the lowest loss so far once ``patience`` rounds brought no lower one, and whether that happened."""
+    best = 0
+    for at, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = at
+        elif at - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_boosted_trees(data: DataFrame, held_out: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
                       label: str, seed: int, max_rounds: int = 1000, patience: int = 50):
     """Boosted trees with as many rounds as serve ``held_out`` best.
 
     The number of rounds is doubled until ``patience`` further rounds bring no
     lower loss on the held-out rows; the model is then fitted with the best number.
+    All fits read the same stored features.
     """
+    *steps, trees = boosted_tree_pipeline(categorical, numeric, label, seed, max_rounds, None).getStages()
+    prepared = Pipeline(stages=steps).fit(data)
+    train, watched = (materialize(prepared.transform(d).select("features", label), "tree_inputs") for d in (data, held_out))
     rounds = min(max_rounds, 2 * patience)
     while True:
-        model = boosted_tree_pipeline(categorical, numeric, label, seed, rounds, None).fit(data)
-        inputs = held_out
-        for stage in model.stages[:-1]:
-            inputs = stage.transform(inputs)
-        losses = model.stages[-1].evaluateEachIteration(inputs.select("features", label))
-        best = int(np.argmin(losses)) + 1
-        if best + patience <= rounds or rounds == max_rounds:
+        model = trees.copy({trees.maxIter: rounds}).fit(train)
+        best, settled = best_round(model.evaluateEachIteration(watched), patience)
+        if settled or rounds == max_rounds:
             break
         rounds = min(max_rounds, 2 * rounds)
-    return model if best == rounds else boosted_tree_pipeline(categorical, numeric, label, seed, best, None).fit(data)
+    if best < rounds:
+        model = trees.copy({trees.maxIter: best}).fit(train)
+    return PipelineModel([*prepared.stages, model])
 
 
 def prepare_tree_inputs(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:

@@ -71,3 +71,19 @@ def test_held_out_rows_choose_the_number_of_trees(spark):
     auc = [S.auc_and_best_accuracy(M.positive_probability(m.transform(test)), "p_return", "label").first().auc for m in (model, one)]
     assert model.stages[-1].getNumTrees > 10
     assert auc[0] > auc[1]
+
+
+def test_patience_ends_the_search_for_rounds():
+    assert M.best_round([3, 2, 1, 2, 2, 2, 0], patience=3) == (3, True)
+    assert M.best_round([3, 2, 1, 2, 2, 0, 1], patience=3) == (6, False)
+
+
+def test_return_model_may_take_a_thousand_rounds(spark, monkeypatch):
+    columns = {c: "a" for c in modeling.TREE_CATEGORICAL} | {c: 1.0 for c in modeling.TREE_NUMERIC}
+    visits = spark.range(40).select(F.col("id").alias("encounter_id"), (F.col("id") % 2 == 0).alias("return_in_14"),
+                                    *(F.lit(v).alias(c) for c, v in columns.items()))
+    asked = []
+    monkeypatch.setattr(modeling, "model_table", lambda tables: visits)
+    monkeypatch.setattr(M, "fit_boosted_trees", lambda *given: asked.append(given[-1]))
+    modeling.train_return_model(spark, "unused")
+    assert asked == [1000]
