@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WIDTH = 1 << 17  # hashed features
-WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’]*")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’]{0,39}[\p{M}'’]*")  # longer runs, as in scripts without blanks, are several words
 UNKNOWN = "und"
 WORD_CACHE = 500_000
 BATCH_WORDS = 400_000  # words whose chains are run together
@@ -40,8 +40,8 @@ class _Slots(dict):
 
 def word_features(word: str, lexicon: dict[str, str], slots: dict[str, int]) -> list[int]:
     """Feature numbers of one lower-case word: affixes, character trigrams, single letters and lexicon entries."""
-    padded = f"<{word[:40]}>"
-    names = ["b" + padded[:3], "b" + padded[:4], "e" + padded[-3:], "e" + padded[-4:], *set(word[:40]),
+    padded = f"<{word}>"
+    names = ["b" + padded[:3], "b" + padded[:4], "e" + padded[-3:], "e" + padded[-4:], *set(word),
              *{padded[k:k + 3] for k in range(len(padded) - 2)}]
     if word in lexicon:
         names += ["w" + word, "lexicon " + lexicon[word]]

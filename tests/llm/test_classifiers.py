@@ -1,6 +1,7 @@
 """Held-out accuracy of the learned classifiers on the small tables, and their behaviour on odd rows."""
 
 import os
+import random
 from zlib import crc32
 
 import numpy as np
@@ -88,3 +89,14 @@ def test_pipeline_runs_on_small_and_odd_tables(spark, folder):
     encoded = corpus_pipeline.run(spark, tables)
     assert 0 < encoded.count() <= 2 * before.count()
     assert encoded.filter("n_tokens * 4 != octet_length(ids)").count() == 0
+
+
+def test_every_letter_of_a_long_run_counts(spark):
+    # Two languages made up for the test, each with letters of its own.
+    rnd = random.Random(3)
+    word = lambda letters, size: "".join(rnd.choices(letters, k=size))
+    docs = [(" ".join(word(letters, 6) for _ in range(40)), lang)
+            for _ in range(20) for letters, lang in (("abcdef", "aa"), ("mnopqr", "mm"))]
+    model = fit_languages(spark.createDataFrame(docs, "text string, lang string"))
+    run = spark.createDataFrame([(1, word("abcdef", 40) + word("mnopqr", 400))], "doc_id long, text string")
+    assert label_languages(run, model).first().lang_pred == "mm"
