@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -166,11 +166,28 @@ def fit_chains(texts: list[tuple[list[str], str]], steps: int = 30, piece: int =
     return model
 
 
+def even_shares(sizes: list[int], total: int) -> list[int]:
+    """How much of each of ``sizes`` to take, ``total`` at most: small ones whole, all others the same."""
+    shares = [0] * len(sizes)
+    for turn, k in enumerate(sorted(range(len(sizes)), key=sizes.__getitem__)):
+        shares[k] = min(sizes[k], total // (len(sizes) - turn))
+        total -= shares[k]
+    return shares
+
+
+def spread_words(words: list[str], size: int, piece: int = 12) -> list[str]:
+    """``size`` of ``words`` at most, in pieces of successive words spread over all of them."""
+    if size >= len(words):
+        return words
+    count, piece = max(size // piece, 1), min(piece, size)
+    return [w for k in range(count) for w in words[k * len(words) // count:k * len(words) // count + piece]]
+
+
 def fit_languages(docs: DataFrame, sample: int = 300, words: int = 50_000) -> LanguageModel | None:
     """Fit on documents with a language: of each language ``sample`` documents at most, chosen by a hash of the text.
 
-    Of one language at most ``words`` words are used. None if no document has a
-    language and a word. ``docs`` has text and lang.
+    Of one language at most ``words`` words are used, taken evenly from all of its
+    documents and from the whole of each. None if no document has a language and a word. ``docs`` has text and lang.
     """
     known = (docs.filter("lang is not null and text is not null")
              .select("lang", "text", F.xxhash64("text").alias("place")))
@@ -178,11 +195,11 @@ def fit_languages(docs: DataFrame, sample: int = 300, words: int = 50_000) -> La
     first = (known.select("lang", "place").distinct().withColumn("turn", F.row_number().over(order))
              .filter(F.col("turn") <= sample).drop("turn"))  # at most ``sample`` rows per language
     rows = known.join(F.broadcast(first), ["lang", "place"]).groupBy("lang", "place").agg(F.min("text").alias("text")).collect()
-    left, texts = Counter(), []
-    for row in sorted(rows, key=lambda r: (r.lang, r.place)):
-        found = WORD.findall(row.text.lower())[:words - left[row.lang]]
-        left[row.lang] += len(found)
-        texts += [(found, row.lang)] if found else []
+    texts = []
+    for lang, same in groupby(sorted(rows, key=lambda r: (r.lang, r.place)), key=lambda r: r.lang):
+        found = [row.text.lower() for row in same]
+        shares = even_shares([sum(1 for _ in WORD.finditer(text)) for text in found], words)
+        texts += [(spread_words(WORD.findall(text), share), lang) for text, share in zip(found, shares, strict=True) if share]
     return fit_chains(texts) if texts else None
 
 

@@ -100,3 +100,11 @@ def test_every_letter_of_a_long_run_counts(spark):
     model = fit_languages(spark.createDataFrame(docs, "text string, lang string"))
     run = spark.createDataFrame([(1, word("abcdef", 40) + word("mnopqr", 400))], "doc_id long, text string")
     assert label_languages(run, model).first().lang_pred == "mm"
+
+
+def test_all_sampled_texts_share_the_word_budget(spark):
+    # Words made up for the test: every half of every text has one of its own.
+    names = [a + b for a in "abcde" for b in "vwxyz"][:20]
+    docs = [(" ".join([names[2 * k]] * 60 + [names[2 * k + 1]] * 60), "aa") for k in range(10)]
+    model = fit_languages(spark.createDataFrame(docs, "text string, lang string"), words=240)
+    assert set(model.lexicon) == set(names)
