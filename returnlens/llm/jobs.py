@@ -1,8 +1,8 @@
 """The corpus operators applied to whole tables: each job takes ``(spark, tables_dir)``.
 
 ``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``pages.parquet`` (page_id, url, html) and ``labels.parquet`` (doc_id, quality,
-toxic). Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
+``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text) and
+``labels.parquet`` (doc_id, quality, toxic). Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.llm import (
-    bpe_codec, exact_dedup, language, mixing, ngram_join, quality, quality_rules, token_counts, url_filter, warc,
+    bpe_codec, exact_dedup, language, main_text, mixing, ngram_join, quality, quality_rules, ranked_search, repeated_runs,
+    token_counts, url_filter, warc,
 )
 from returnlens.sources.tables import Tables
 
@@ -86,3 +87,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = language.fit_languages(docs.filter(~held_out))
     return language.label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked or related texts."""
+    t = Tables(spark, tables_dir)
+    return ranked_search.search(t["documents"], t["benchmark"])
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How repetitive each document is: its most repeated run, and digests of all runs and of the text without repeats."""
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    return repeated_runs.periodic_runs(docs).select(
+        "doc_id", "n_runs", "start", "length", "period", "exponent_milli",
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text, without menus, adverts and other boilerplate."""
+    pages = Tables(spark, tables_dir)["pages"]
+    return main_text.extract_main_text(pages, main_text.fit_costs(pages))
