@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnlens.functions.distributions import chi2_p_value, nan_to_null
+from returnlens.functions.distributions import chi2_p_value, nan_to_null, t_p_value
 from returnlens.functions.nulls import safe_divide
 from returnlens.operators.joins import lookup
+from returnlens.sources.store import materialize
 
 CELL_COLUMNS = ["variable", "level", "outcome", "observed", "expected", "statistic", "df", "p_value",
                 "residual", "contribution_pct", "significant"]
@@ -45,7 +46,7 @@ def chi_square_cells(cells: DataFrame) -> DataFrame:
     t = (t.withColumn("row_total", F.sum("observed").over(Window.partitionBy("variable", "level")))
           .withColumn("col_total", F.sum("observed").over(Window.partitionBy("variable", "outcome")))
           .withColumn("n", F.sum("observed").over(by_var))
-          .withColumn("n_levels", F.size(F.collect_set("level").over(by_var)))
+          .withColumn("n_levels", (F.count(F.lit(1)).over(by_var) / 2).cast("int"))  # two cells per level
           .filter(F.col("n_levels") >= 2))
     o, e = F.col("observed").cast("double"), F.col("row_total") * F.col("col_total") / F.col("n")
     t = t.withColumn("expected", e)
@@ -69,6 +70,46 @@ def chi_square(df: DataFrame, variables: Sequence[str], outcome: str) -> DataFra
     return chi_square_cells(cells)
 
 
+def chi_square_summary(df: DataFrame, variables: Sequence[str], outcome: str) -> DataFrame:
+    """One row per variable: n (rows with a level and an outcome), statistic, df and p_value.
+
+    These three are null where only one level or one outcome is left.
+    """
+    cells = materialize(unpivot(df, variables, outcome).groupBy("variable", "level", "outcome").agg(
+        F.count(F.lit(1)).alias("observed")), "level_counts")
+    names = df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    sizes = cells.groupBy("variable").agg(F.sum("observed").alias("n"), (F.min("outcome") != F.max("outcome")).alias("both"))
+    tests = chi_square_cells(cells).groupBy("variable").agg(*(F.max(c).alias(c) for c in ("statistic", "df", "p_value")))
+    found = names.join(sizes, "variable", "left").join(tests, "variable", "left")
+    return found.select("variable", F.coalesce("n", F.lit(0)).alias("n"),
+                        *(F.when(F.col("both"), F.col(c)).alias(c) for c in ("statistic", "df", "p_value")))
+
+
+def two_group_variance(df: DataFrame, variables: Sequence[str], group: str) -> DataFrame:
+    """One-way analysis of variance of numeric variables between the two values of boolean ``group``.
+
+    One row per variable: n, statistic (F), df (n - 2) and p_value. With two groups
+    the upper tail of F is the two-sided tail of Student's t at its square root.
+    The last three are null with one group or value only, and where no group varies.
+    """
+    pairs = F.explode(F.array(*(F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("x")) for v in variables)))
+    rows = df.select(F.col(group).alias("g"), pairs.alias("p")).select("g", "p.*").filter("g is not null and x is not null")
+    parts = rows.groupBy("variable", "g").agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("variance"),
+                                              (F.min("x") != F.max("x")).alias("varies"))
+    gap = F.max(F.when(F.col("g"), F.col("mean"))) - F.max(F.when(~F.col("g"), F.col("mean")))
+    found = parts.groupBy("variable").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.bool_or("varies").alias("varies"), gap.alias("gap"),
+        F.sum(F.col("n") * F.col("variance")).alias("within"), F.sum(1 / F.col("n")).alias("spread"))
+    usable = (F.col("groups") == 2) & F.col("varies")
+    freedom = F.when(usable, F.col("n") - 2)
+    # Between two groups the sum of squares is gap^2 / (1/n1 + 1/n2).
+    statistic = F.when(usable, F.col("gap") * F.col("gap") / F.col("spread") * freedom / F.col("within"))
+    names = df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    return names.join(found, "variable", "left").select(
+        "variable", F.coalesce("n", F.lit(0)).alias("n"), statistic.alias("statistic"), freedom.alias("df"),
+        nan_to_null(t_p_value(F.sqrt(statistic), freedom.cast("double"))).alias("p_value"))
+
+
 def two_by_two(a: Column, b: Column, c: Column, d: Column) -> Column:
     """Corrected chi-square statistic of the table [[a, b], [c, d]] (rows x columns)."""
     a, b, c, d = (x.cast("double") for x in (a, b, c, d))

@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from returnlens.functions.nulls import safe_divide
 
 
+# Labelled visits from which on a person counts as a frequent visitor.
+FREQUENT_VISITS = 5
+
+
 def visits_per_person_rows(labels: DataFrame) -> DataFrame:
     return labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_visits"))
 
@@ -39,7 +43,7 @@ def weighted_quantile(values: DataFrame, value: str, weight: str, p: float) -> C
     return q.scalar()
 
 
-def frequent_visitors(labels: DataFrame, rule: str = "count", threshold: float = 5,
+def frequent_visitors(labels: DataFrame, rule: str = "count", threshold: float = FREQUENT_VISITS,
                       p: float = 0.95) -> DataFrame:
     """Flag persons with many labelled visits, by a fixed count or by the ``p`` quantile of
     visits per person taken over visit rows (each person's count once per visit)."""
@@ -98,8 +102,7 @@ def descriptive_table(df: DataFrame, group: str, numeric: Sequence[str], categor
         cnt = long.groupBy("variable", "level", "grp").agg(F.count(F.lit(1)).alias("n"))
         by_var = Window.partitionBy("variable")
         cnt = (cnt.withColumn("group_rows", F.sum("n").over(Window.partitionBy("variable", "grp")))
-                  .withColumn("n_levels", F.size(F.collect_set(F.coalesce(F.col("level"), F.lit("\u0000")))
-                                                 .over(by_var)))
+                  .withColumn("n_levels", F.count_if(F.col("grp") == "overall").over(by_var))
                   .filter(F.col("n_levels") <= max_levels))
         parts.append(cnt.select("variable", "level", "grp", "n",
                                 (F.col("n") * 100.0 / F.col("group_rows")).alias("pct"),
@@ -127,6 +130,17 @@ def least_squares_by_group(df: DataFrame, group: str, x: str, y: str) -> DataFra
                     F.when(varies, F.col("intercept")).alias("intercept"))
 
 
+def visits_on_returns(persons: DataFrame) -> DataFrame:
+    """One row: n, and the least-squares line of visits against returns over ``persons``, with its share of the variance."""
+    y, x = F.col("visits"), F.col("returns")
+    fit = persons.agg(
+        F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+        F.regr_r2(y, x).alias("r_squared"), (F.min(x) != F.max(x)).alias("x_varies"), (F.min(y) != F.max(y)).alias("y_varies"))
+    varies = F.col("x_varies")
+    return fit.select("n", F.when(varies, F.col("slope")).alias("slope"), F.when(varies, F.col("intercept")).alias("intercept"),
+                      F.when(varies & F.col("y_varies"), F.col("r_squared")).alias("r_squared"))
+
+
 def distinct_persons_approx(encounter: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct persons (HyperLogLog++) and exact row count per nurse unit."""
     return encounter.groupBy("nurse_unit").agg(

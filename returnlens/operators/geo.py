@@ -45,13 +45,17 @@ def match_geocodes(clean_addresses: DataFrame, geocode_ref: DataFrame) -> DataFr
                     F.col("g.lat").isNotNull().alias("matched"))
 
 
-def person_geocodes(clean_addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Per person: the geocode row of their cleaned home address (all persons kept)."""
-    p = clean_addresses.select("person_id", normalise_street(F.col("street")).alias("street"),
-                               "city", "state", "zip_code", "country")
+def geocodes_by(clean_addresses: DataFrame, geocodes: DataFrame, key: str) -> DataFrame:
+    """The geocode row of each cleaned address, under the address' ``key`` column (all addresses kept)."""
+    p = clean_addresses.select(key, normalise_street(F.col("street")).alias("street"), "city", "state", "zip_code", "country")
     return null_safe_join(p, geocodes, ADDRESS_KEY, "left").drop(*ADDRESS_KEY)
 
 
+def person_geocodes(clean_addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Per person: the geocode row of their cleaned home address."""
+    return geocodes_by(clean_addresses, geocodes, "person_id")
+
+
 def tract_measures(tract_stats: DataFrame) -> DataFrame:
     """Long tract estimates to one row per tract (income and home value)."""
     est = F.col("estimate")
@@ -90,3 +94,13 @@ def facility_distances(visits: DataFrame, facility_site: DataFrame) -> DataFrame
     return (v.withColumn("dist_sdc", planar_distance(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
              .withColumn("dist_return", planar_distance(F.col("lat"), F.col("lon"), F.col("r_lat"), F.col("r_lon")))
              .drop("b_lat", "b_lon", "r_lat", "r_lon"))
+
+
+def with_nearest_facility(homes: DataFrame, facility_site: DataFrame) -> DataFrame:
+    """``homes`` (lat, lon) with ``nearest``, the planar distance to the closest of all facilities.
+
+    The coordinates of the few facilities are read into one list that every row is compared with.
+    """
+    sites = facility_site.filter("lat is not null and lon is not null").agg(F.collect_set(F.struct("lat", "lon"))).scalar()
+    distance = F.array_min(F.transform("_sites", lambda site: planar_distance(F.col("lat"), F.col("lon"), site["lat"], site["lon"])))
+    return homes.withColumn("_sites", sites).withColumn("nearest", distance).drop("_sites")

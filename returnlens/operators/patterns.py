@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
@@ -35,6 +37,45 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_support: float) -> Dat
                                      (F.col("freq") / F.lit(n)).alias("support"))
 
 
+def least_count(min_support: float, n: int) -> int:
+    """The smallest count that is at least ``min_support`` of ``n``; 0.07 of 100 is 7, whatever its binary rounding."""
+    return math.ceil(Decimal(str(min_support)) * n)
+
+
+def outcome_rules(baskets: DataFrame, items: str, outcome: str, min_support: float) -> DataFrame:
+    """Item sets found in at least ``min_support`` of all ``baskets``, as rules that predict boolean ``outcome``.
+
+    FP-growth finds the sets. Their outcomes are counted over the distinct baskets
+    that had the outcome: a basket's sets are grown item by item along the sets
+    found, so a set that is rare among them is counted too. Baskets may be empty.
+    """
+    b = baskets.select(F.array_sort(F.array_distinct(F.coalesce(F.col(items), F.array().cast("array<string>")))).alias("items"),
+                       F.col(outcome).alias("hit"))
+    b = materialize(b, "baskets")
+    n, hits = b.agg(F.count(F.lit(1)), F.count_if("hit")).first()
+    if not n:
+        return b.select(F.lit("").alias("items"), F.lit(0).alias("size"), *(F.lit(0).cast("long").alias(c) for c in ("visits", "returns")),
+                        *(F.lit(0.0).alias(c) for c in ("support", "confidence", "lift"))).limit(0)
+    found = FPGrowth(itemsCol="items", minSupport=(max(least_count(min_support, n), 1) - 0.5) / n).fit(b)
+    sets = materialize(found.freqItemsets.select(F.array_sort("items").alias("set"), "freq"), "frequent_sets")
+    single = sets.filter("size(set) = 1").select(F.col("set")[0].alias("item"))
+    known = single.agg(F.collect_set("item")).scalar()  # at most 1 / min_support times the longest basket
+    grown = (b.filter("hit").select(F.array_intersect("items", known).alias("items")).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+             .select("items", "n", F.explode("items").alias("item")).select("items", "n", F.array("item").alias("set")))
+    counts = []
+    for size in range(1, (sets.agg(F.max(F.size("set"))).first()[0] or 0) + 1):
+        grown = materialize(grown, "grown_sets")
+        counts.append(grown.groupBy("set").agg(F.sum("n").alias("returns")))
+        longer = sets.filter(F.size("set") == size + 1).select(F.slice("set", 1, size).alias("set"), F.col("set").alias("longer"))
+        grown = grown.join(longer, "set").filter(F.array_contains("items", F.element_at("longer", -1))).select("items", "n", F.col("longer").alias("set"))
+    returns = reduce(DataFrame.unionByName, counts) if counts else sets.select("set", F.lit(0).alias("returns"))
+    confidence = F.col("returns") / F.col("freq")
+    return (sets.join(returns, "set", "left").withColumn("returns", F.coalesce("returns", F.lit(0)).cast("long"))
+            .select(F.array_join("set", ITEM_SEP).alias("items"), F.size("set").alias("size"), F.col("freq").alias("visits"), "returns",
+                    (F.col("freq") / F.lit(n)).alias("support"), confidence.alias("confidence"),
+                    (confidence / F.lit(hits / n) if hits else F.lit(None).cast("double")).alias("lift")))
+
+
 def frequent_sequences(sequences: DataFrame, sequence: str, min_support: float, max_length: int) -> DataFrame:
     """Ordered patterns of item sets found in at least ``min_support`` of the sequences.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.functions.nulls import safe_divide
+from returnlens.operators import clean as C
 from returnlens.operators import geo as G
 from returnlens.operators import returns as R
 from returnlens.plans.clean import clean_home_addresses
@@ -65,3 +66,24 @@ def return_rate_by_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("geoid_tract", "visits", "returns", safe_divide(F.col("returns"), F.col("visits")).alias("rate"),
                     "population",
                     safe_divide(F.col("returns") * 1000, F.col("population")).alias("returns_per_1000"))
+
+
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def outreach_demand_by_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand of tribal communities per home tract: persons, visits, returns, busiest weekday, distance to care."""
+    t = Tables(spark, tables_dir)
+    affiliated = (C.recode_demographics(t["person"]).filter("tribal_affil != 'Not affiliated'").select("person_id", "tribal_affil"))
+    by_day = {f"day_{k}": F.count_if(F.weekday("begin_ts") == k) for k in range(7)}
+    persons = (R.label_returns(t["encounter"]).join(affiliated, "person_id").groupBy("person_id", "tribal_affil")
+               .agg(F.count(F.lit(1)).alias("visits"), F.count_if("return_in_14").alias("returns"),
+                    *(count.alias(name) for name, count in by_day.items())))
+    home = G.with_nearest_facility(person_geo(t), t["facility_site"]).select("person_id", "geoid_tract", "nearest")
+    tracts = persons.join(home, "person_id", "left").groupBy("tribal_affil", "geoid_tract").agg(
+        F.count(F.lit(1)).alias("persons"), F.sum("visits").alias("visits"), F.sum("returns").alias("returns"),
+        *(F.sum(name).alias(name) for name in by_day), F.avg("nearest").alias("nearest_distance"))
+    # The largest count wins, then the earlier day.
+    busiest = F.array_max(F.array(*(F.struct(F.col(name).alias("n"), F.lit(-k).alias("k"), F.lit(WEEKDAYS[k]).alias("day")) for k, name in enumerate(by_day))))
+    return tracts.select("tribal_affil", "geoid_tract", "persons", "visits", "returns",
+                         busiest["day"].alias("busiest_weekday"), "nearest_distance")

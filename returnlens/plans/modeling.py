@@ -201,6 +201,15 @@ def code_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.0
     return P.frequent_itemsets(baskets, "items", min_support)
 
 
+def return_association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Combinations of diagnosis blocks in a labelled visit, with the share of such visits that a return follows."""
+    t = Tables(spark, tables_dir)
+    labels = R.label_returns(t["encounter"]).select("encounter_id", "return_in_14")
+    blocks = (C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).groupBy("encounter_id")
+              .agg(F.collect_set("icd_block").alias("blocks")))
+    return P.outcome_rules(labels.join(blocks, "encounter_id", "left"), "blocks", "return_in_14", min_support)
+
+
 def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.02,
                    max_length: int = 3) -> DataFrame:
     """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan;

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,26 @@ def priority_code_ranking(spark: SparkSession, tables_dir: str, top: int = 50) -
                   .withColumn("ratio_rank", F.row_number().over(by_ratio).cast("int"))
                   .select("rank", "ratio_rank", "icd_code", "returns", "non_returns", "ratio", "share", "statistic",
                           "p_value", "short_desc", "major", "sub_chapter", "chapter"))
+
+
+def visits_returns_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of visits against returns per person."""
+    return D.visits_on_returns(R.visits_per_person(R.label_returns(Tables(spark, tables_dir)["encounter"])))
+
+
+def group_difference_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each characteristic differs between returning and other visits or persons, and frequent and other visitors."""
+    visits = materialize(labelled_persons(Tables(spark, tables_dir)), "labelled_persons")
+    first = F.min(F.struct("begin_ts", "encounter_id", "age"))["age"]
+    # A person's demographics are the same on each of their visits.
+    persons = materialize(visits.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("return_in_14").alias("returns"), F.bool_or("return_in_14").alias("any_return"),
+        first.alias("age"), *(F.max(v).alias(v) for v in DEMOGRAPHIC_VARIABLES))
+        .withColumn("frequent", F.col("visits") >= D.FREQUENT_VISITS), "labelled_person_summary")
+    parts = []
+    for name, rows, group, numeric in (("visit_return", visits, "return_in_14", ["age"]),
+                                       ("person_return", persons, "any_return", ["age", "visits", "returns"]),
+                                       ("person_frequent", persons, "frequent", ["age", "visits", "returns"])):
+        for tests in (A.two_group_variance(rows, numeric, group), A.chi_square_summary(rows, DEMOGRAPHIC_VARIABLES, group)):
+            parts.append(tests.select(F.lit(name).alias("grouping"), "variable", "n", "statistic", F.col("df").cast("long").alias("df"), "p_value"))
+    return reduce(DataFrame.unionByName, parts)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from returnlens.plans import checking_sql, checking_sql_names
-from returnlens.plans import clean, export, extracts, geo, pipeline, report, visits
+from returnlens.plans import audit, clean, export, extracts, geo, history, pipeline, report, visits
 from tests.compare import assert_same
 
 JOBS = {
@@ -45,6 +45,12 @@ JOBS = {
     "descriptive_table": report.descriptive_table,
     "visit_age_linear_fit": report.visit_age_linear_fit,
     "priority_code_return_rate": report.priority_code_return_rate,
+    "home_address_at_visit": history.home_address_at_visit,
+    "preexisting_conditions": history.preexisting_conditions,
+    "care_episodes": history.care_episodes,
+    "visits_returns_fit": report.visits_returns_fit,
+    "outreach_demand_by_tract": geo.outreach_demand_by_tract,
+    "data_entry_audit": audit.data_entry_audit,
 }
 FOLDERS = ["sf0.01", "odd"]
 
