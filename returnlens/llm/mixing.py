@@ -15,7 +15,7 @@ from functools import reduce
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.llm.rows import free_name, with_row_key
@@ -23,6 +23,7 @@ from returnlens.sources.store import materialize
 
 BUCKET_ROWS = 20_000  # documents rounded by one task in a row
 FAN_IN = 10_000  # undecided documents that meet in one place of the next level
+MOST_TASKS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -93,59 +94,65 @@ def _round_buckets(seed: int, last: bool):
     return run
 
 
-def _rounded(pending: DataFrame, width: int, seed: int) -> DataFrame:
+def _rounded(pending: DataFrame, width: int, tasks: int, seed: int) -> DataFrame:
     """(row, copies) for rows with a fraction: level by level until a source has one bucket."""
     results = []
     while True:
-        ordered = (pending.repartition("bucket")
+        ordered = (pending.repartition(tasks, "bucket")
                    .sortWithinPartitions("bucket", F.col("size").desc(), "key", "row"))
         level = materialize(ordered.mapInPandas(_round_buckets(seed, width == 1), pending.schema), "rounding_level")
         results.append(level.filter("fraction in (0, 1)").select("row", F.col("fraction").cast("int").alias("drawn")))
         if width == 1:
             return reduce(DataFrame.unionByName, results)
-        width = -(-width // FAN_IN)
+        width, tasks = -(-width // FAN_IN), -(-tasks // FAN_IN)
         index = F.floor(F.col("bucket").bitwiseAND(0xFFFFFFFF) / FAN_IN)
         pending = level.filter("fraction not in (0, 1)").withColumn(
             "bucket", F.shiftleft(F.shiftright("bucket", 32), 32) + index)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most_copies: int = 2,
-                seed: int = 7, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                seed: int = 7, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                drawn_by: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: id, size, source_size, target, copies, taken.
 
     ``size`` is the number of words (null text: 0), ``taken`` is size times
     copies. A document gets at most ``most_copies`` copies. A null source is a
-    source of its own. Draws depend on the seed and the ids, so a rerun agrees.
+    source of its own. Draws depend on the seed and on ``drawn_by`` (the
+    ids, unless given), so a rerun agrees.
     """
     rows = materialize(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+        F.xxhash64(F.col(id_col) if drawn_by is None else drawn_by).alias("key"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "document_sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     targets = source_targets(sizes.select("source", "source_size"), weights, share, most_copies)
     counts = sizes.select(F.col("source").alias("name"), F.ceil(F.col("documents") / BUCKET_ROWS).alias("buckets"))
     targets = materialize(targets.join(counts, F.col("source").eqNullSafe(F.col("name"))).drop("source"), "source_targets")
-    width = targets.agg(F.max("buckets")).first()[0] or 1
+    width, buckets = targets.agg(F.max("buckets"), F.sum("buckets")).first()
 
     copies = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size"), 12)).otherwise(F.lit(0.0))
     rows = (rows.join(targets, F.col("source").eqNullSafe(F.col("name")))
             .withColumn("expected", copies).withColumn("sure", F.floor("expected")))
-    key = F.xxhash64("id")
     pending = rows.filter("size > 0 and expected > sure").select(
-        (F.shiftleft(F.col("place").cast("bigint"), 32) + F.expr("pmod(xxhash64(id), buckets)")).alias("bucket"),
-        "row", key.alias("key"), "size", (F.col("expected") - F.col("sure")).alias("fraction"))
-    drawn = _rounded(pending, width, seed)
+        (F.shiftleft(F.col("place").cast("bigint"), 32) + F.expr("pmod(key, buckets)")).alias("bucket"),
+        "row", "key", "size", (F.col("expected") - F.col("sure")).alias("fraction"))
+    drawn = _rounded(pending, width or 1, min(buckets or 1, MOST_TASKS), seed)
     total = F.col("sure") + F.coalesce("drawn", F.lit(0))
     return rows.join(drawn, "row", "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", total.alias("copies"),
         (total * F.col("size")).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """``docs`` with every row repeated as often as the mix takes it; all columns stay."""
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
+    """``docs`` with every row repeated as often as the mix takes it; all columns stay.
+
+    The draws follow the documents' ids and texts, not how the rows are partitioned.
+    """
     key = free_name(docs, "row_key")
     keyed = with_row_key(docs, key)
-    mix = mix_sources(keyed.select(F.col(key).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source")),
-                      id_col="id", text_col="text", source_col="source", **options)
-    copies = mix.filter("copies > 0").select(F.col("id").alias(key), F.sequence(F.lit(1), F.col("copies")).alias("times"))
+    named = keyed.select(F.col(key).alias("key"), F.col(id_col).alias("name"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
+    mix = mix_sources(named, id_col="key", drawn_by=F.struct("name", "text"), **options)
+    copies = mix.filter("copies > 0").select(F.col("key"), F.sequence(F.lit(1), F.col("copies")).alias("times"))
     times = free_name(keyed, "times")
-    return keyed.join(copies.withColumnRenamed("times", times), key).withColumn(times, F.explode(times)).drop(key, times)
+    return keyed.join(copies.toDF(key, times), key).withColumn(times, F.explode(times)).drop(key, times)

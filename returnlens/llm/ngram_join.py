@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnlens.llm.components import connected_components
-from returnlens.llm.rows import free_name, in_slices, with_row_key
+from returnlens.llm.rows import free_name, in_slices, repeatable_id, with_row_key
 from returnlens.sources.store import materialize
 
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that keeps the order of the words in an n-gram's hash
@@ -230,11 +230,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, text_col: str = "text",
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of every group of near duplicates; rows without words all stay, as do all columns."""
+    """``docs`` with one row of every group of near duplicates, the one with the smallest id.
+
+    Rows without words all stay, as do all columns. Which documents stay does not
+    depend on how the rows are partitioned.
+    """
     key = free_name(docs, "row_key")
     keyed = with_row_key(docs, key)
-    groups = near_duplicates(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")), "key", "text", size, percent)
-    kept = groups.filter("key = component_id").select(F.col("key").alias(key))
+    named = keyed.select(repeatable_id(id_col, text_col, key).alias("name"), F.col(text_col).alias("text"))
+    groups = near_duplicates(named, "name", "text", size, percent)
+    kept = groups.filter("name = component_id").select(F.col("name.key").alias(key))
     return keyed.join(kept, key, "left_semi").drop(key)

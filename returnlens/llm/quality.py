@@ -1,10 +1,11 @@
 """Quality classifier by co-training on two views of a document.
 
 One classifier sees the text's content, the other what is known about the page:
-its source, language, size and layout. Both start from the labelled documents. In each round
-either one labels the documents it is surest about, and the other learns from
-them. In the end both are calibrated on labelled documents kept aside, and the
-mean of their log-odds scores every document.
+its source, language and size. Both start from the labelled documents. In each
+round both score all unlabelled documents of the corpus; those that either one is
+surest about are labelled by it, and the other learns from them. In the end both
+are calibrated on labelled documents kept aside, and the mean of their log-odds
+scores every document.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.llm.rows import in_slices
+from returnlens.sources.store import materialize
 
 WIDTH = 1 << 16  # hashed features of each view
 WORD_CACHE = 1_000_000
-VIEWS = ("content", "page")
+VIEWS = ("content_view", "page_view")
+VIEW_COLUMNS = ("content_features", "content_weights", "page_features", "page_weights")
 
 
 class _Slots(dict):
@@ -50,13 +53,9 @@ def content_features(text: str, slots: dict[bytes, int]) -> tuple[np.ndarray, np
     return np.append(features, extra), np.append(weights, [0.5, 0.5])
 
 
-def page_features(text: str, source: str | None, lang: str | None, slots: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Source, language, size and layout, without any word of the text."""
-    size = max(len(text), 1)
-    shares = {"upper": sum(map(text.count, "ETAOINRS")), "signs": sum(map(text.count, "#*$%&|<>!")),
-              "digits": sum(map(text.count, "0123456789")), "lines": text.count("\n"), "blanks": text.count(" ")}
-    names = [f"source {source}", f"lang {lang}", f"size {size.bit_length()}",
-             *(f"{k} {round(4 * np.log2(1e-3 + v / size))}" for k, v in shares.items())]
+def page_features(size: int, source: str | None, lang: str | None, slots: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """What is known about a page without looking at its text: source, language and size."""
+    names = [f"source {source}", f"lang {lang}", f"size {size.bit_length()}", f"source {source} lang {lang}"]
     found = np.unique([slots[n.encode("utf-8", "replace")] for n in names])
     return found, np.full(len(found), len(found) ** -0.5)
 
@@ -112,58 +111,112 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
 
-def co_train(views: tuple[list, list], labels: np.ndarray, rounds: int = 3, share: float = 0.1,
-             confidence: float = 0.95) -> tuple[Logistic, Logistic]:
-    """Two classifiers from rows in two views; ``labels`` are 1, 0 or, where unknown, -1.
-
-    In each round a view hands at most ``share`` of the unlabelled rows of either
-    label to the other view, its surest first and none below ``confidence``.
-    A fifth of the labelled rows only calibrates.
-    """
-    known = np.flatnonzero(labels >= 0)
-    aside, train = known[::5], np.setdiff1d(known, known[::5])
-    taught = [np.where(np.isin(np.arange(len(labels)), train), labels, -1) for _ in VIEWS]
-    open_rows = np.flatnonzero(labels < 0)
-    models: list[Logistic] = []
-    for turn in range(rounds + 1):
-        models = []
-        for rows, given in zip(views, taught, strict=True):
-            at = np.flatnonzero(given >= 0)
-            model = Logistic.fit([rows[i] for i in at], given[at])
-            model.calibrate([rows[i] for i in aside], labels[aside])
-            models.append(model)
-        if turn == rounds or not len(open_rows):
-            break
-        for k, model in enumerate(models):
-            chance = _chance(model.log_odds([views[k][i] for i in open_rows]))
-            for label, sure in ((1, chance), (0, 1 - chance)):
-                best = np.argsort(-sure, kind="stable")[:int(share * len(open_rows)) + 1]
-                best = open_rows[best[sure[best] >= confidence]]
-                other = taught[1 - k]
-                other[best[other[best] < 0]] = label
-    return models[0], models[1]
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, rounds: int = 3) -> tuple[Logistic, Logistic] | None:
-    """Classifiers fitted on ``sample`` documents at most, two thirds of them labelled, chosen by a hash of their id.
-
-    ``docs`` has doc_id, text, source and lang, ``labels`` doc_id and good
-    (0 or 1). None if the labelled ones are not of both kinds.
+def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every document's features in both views."""
+    slots = _Slots()
+    for batch in in_slices(batches):
+        rows = list(zip(*(batch.column(c).to_pylist() for c in ("text", "source", "lang")), strict=True))
+        views = [[content_features(text or "", slots) for text, _, _ in rows],
+                 [page_features(len(text or ""), source, lang, slots) for text, source, lang in rows]]
+        columns = [batch.column("doc_id")]
+        for view in views:
+            offsets = pa.array(np.cumsum([0, *(len(f) for f, _ in view)]), pa.int32())
+            features, weights, _ = _flat(view)
+            columns += [pa.ListArray.from_arrays(offsets, pa.array(features, pa.int32())),
+                        pa.ListArray.from_arrays(offsets, pa.array(weights, pa.float32()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *VIEW_COLUMNS])
+
+
+def _read_view(table: pa.Table | pa.RecordBatch, view: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    features, weights = (table.column(c).to_pylist() for c in VIEW_COLUMNS[2 * view:2 * view + 2])
+    return [(np.array(f, np.int64), np.array(w)) for f, w in zip(features, weights, strict=True)]
+
+
+def _log_odds(models):
+    """Both views' log-odds for stored features, with a number that equal contents share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            odds = []
+            for k, model in enumerate(models.value):
+                lists, weights = (batch.column(c) for c in VIEW_COLUMNS[2 * k:2 * k + 2])
+                owners = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+                raw = model.raw(lists.flatten().to_numpy(), weights.flatten().to_numpy(), owners, len(batch))
+                odds.append(pa.array(model.slope * raw + model.shift, pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("content"), *odds],
+                                             names=["row", "doc_id", "content", *VIEWS])
+    return run
+
+
+def _set_aside(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places to learn from and to calibrate on: a fifth of either label is kept aside, or none of a very rare one."""
+    train, aside = [], []
+    for label in (0, 1):
+        places = np.flatnonzero(labels == label)
+        rare = len(places) < 5
+        aside.append(places if rare else places[::5])
+        train.append(places if rare else np.setdiff1d(places, places[::5]))
+    return np.concatenate(train), np.concatenate(aside)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds: int = 3, handed: int = 300,
+                confidence: float = 0.95) -> tuple[Logistic, Logistic] | None:
+    """Classifiers for both views; None if the labelled documents are not of both kinds.
+
+    ``docs`` has doc_id, text, source and lang, ``labels`` doc_id and good (0 or 1).
+    Of either label ``sample`` documents at most are learned from, chosen by a hash
+    of their id. In each round all unlabelled documents are scored on the cluster,
+    and the surest of the whole corpus, ``handed`` for each view and label at most
+    and none below ``confidence``, are learned from by the other view. Documents
+    with equal content are handed over once. The driver holds features of these
+    few documents only, never their texts.
     """
-    order = F.xxhash64("doc_id")
-    marks = labels.filter("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
-    picked = [marks.filter(F.col("good") == good).orderBy(order, "doc_id").limit(sample // 3) for good in (0, 1)]
-    unmarked = docs.select("doc_id").join(marks, "doc_id", "left_anti").orderBy(order, "doc_id").limit(sample // 3)
-    wanted = picked[0].unionByName(picked[1]).unionByName(unmarked.select("doc_id", F.lit(-1).alias("good")))
-    rows = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(wanted), "doc_id")
-            .orderBy(order, "doc_id", "text").limit(2 * sample).collect())
-    given = np.array([r.good for r in rows])
-    if min((given == 0).sum(), (given == 1).sum()) < 10:
+    context, order = docs.sparkSession.sparkContext, (F.xxhash64("doc_id"), "doc_id", "row")
+    source = docs.select("doc_id", "text", "source", "lang")
+    kind = source.schema["doc_id"].dataType.simpleString()
+    lists = ", ".join(f"{c} array<{'int' if k % 2 == 0 else 'float'}>" for k, c in enumerate(VIEW_COLUMNS))
+    stored = source.mapInArrow(_views, f"doc_id {kind}, {lists}")
+    stored = materialize(stored.withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64(VIEW_COLUMNS[0])}), "quality_views")
+    marks = materialize(labels.filter("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good")), "quality_marks")
+
+    def fetch(picked: list[tuple[int, int]]) -> tuple[list[list], np.ndarray]:
+        """Features in both views, and labels, of a bounded list of (row, label)."""
+        wanted = docs.sparkSession.createDataFrame(picked, "row bigint, label int")
+        table = stored.join(F.broadcast(wanted), "row").select("label", *VIEW_COLUMNS, "doc_id", "row").orderBy(*order).toArrow()
+        return [_read_view(table, k) for k in range(len(VIEWS))], table.column("label").to_numpy()
+
+    known = stored.select("row", "doc_id").join(marks, "doc_id")
+    picked = [(r.row, good) for good in (0, 1) for r in known.filter(F.col("good") == good).orderBy(*order).limit(sample).collect()]
+    if len({good for _, good in picked}) < 2:
         return None
-    slots = _Slots()
-    content = [content_features(r.text or "", slots) for r in rows]
-    page = [page_features(r.text or "", r.source, r.lang, slots) for r in rows]
-    return co_train((content, page), given, rounds)
+    views, given = fetch(picked)
+    train, aside = _set_aside(given)
+    taught = [([view[i] for i in train], list(given[train])) for view in views]
+    least, handed_over = float(np.log(confidence / (1 - confidence))), [set(), set()]
+
+    def fit() -> tuple[Logistic, Logistic]:
+        models = tuple(Logistic.fit(rows, np.array(marked)) for rows, marked in taught)
+        for model, view in zip(models, views, strict=True):
+            model.calibrate([view[i] for i in aside], given[aside])
+        return models
+
+    models = fit()
+    for turn in range(rounds):
+        scored = stored.mapInArrow(_log_odds(context.broadcast(models)), f"row bigint, doc_id {kind}, content bigint, content_view double, page_view double")
+        scored = materialize(scored.join(marks, "doc_id", "left_anti"), "quality_round")
+        for k, view in enumerate(VIEWS):
+            surest = []
+            for label, odds in ((1, F.col(view)), (0, -F.col(view))):
+                one = scored.filter(odds >= least).groupBy("content").agg(F.max(F.struct(odds.alias("odds"), "doc_id", "row")).alias("best"))
+                best = one.orderBy(F.desc("best.odds"), "best.doc_id").limit(handed * (turn + 1)).collect()
+                surest += [(r.best.row, label) for r in best if r.content not in handed_over[k]][:handed]
+                handed_over[k] |= {r.content for r in best}
+            if surest:
+                (content, page), marked = fetch(surest)
+                rows, known_labels = taught[1 - k]
+                rows += (page, content)[k]
+                known_labels += list(marked)
+        models = fit()
+    return models
 
 
 def _scores(models: tuple[Logistic, Logistic] | None, batch: pa.RecordBatch, slots: dict) -> np.ndarray:
@@ -173,7 +226,7 @@ def _scores(models: tuple[Logistic, Logistic] | None, batch: pa.RecordBatch, slo
     texts = [t or "" for t in batch.column("text").to_pylist()]
     known = zip(texts, batch.column("source").to_pylist(), batch.column("lang").to_pylist(), strict=True)
     content = models[0].log_odds([content_features(t, slots) for t in texts])
-    page = models[1].log_odds([page_features(t, s, g, slots) for t, s, g in known])
+    page = models[1].log_odds([page_features(len(t), s, g, slots) for t, s, g in known])
     return _chance(np.stack([content, page, (content + page) / 2]))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.sources.store import materialize
@@ -24,6 +24,11 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     return materialize(df.withColumn(name, F.monotonically_increasing_id()), "keyed_rows")
 
 
+def repeatable_id(id_col: str, text_col: str, key: str) -> Column:
+    """A unique id whose order follows the document's own id and text; the row number only separates repeated rows."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(key).alias("key"))
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The batches cut into pieces of ``rows`` rows, to bound what a task derives from texts at a time."""
     for batch in batches:

@@ -65,6 +65,32 @@ def test_held_out_quality(spark, sf001):
     assert sum(bad) / len(bad) < 0.25
 
 
+def test_views_teach_each_other(spark):
+    # Words and sources made up for the test. Only the page tells about texts in new words, and only those
+    # texts, once labelled, teach the words that decide for pages of an unknown source.
+    rnd = random.Random(5)
+    text = lambda kind, part: " ".join(rnd.choice([f"{kind}{part}{k}" for k in range(8)]) for _ in range(40))
+    rows = [(f"{kind} site", text(kind, "old"), good) for kind, good in (("fine", 1), ("poor", 0)) for _ in range(60)]
+    rows += [(f"{kind} site", text(kind, "new"), None) for kind in ("fine", "poor") for _ in range(200)]
+    rows += [(f"other {k}", text(kind, "new"), None) for kind in ("fine", "poor") for k in range(30)]
+    docs = spark.createDataFrame([(i, t, s, "en") for i, (s, t, _) in enumerate(rows)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, good) for i, (_, _, good) in enumerate(rows) if good is not None], "doc_id long, good int")
+
+    def right(rounds):
+        found = score_quality(docs.filter("source like 'other%'"), fit_quality(docs, labels, rounds=rounds)).collect()
+        return sum((r.content_score > 0.8) == rows[r.doc_id][1].startswith("fine") and abs(r.content_score - 0.5) > 0.3 for r in found) / len(found)
+
+    assert right(0) < 0.6
+    assert right(2) > 0.95
+
+
+def test_few_labels_of_one_kind_are_enough(spark, sf001):
+    tables = Tables(spark, sf001)
+    labels = tables["labels"].selectExpr("doc_id", "quality as good")
+    few = labels.filter("good = 1").unionByName(labels.filter("good = 0").orderBy("doc_id").limit(3))
+    assert fit_quality(tables["documents"], few) is not None
+
+
 def test_quality_of_odd_rows(spark, sf001):
     tables = Tables(spark, sf001)
     models = jobs.quality_models(spark, tables["documents"], sf001)
@@ -91,6 +117,13 @@ def test_pipeline_runs_on_small_and_odd_tables(spark, folder):
     assert encoded.filter("n_tokens * 4 != octet_length(ids)").count() == 0
 
 
+def test_stages_do_not_depend_on_partitions(spark, sf001):
+    docs = Tables(spark, sf001)["documents"]
+    for stage in (corpus_pipeline.dissimilar_documents, corpus_pipeline.mixed_sources):
+        found = [sorted(r.doc_id for r in stage(spark, docs.repartition(n), sf001).select("doc_id").collect()) for n in (3, 7)]
+        assert found[0] == found[1]
+
+
 def test_every_letter_of_a_long_run_counts(spark):
     # Two languages made up for the test, each with letters of its own.
     rnd = random.Random(3)
