@@ -9,6 +9,8 @@ task ever sees all scores.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def balanced_split(df: DataFrame, key: str, label: str, seed: int = 123, fractio
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - _HASH_BITS))
     y = F.col(label).cast("boolean")
     n_pos = d.select(F.count_if(y)).scalar()
-    n1 = F.floor(n_pos * F.lit(fraction))
+    n1 = F.floor(n_pos * F.lit(Decimal(str(fraction)))).cast("long")  # 0.7 of 90 is 63, whatever its binary rounding
     counts = d.groupBy(y.alias("_y"), "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_y").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

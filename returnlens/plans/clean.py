@@ -42,6 +42,8 @@ def address_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_lists(t: Tables) -> DataFrame:
+    if t.known("code_lists"):
+        return t.known("code_lists")
     # The lists collect sets, so repeated rows need not be collapsed first.
     codes = C.clean_diagnosis_codes(t["diagnosis"], keep=("diagnosis_dsc",), collapse_copies=False)
     return L.code_lists(codes, C.reason_text(t["encounter"], collapse_copies=False))

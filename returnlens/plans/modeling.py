@@ -36,14 +36,16 @@ def leakage_safe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numeric_visit_features(t: Tables) -> DataFrame:
-    v = labelled_visits(t).withColumnRenamed("admit_age", "age")
+    if t.known("numeric_features"):
+        return t.known("numeric_features")
+    v = labelled_visits(t, codes=False).withColumnRenamed("admit_age", "age")
     gaps = R.days_since_last(t["encounter"]).select("encounter_id", "days_since_last", "visits_prior_365")
     return v.join(gaps, on="encounter_id", how="left")
 
 
 def feature_outcome_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of each numeric visit feature with return, ordered by p value."""
-    v = numeric_visit_features(Tables(spark, tables_dir))
+    v = numeric_visit_features(Tables.of(spark, tables_dir))
     return M.correlation_screen(v, NUMERIC_FEATURES, "return_in_14")
 
 
@@ -52,7 +54,7 @@ def univariate_logistic_screen(spark: SparkSession, tables_dir: str) -> DataFram
 
     The candidates are the numeric columns of the feature table, identifiers
     and dates excluded."""
-    v = numeric_visit_features(Tables(spark, tables_dir)).select(
+    v = numeric_visit_features(Tables.of(spark, tables_dir)).select(
         "person_id", "encounter_id", "begin_ts", *NUMERIC_FEATURES, "return_in_14")
     features = D.numeric_columns(v, exclude=("person_id", "encounter_id"))
     return M.univariate_logistic(v, features, "return_in_14")
@@ -85,7 +87,7 @@ def balanced_train_test_split(spark: SparkSession, tables_dir: str, seed: int =
 
 def visit_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal components of the standardised numeric visit features."""
-    return M.principal_components(leakage_safe_features(spark, tables_dir), PCA_FEATURES, k=5)
+    return M.principal_components(labelled_visits(Tables(spark, tables_dir), codes=False), PCA_FEATURES, k=5)
 
 
 # ---- topics ---------------------------------------------------------------------------------------------

@@ -9,6 +9,8 @@ with their raw text instead of being silently dropped or nulled.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,8 +54,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, null_to
     Returns (rows, bad_rows): ``bad_rows`` holds the raw text of lines whose
     typed fields did not parse (None when ``quarantine`` is off).
     """
-    # With an empty token a null is an empty field and an empty string a quoted one; no value may then read as the token.
-    opts = {**_text_options(null_token or "\u0001"), "multiLine": "true", "enforceSchema": "true", "emptyValue": "",
+    # With an empty token a null is an empty field and an empty string a quoted one. The reader still wants a text for
+    # null; a new random one is in no file.
+    opts = {**_text_options(null_token or uuid.uuid4().hex), "multiLine": "true", "enforceSchema": "true", "emptyValue": "",
             "mode": "PERMISSIVE"}
     if not quarantine:
         return spark.read.options(**opts).schema(schema).csv(path), None

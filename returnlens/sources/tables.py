@@ -25,6 +25,11 @@ class Tables:
         self.base = base.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables: str | Tables) -> Tables:
+        """``tables`` itself if it is an accessor, so that jobs can share results stored in it; else one for the folder."""
+        return tables if isinstance(tables, Tables) else cls(spark, tables)
+
     def path(self, name: str) -> str:
         return os.path.join(self.base, f"{name}.parquet")
 
@@ -40,5 +45,14 @@ class Tables:
             self._cache[key] = build()
         return self._cache[key]
 
+    def put(self, name: str, result: DataFrame) -> DataFrame:
+        """Let ``memo`` and ``known`` use ``result`` from now on."""
+        self._cache[f"derived:{name}"] = result
+        return result
+
+    def known(self, name: str) -> DataFrame | None:
+        """A result stored by ``memo`` or ``put``."""
+        return self._cache.get(f"derived:{name}")
+
     def __contains__(self, name: str) -> bool:
         return name in self._cache or os.path.exists(self.path(name))

@@ -23,6 +23,7 @@ def test_round_trip_of_awkward_strings(spark, token):
             (3, "  leading and trailing  ", None),
             (4, "", dt.datetime(2019, 12, 31)),
             (5, None, dt.datetime(2019, 12, 31)),
+            (7, "\u0001", None),
             (6, "tab\there مرحبا 你好", dt.datetime(2017, 6, 1))]
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType()),
                            T.StructField("ts", T.TimestampNTZType())])
