@@ -82,10 +82,5 @@ def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
                                    for a, d in zip(t, df)]))
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_p_value(z: pd.Series) -> pd.Series:
-    return _nan_to_none(pd.Series([normal_two_sided(float(a)) if pd.notna(a) else float("nan") for a in z]))
-
-
 def nan_to_null(col):
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)

@@ -41,8 +41,3 @@ def safe_divide(num: Column, den: Column) -> Column:
 def pad_zeros(col: Column, width: int) -> Column:
     """Left-pad with zeros up to ``width``; longer values stay unchanged (never cut)."""
     return F.when(F.length(col) < width, F.lpad(col, width, "0")).otherwise(col)
-
-
-def concat_or_null(*cols: Column) -> Column:
-    """Plain concatenation: null if any part is null."""
-    return F.concat(*cols)

@@ -28,11 +28,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 
 
-def days_between(start: Column, end: Column) -> Column:
-    """Exact gap in days (double)."""
-    return micros_between(start, end).cast("double") / float(MICROS_PER_DAY)
-
-
 def year_boundaries(start: Column, end: Column) -> Column:
     """Number of calendar-year boundaries crossed (``year(end) - year(start)``), the age rule."""
     return (F.year(end) - F.year(start)).cast("int")

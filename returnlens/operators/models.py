@@ -17,15 +17,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,23 +196,52 @@ def boosted_tree_pipeline(categorical: Sequence[str], numeric: Sequence[str], la
     return Pipeline(stages=[*idx, ohe, asm, gbt])
 
 
-def best_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The round with the lowest loss so far once ``patience`` rounds brought no lower one, and whether that happened."""
+def best_round(scores: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The round with the highest score so far once ``patience`` rounds brought no higher one, and whether that happened."""
     best = 0
-    for at, loss in enumerate(losses):
-        if loss < losses[best]:
+    for at, score in enumerate(scores):
+        if score > scores[best]:
             best = at
         elif at - best >= patience:
             return best + 1, True
     return best + 1, False
 
 
+def staged_auc(model, rows: DataFrame, label: str, steps: int = 1024) -> list[float]:
+    """AUC on ``rows`` (features, label) after each tree of a boosted-tree ``model``, from one scoring pass.
+
+    Spark gives each row's leaf in every tree; running sums of the leaves' values are
+    the scores after each tree. They are counted in ``steps`` bins of the probability.
+    """
+    values = [[float(v) for v in re.findall(r"Predict: (\S+)", tree.toDebugString)] for tree in model.trees]
+    table = np.zeros((len(values), max(map(len, values))))
+    for row, leaves, weight in zip(table, values, model.treeWeights):
+        row[:len(leaves)] = np.array(leaves) * weight
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trees, counts = np.arange(len(table)), np.zeros((2, len(table), steps), np.int64)
+        for batch in batches:
+            leaves = np.stack(batch["leaves"].to_numpy()).astype(int)
+            chance = 1 / (1 + np.exp(-2 * np.cumsum(table[trees, leaves], 1)))
+            bins = np.minimum((chance * steps).astype(int), steps - 1)
+            np.add.at(counts, (batch["label"].to_numpy().astype(int)[:, None], trees, bins), 1)
+        tree, place = np.nonzero(counts.sum(0))
+        yield pd.DataFrame({"tree": tree, "bin": place, "neg": counts[0, tree, place], "pos": counts[1, tree, place]})
+
+    scored = model.copy().setLeafCol("leaves").transform(rows).select(vector_to_array("leaves").alias("leaves"), F.col(label).alias("label"))
+    bins = scored.mapInPandas(count, "tree int, bin int, neg long, pos long").groupBy("tree", "bin").agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos"))
+    below = Window.partitionBy("tree").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = bins.withColumn("won", F.col("pos") * (F.coalesce(F.sum("neg").over(below), F.lit(0)) + F.col("neg") / 2))
+    auc = pairs.groupBy("tree").agg(F.coalesce(F.try_divide(F.sum("won"), F.sum("pos") * F.sum("neg")), F.lit(0.5)).alias("auc"))
+    return [r.auc for r in auc.orderBy("tree").collect()] or [0.5] * len(table)
+
+
 def fit_boosted_trees(data: DataFrame, held_out: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
                       label: str, seed: int, max_rounds: int = 1000, patience: int = 50):
     """Boosted trees with as many rounds as serve ``held_out`` best.
 
     The number of rounds is doubled until ``patience`` further rounds bring no
-    lower loss on the held-out rows; the model is then fitted with the best number.
+    higher AUC on the held-out rows; the model is then fitted with the best number.
     All fits read the same stored features.
     """
     *steps, trees = boosted_tree_pipeline(categorical, numeric, label, seed, max_rounds, None).getStages()
@@ -219,7 +250,7 @@ def fit_boosted_trees(data: DataFrame, held_out: DataFrame, categorical: Sequenc
     rounds = min(max_rounds, 2 * patience)
     while True:
         model = trees.copy({trees.maxIter: rounds}).fit(train)
-        best, settled = best_round(model.evaluateEachIteration(watched), patience)
+        best, settled = best_round(staged_auc(model, watched, label), patience)
         if settled or rounds == max_rounds:
             break
         rounds = min(max_rounds, 2 * rounds)

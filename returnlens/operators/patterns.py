@@ -1,11 +1,8 @@
-"""Frequent code sets per visit and frequent ordered code sequences per person.
-
-Both use Spark ML's distributed miners (FP-growth and PrefixSpan); the
-inputs are built with grouped aggregations, one basket per visit and one
-sequence per person, and results are rendered as readable text. PrefixSpan
-needs a person's whole history in one row, so persons with very many
-visits are handled apart: their support for each candidate pattern is found
-by joins (see ``frequent_visit_sequences``).
+"""Frequent code sets per visit, rules for an outcome, and frequent ordered code sequences per person.
+
+Sets come from Spark ML's distributed FP-growth over one basket per visit.
+Sequences are grown by joins on persons and sets, alike for persons with few and
+with very many visits. Results are rendered as readable text.
 """
 
 from __future__ import annotations
@@ -15,8 +12,8 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnlens.sources.store import materialize
@@ -76,114 +73,64 @@ def outcome_rules(baskets: DataFrame, items: str, outcome: str, min_support: flo
                     (confidence / F.lit(hits / n) if hits else F.lit(None).cast("double")).alias("lift")))
 
 
-def frequent_sequences(sequences: DataFrame, sequence: str, min_support: float, max_length: int) -> DataFrame:
-    """Ordered patterns of item sets found in at least ``min_support`` of the sequences.
+def _grown_sets(items: DataFrame, least: int, max_length: int) -> DataFrame:
+    """(person, at, set): where each person has each item set of up to ``max_length`` items that ``least`` persons have.
 
-    ``sequence`` is an array of arrays (one inner array per visit, in time
-    order). Returns pattern text ('a,b > c'), number of items, persons and support.
+    ``items`` has a row per person, visit and item. A set of k items is a set of
+    k - 1 with a further, larger item of the same visit, so rare sets are never extended.
     """
-    s = sequences.select(F.col(sequence).alias("sequence"))
-    n = s.count()
-    ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
-    pats = ps.findFrequentSequentialPatterns(s)
-    text = F.array_join(F.transform("sequence", lambda x: F.array_join(F.array_sort(x), ",")), " > ")
-    n_items = F.aggregate("sequence", F.lit(0), lambda acc, x: acc + F.size(x))
-    return pats.select(text.alias("pattern"), n_items.cast("int").alias("n_items"), F.col("freq").alias("persons"),
-                       (F.col("freq") / F.lit(n)).alias("support"))
-
-
-# Persons with more visits than this are not gathered into one sequence row.
-DEFAULT_HOT_VISITS = 100_000
-
-
-def _pattern_text(col: str) -> Column:
-    return F.array_join(F.transform(col, lambda x: F.array_join(F.array_sort(x), ",")), " > ")
-
-
-def _pattern_key(col: str) -> Column:
-    """Exact key of a pattern: its item sets, each sorted, as JSON."""
-    return F.to_json(F.transform(col, lambda x: F.array_sort(x)))
+    def common(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, "visit_sets")
+        kept = rows.select("set", "person").distinct().groupBy("set").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+        return materialize(rows.join(kept.select("set"), "set", "left_semi"), "common_sets")
 
-
-def _visit_sequences(v: DataFrame) -> DataFrame:
-    return (v.groupBy("_p").agg(F.sort_array(F.collect_list(F.struct("_pos", "_items"))).alias("_v"))
-             .select(F.transform("_v", lambda x: x["_items"]).alias("sequence")))
-
-
-def _prefix_span(sequences: DataFrame, min_count: int, n: int, max_length: int) -> DataFrame:
-    """PrefixSpan patterns found in at least ``min_count`` of the ``n`` sequences."""
-    # PrefixSpan keeps patterns with count >= ceil(minSupport * n); half a count below
-    # ``min_count`` gives exactly ``min_count`` whatever the rounding of the product.
-    support = (min_count - 0.5) / n
-    ps = PrefixSpan(minSupport=support, maxPatternLength=max_length, sequenceCol="sequence")
-    return ps.findFrequentSequentialPatterns(sequences)
-
-
-def _hot_support(hot: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(pattern, hot_count): hot persons whose visit sequence contains each candidate.
-
-    Greedy earliest matching, one step per item set of the pattern: the first
-    visit holding the first set, then the first later visit holding the next
-    set, and so on. Each step is an equi-join on (person, item set) and a
-    grouped minimum, so no person's visits are gathered in one place.
-    """
-    cand = candidates.select(_pattern_key("sequence").alias("_key"), "sequence")
-    steps = cand.select("_key", F.posexplode("sequence").alias("_j", "_set")).withColumn(
-        "_set_key", F.to_json(F.array_sort("_set")))
-    sets = steps.select("_set_key", "_set").dropDuplicates(["_set_key"]).withColumn("_item", F.col("_set")[0])
-    items = hot.select("_p", "_pos", "_items", F.explode("_items").alias("_item"))
-    occ = (items.join(sets, on="_item", how="inner")
-                .filter(F.size(F.array_except("_set", "_items")) == 0)
-                .select("_p", "_set_key", "_pos"))
-    first = occ.groupBy("_p", "_set_key").agg(F.min("_pos").alias("_at"))
-    n_steps = candidates.select(F.max(F.size("sequence"))).first()[0] or 0
-    state = first.join(steps.filter(F.col("_j") == 0).select("_key", "_set_key"), on="_set_key", how="inner") \
-                 .select("_p", "_key", "_at")
-    for j in range(1, n_steps):
-        need = steps.filter(F.col("_j") == j).select("_key", "_set_key")
-        nxt = (state.join(need, on="_key", how="inner")
-                    .join(occ, on=["_p", "_set_key"], how="inner")
-                    .filter(F.col("_pos") > F.col("_at"))
-                    .groupBy("_p", "_key").agg(F.min("_pos").alias("_at")))
-        done = state.join(need, on="_key", how="left_anti")
-        state = done.unionByName(nxt)
-    return state.groupBy("_key").agg(F.count(F.lit(1)).alias("_hot"))
+    levels = [common(items.select("person", "at", F.array("item").alias("set")))]
+    single = levels[0].select("person", "at", F.col("set")[0].alias("item"))
+    for _ in range(1, max_length):
+        longer = levels[-1].join(single, ["person", "at"]).filter(F.col("item") > F.element_at("set", -1))
+        levels.append(common(longer.select("person", "at", F.array_append("set", F.col("item")).alias("set"))))
+        if levels[-1].isEmpty():
+            break
+    return reduce(DataFrame.unionByName, levels)
 
 
 def frequent_visit_sequences(visits: DataFrame, person: str, order: Sequence[str], items: str,
-                             min_support: float, max_length: int,
-                             hot_visits: int = DEFAULT_HOT_VISITS) -> DataFrame:
-    """Frequent ordered patterns of item sets over each person's visits.
+                             min_support: float, max_length: int) -> DataFrame:
+    """Frequent ordered patterns of item sets over each person's visits: pattern ('a,b > c'), n_items, persons, support.
 
     ``visits`` holds one row per visit: the person, the columns that order the
-    visits (unique within a person) and an array of items. Support is the
-    share of persons whose visit sequence contains the pattern (as PrefixSpan
-    counts it). Persons with more than ``hot_visits`` visits are not gathered
-    into one row: PrefixSpan runs on the other persons with the count lowered
-    by the number of such persons (so no pattern can be missed), and every
-    candidate is then checked against them by joins. When they are at least
-    as many as the support count, PrefixSpan runs on everyone.
+    visits (unique within a person) and an array of items. A person has a pattern
+    if its sets occur in that order in their visits, gaps allowed.
+
+    Patterns grow set by set. For each person and pattern only the earliest visit
+    that completes it is kept. A further set follows if its last occurrence comes
+    later, which takes one row per person and set, however many visits there are.
+    Only patterns that may grow further look up the exact next visit. No history
+    is ever gathered in one row.
     """
-    v = (visits.select(F.col(person).alias("_p"), F.struct(*[F.col(c) for c in order]).alias("_pos"),
-                       F.array_sort(F.array_distinct(F.col(items))).alias("_items"))
-               .filter(F.size("_items") > 0))
-    counts = v.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_n") > hot_visits).alias("hot")).first()
-    n, n_hot = stats["n"] or 0, stats["hot"] or 0
-    min_count = math.ceil(min_support * n)
-    if n_hot == 0 or min_count - n_hot < 1:
-        pats = PrefixSpan(minSupport=min_support, maxPatternLength=max_length,
-                          sequenceCol="sequence").findFrequentSequentialPatterns(_visit_sequences(v))
-    else:
-        hot = counts.filter(F.col("_n") > hot_visits).select("_p")
-        cand = materialize(_prefix_span(_visit_sequences(v.join(hot, on="_p", how="left_anti")),
-                                        min_count - n_hot, n - n_hot, max_length), "sequence_candidates")
-        extra = _hot_support(v.join(hot, on="_p", how="inner"), cand)
-        pats = (cand.withColumn("_key", _pattern_key("sequence"))
-                    .join(extra, on="_key", how="left")
-                    .withColumn("freq", F.col("freq") + F.coalesce(F.col("_hot"), F.lit(0)))
-                    .filter(F.col("freq") >= min_count)
-                    .select("sequence", "freq"))
-    n_items = F.aggregate("sequence", F.lit(0), lambda acc, x: acc + F.size(x))
-    return pats.select(_pattern_text("sequence").alias("pattern"), n_items.cast("int").alias("n_items"),
-                       F.col("freq").alias("persons"), (F.col("freq") / F.lit(n)).alias("support"))
+    v = visits.select(F.struct(person).alias("person"), F.struct(*order).alias("at"), F.explode(F.array_distinct(items)).alias("item"))
+    v = materialize(v.filter("item is not null"), "visit_items")
+    n = v.select("person").distinct().count()
+    least = max(least_count(min_support, n), 1)
+    places = _grown_sets(v, least, max_length)
+    spans = materialize(places.groupBy("person", "set").agg(F.min("at").alias("first"), F.max("at").alias("last")), "set_spans")
+    size = F.aggregate("pattern", F.lit(0), lambda total, x: total + F.size(x))
+    ends = spans.select("person", F.array("set").alias("pattern"), F.col("first").alias("at"))
+    found = [ends.groupBy("pattern").agg(F.count(F.lit(1)).alias("persons"))]
+    for _ in range(1, max_length):
+        open_ends = ends.filter(size < max_length)
+        followed = open_ends.join(spans.select("person", "set", "last"), "person").filter(
+            (F.col("at") < F.col("last")) & (size + F.size("set") <= max_length))
+        kept = materialize(followed.groupBy("pattern", "set").agg(F.count(F.lit(1)).alias("persons"))
+                           .filter(F.col("persons") >= least), "longer_patterns")
+        found.append(kept.select(F.concat("pattern", F.array("set")).alias("pattern"), "persons"))
+        growing = kept.filter(size + F.size("set") < max_length).select("pattern", "set")
+        if growing.isEmpty():
+            break
+        later = places.withColumnRenamed("at", "next")
+        ends = materialize(open_ends.join(growing, "pattern").join(later, ["person", "set"]).filter(F.col("next") > F.col("at"))
+                           .groupBy("person", "pattern", "set").agg(F.min("next").alias("at"))
+                           .select("person", F.concat("pattern", F.array("set")).alias("pattern"), "at"), "pattern_ends")
+    text = F.array_join(F.transform("pattern", lambda x: F.array_join(x, ",")), " > ")
+    return reduce(DataFrame.unionByName, found).select(
+        text.alias("pattern"), size.cast("int").alias("n_items"), "persons", (F.col("persons") / F.lit(n)).alias("support"))

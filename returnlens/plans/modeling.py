@@ -214,8 +214,7 @@ def return_association_rules(spark: SparkSession, tables_dir: str, min_support:
 
 def code_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.02,
                    max_length: int = 3) -> DataFrame:
-    """Frequent ordered sequences of code blocks over each person's visits (PrefixSpan;
-    persons with very many visits are matched by joins instead of one sequence row)."""
+    """Frequent ordered sequences of code blocks over each person's visits."""
     t = Tables(spark, tables_dir)
     codes = C.clean_diagnosis_codes(t["diagnosis"], collapse_copies=False).select("encounter_id", "icd_block")
     visits = R.distinct_visits(t["encounter"], None, None, ["person_id", "begin_ts"])

@@ -102,13 +102,6 @@ def test_frequent_itemsets_equal_brute_force(spark):
     assert got == want
 
 
-def test_frequent_sequences_count_persons(spark):
-    seqs = [[["a"], ["b"]], [["a"], ["c"], ["b"]], [["b"], ["a"]], [["a", "b"]]]
-    df = spark.createDataFrame([(s,) for s in seqs], "sequence array<array<string>>")
-    got = {r.pattern: r.persons for r in P.frequent_sequences(df, "sequence", 0.5, 2).collect()}
-    assert got["a > b"] == 2 and got["a"] == 4 and got["b"] == 4
-
-
 def test_topics_shapes(spark):
     # Made-up visit reasons.
     texts = ["cough and fever", "fever with chills", "knee pain after fall", "back pain", "rash on arm",
@@ -154,8 +147,8 @@ def test_saved_topic_model_loads_back(spark):
         assert a[k] == pytest.approx(b[k])
 
 
-@pytest.mark.parametrize("min_support,hot_visits", [(0.3, 10**9), (0.3, 6), (0.15, 6), (0.1, 5), (0.3, 3), (0.3, 1)])
-def test_visit_sequences_equal_prefixspan_on_everyone(spark, min_support, hot_visits):
+@pytest.mark.parametrize("min_support,length", [(0.3, 3), (0.1, 3), (0.2, 4), (0.05, 2)])
+def test_visit_sequences_equal_prefixspan(spark, min_support, length):
     from pyspark.ml.fpm import PrefixSpan
 
     rng = random.Random(21)
@@ -168,12 +161,12 @@ def test_visit_sequences_equal_prefixspan_on_everyone(spark, min_support, hot_vi
             rows.append((person, k // 2, 1000 * person + k, items))
     visits = spark.createDataFrame(rows, "person long, ts long, enc long, items array<string>")
     got = {r.pattern: r.persons for r in P.frequent_visit_sequences(
-        visits, "person", ["ts", "enc"], "items", min_support, 3, hot_visits=hot_visits).collect()}
+        visits, "person", ["ts", "enc"], "items", min_support, length).collect()}
     seqs = (visits.groupBy("person").agg(F.sort_array(F.collect_list(F.struct("ts", "enc", F.array_sort("items").alias("i"))))
                                          .alias("v"))
                   .select(F.transform("v", lambda x: x["i"]).alias("sequence")))
     want = {}
-    for r in PrefixSpan(minSupport=min_support, maxPatternLength=3).findFrequentSequentialPatterns(seqs).collect():
+    for r in PrefixSpan(minSupport=min_support, maxPatternLength=length).findFrequentSequentialPatterns(seqs).collect():
         want[" > ".join(",".join(sorted(s)) for s in r.sequence)] = r.freq
     assert got == want
 

@@ -40,7 +40,6 @@ def test_no_row_sees_its_own_outcome(spark):
     train = spark.createDataFrame([(i, "x" if i % 2 else None, i % 3 == 0) for i in range(60)], "id long, c string, y boolean")
     rows = train.select("id", "c").unionByName(spark.createDataFrame([(100, "x"), (101, "new")], "id long, c string"))
     before = {r.id: r.c__rate for r in encode_levels(rows, train, ["c"], "y", "id").collect()}
-    # Swapping the outcomes of two rows of one level keeps all totals; neither row's own rate may follow its own outcome alone.
     assert before[101] == pytest.approx(1 / 3) and before[100] == pytest.approx((10 + PRIOR_ROWS / 3) / (30 + PRIOR_ROWS))
     parts = {r.id: r.f for r in train.select("id", F.pmod(F.xxhash64("id"), F.lit(5)).alias("f")).collect()}
     for i in range(60):

@@ -73,9 +73,22 @@ def test_held_out_rows_choose_the_number_of_trees(spark):
     assert auc[0] > auc[1]
 
 
+def test_auc_after_each_tree(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(0, 1, (500, 2))
+    y = rng.random(500) < 1 / (1 + np.exp(-2 * x[:, 0] + x[:, 1]))
+    df = spark.createDataFrame([(str(i % 3), *map(float, x[i]), float(y[i])) for i in range(500)], "g string, a double, b double, label double")
+    for rounds in (1, 4):
+        model = M.boosted_tree_pipeline(["g"], ["a", "b"], "label", 1, rounds, None).fit(df)
+        features = model.transform(df).select("features", "label")
+        exact = S.auc_and_best_accuracy(M.positive_probability(model.transform(df)), "p_return", "label").first().auc
+        staged = M.staged_auc(model.stages[-1], features, "label", steps=100_000)
+        assert len(staged) == rounds and staged[-1] == pytest.approx(exact, abs=1e-4)
+
+
 def test_patience_ends_the_search_for_rounds():
-    assert M.best_round([3, 2, 1, 2, 2, 2, 0], patience=3) == (3, True)
-    assert M.best_round([3, 2, 1, 2, 2, 0, 1], patience=3) == (6, False)
+    assert M.best_round([1, 2, 3, 2, 2, 2, 4], patience=3) == (3, True)
+    assert M.best_round([1, 2, 3, 2, 2, 4, 3], patience=3) == (6, False)
 
 
 def test_return_model_may_take_a_thousand_rounds(spark, monkeypatch):
