@@ -239,7 +239,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     key = free_name(docs, "row_key")
     keyed = with_row_key(docs, key)
-    named = keyed.select(repeatable_id(id_col, text_col, key).alias("name"), F.col(text_col).alias("text"))
-    groups = near_duplicates(named, "name", "text", size, percent)
-    kept = groups.filter("name = component_id").select(F.col("name.key").alias(key))
-    return keyed.join(kept, key, "left_semi").drop(key)
+    groups = near_duplicates(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")), "key", "text", size, percent)
+    named = keyed.select(F.col(key).alias("key"), repeatable_id(id_col, text_col, key).alias("name"))
+    first = groups.join(named, "key").groupBy("component_id").agg(F.min("name").alias("name"))
+    return keyed.join(first.select(F.col("name.key").alias(key)), key, "left_semi").drop(key)
