@@ -6,7 +6,7 @@ import os
 import pytest
 
 from returnlens.plans import checking_sql, checking_sql_names
-from returnlens.plans import audit, clean, export, extracts, geo, history, pipeline, report, visits
+from returnlens.plans import audit, clean, export, extracts, geo, history, monitoring, pipeline, report, safeguards, visits
 from tests.compare import assert_same
 
 JOBS = {
@@ -51,6 +51,11 @@ JOBS = {
     "visits_returns_fit": report.visits_returns_fit,
     "outreach_demand_by_tract": geo.outreach_demand_by_tract,
     "data_entry_audit": audit.data_entry_audit,
+    "return_pathways": monitoring.return_pathways,
+    "missed_appointment_followup": monitoring.missed_appointment_followup,
+    "outbreak_signals": monitoring.outbreak_signals,
+    "anonymous_visit_release": safeguards.anonymous_visit_release,
+    "leakage_audit": safeguards.leakage_audit,
 }
 FOLDERS = ["sf0.01", "odd"]
 
