@@ -125,11 +125,9 @@ def assigned_topics(t: Tables, k: int = DEFAULT_ASSIGNMENT_TOPICS, max_iter: int
 def visit_topic_assignment(spark: SparkSession, tables_dir: str, k: int = DEFAULT_ASSIGNMENT_TOPICS) -> DataFrame:
     """Most probable reason topic per visit; document-topic weights written as a table."""
     vectors, _, model = assigned_topics(Tables(spark, tables_dir), k)
-    from pyspark.ml.functions import vector_to_array
-    weights = model.transform(vectors).select("encounter_id", vector_to_array("topicDistribution").alias("weights"))
-    path = write_table(weights, output_path(spark, "document_topic_weights"))
-    return TP.best_topic(vectors, model, "encounter_id").join(
-        spark.read.parquet(path).select("encounter_id"), on="encounter_id", how="inner")
+    path = write_table(TP.topic_weights(vectors, model, "encounter_id"), output_path(spark, "document_topic_weights"))
+    vectors.unpersist()
+    return TP.heaviest_topic(spark.read.parquet(path), "encounter_id")
 
 
 def topic_top_terms(spark: SparkSession, tables_dir: str, n: int = 10,
