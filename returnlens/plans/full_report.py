@@ -91,7 +91,8 @@ def descriptive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.read.schema(table.schema).parquet(write_table(table, os.path.join(base, outcome, name)))
 
     visits = report_visits(t)
-    codes = {"priority_codes": materialize(priority_codes(t), "priority_codes"), "code_lists": materialize(code_lists(t), "code_lists")}
+    codes = {"priority_codes": materialize(priority_codes(t), "priority_codes", grows=True),
+             "code_lists": materialize(code_lists(t), "code_lists", grows=True)}
     parts = [long_form(stored(extracts.complete_case_counts(spark, t.base), "none", "complete_case_counts"), ["column_set"],
                        "none", "complete_case_counts")]
     for outcome, column in OUTCOMES.items():

@@ -18,7 +18,7 @@ from returnlens.sources.tables import Tables
 def return_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From which unit to which, and from which diagnosis chapter to which, patients return, how often and how soon."""
     t = Tables(spark, tables_dir)
-    chapters = materialize(priority_codes(t).select("encounter_id", "chapter_level"), "visit_chapters")
+    chapters = materialize(priority_codes(t).select("encounter_id", "chapter_level"), "visit_chapters", grows=True)
     back = chapters.select(F.col("encounter_id").alias("return_encounter_id"), F.col("chapter_level").alias("return_chapter"))
     missing = F.lit("Missing")
     visits = (R.label_returns(t["encounter"], extra=("return_encounter_id",))
