@@ -189,3 +189,26 @@ def test_topics_find_both_themes(spark):
     topics = {r.id: r.topic for r in TP.best_topic(vectors, TP.fit_topics(vectors, 2), "id").collect()}
     assert len({topics[i] for i in range(0, 120, 2)}) == 1
     assert {topics[i] for i in range(1, 120, 2)} == {1 - topics[0]}
+
+
+def test_equal_documents_count_as_often_as_they_occur(spark):
+    # Made-up counts of three words: many equal documents, a few different ones.
+    rows = [(i, w, 1) for i in range(300) for w in (("fever", "cough") if i % 3 else ("ankle",))] + [(300, "ankle", 2), (300, "fever", 1)]
+    vectors, _ = TP.document_vectors(spark.createDataFrame(rows, "id long, stem string, n long"), "id")
+    docs = TP.distinct_vectors(vectors)
+    assert sorted(r.n for r in docs.collect()) == [1, 100, 200]
+    topics = TP.learn_topics(docs, 2, seed=5, max_iter=8)
+    one_by_one = docs.withColumn("n", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+    plain = TP.learn_topics(one_by_one, 2, seed=5, max_iter=8)
+    assert np.allclose(topics.terms, plain.terms) and topics.log_perplexity == pytest.approx(plain.log_perplexity)
+    # Spark's own measure of the same model agrees.
+    assert TP.spark_model(docs, topics).logPerplexity(vectors) == pytest.approx(topics.log_perplexity, rel=1e-2)
+
+
+def test_gamma_functions():
+    from returnlens.functions.gamma import digamma, exp_digamma, log_gamma, trigamma
+    x = np.array([0.01, 0.5, 1.0, 7.3, 4e5])
+    assert log_gamma(x) == pytest.approx([math.lgamma(v) for v in x], abs=1e-9)
+    assert digamma(np.array([0.5, 1.0])) == pytest.approx([-1.9635100260214235, -0.5772156649015329], abs=1e-9)
+    assert exp_digamma(x) == pytest.approx(np.exp(digamma(x)))
+    assert trigamma(np.array([0.5, 1.0])) == pytest.approx([math.pi ** 2 / 2, math.pi ** 2 / 6], abs=1e-9)
