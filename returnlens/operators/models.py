@@ -23,11 +23,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,12 +236,24 @@ def staged_auc(model, rows: DataFrame, label: str, steps: int = 1024) -> list[fl
     return [r.auc for r in auc.orderBy("tree").collect()] or [0.5] * len(table)
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """``model`` with its first ``n`` trees, which is the model that ``n`` rounds give: no tree depends on later ones."""
+    gateway, fitted = SparkSession.active().sparkContext._gateway, model._java_obj
+    jvm, every_tree, every_weight = gateway.jvm, fitted.trees(), fitted.treeWeights()
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(jvm.double, n)
+    for at in range(n):
+        trees[at], weights[at] = every_tree[at], every_weight[at]
+    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        fitted.uid(), trees, weights, fitted.numFeatures(), fitted.numClasses()))
+
+
 def fit_boosted_trees(data: DataFrame, held_out: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
                       label: str, seed: int, max_rounds: int = 1000, patience: int = 50):
     """Boosted trees with as many rounds as serve ``held_out`` best.
 
     The number of rounds is doubled until ``patience`` further rounds bring no
-    higher AUC on the held-out rows; the model is then fitted with the best number.
+    higher AUC on the held-out rows; the model then keeps the best number of trees.
     All fits read the same stored features.
     """
     *steps, trees = boosted_tree_pipeline(categorical, numeric, label, seed, max_rounds, None).getStages()
@@ -254,9 +266,7 @@ def fit_boosted_trees(data: DataFrame, held_out: DataFrame, categorical: Sequenc
         if settled or rounds == max_rounds:
             break
         rounds = min(max_rounds, 2 * rounds)
-    if best < rounds:
-        model = trees.copy({trees.maxIter: best}).fit(train)
-    return PipelineModel([*prepared.stages, model])
+    return PipelineModel([*prepared.stages, first_trees(model, best)])
 
 
 def prepare_tree_inputs(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:

@@ -100,3 +100,17 @@ def test_return_model_may_take_a_thousand_rounds(spark, monkeypatch):
     monkeypatch.setattr(M, "fit_boosted_trees", lambda *given: asked.append(given[-1]))
     modeling.train_return_model(spark, "unused")
     assert asked == [1000]
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from returnlens.operators.models import first_trees
+    rows = [(float(i % 17), float(i * 7 % 23), float((i % 17 > 8) ^ (i % 5 == 0))) for i in range(400)]
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(rows, "a double, b double, label double"))
+    trees = GBTClassifier(maxDepth=3, stepSize=0.1, seed=4)
+    cut = first_trees(trees.copy({trees.maxIter: 6}).fit(data), 2)
+    short = trees.copy({trees.maxIter: 2}).fit(data)
+    assert cut.getNumTrees == 2 and cut.featureImportances == short.featureImportances
+    chances = [[r.probability for r in m.transform(data).select("probability").collect()] for m in (cut, short)]
+    assert chances[0] == chances[1]
