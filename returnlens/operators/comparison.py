@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnlens.operators.prediction import with_inputs
+from returnlens.operators.prediction import with_inputs, without_summary
 from returnlens.operators.text import WORD_PATTERN
 from returnlens.sources.store import materialize, output_path, write_table
 
@@ -74,6 +74,8 @@ def unseen_person_chances(rows: DataFrame, person: str, key: str, label: str, te
             fitted = list(pool.map(inheritable_thread_target(spark)(lambda candidate: candidate[2].fit(train)), candidates))
         scored, found = inputs.filter(~others), []
         for (features, name, _), model in zip(candidates, fitted):
+            if name == "logistic":
+                without_summary(model)
             chance = f"_{features}_{name}"
             scored = model.transform(scored).withColumn(chance, vector_to_array("probability")[1]).drop(
                 "rawPrediction", "probability", "prediction")

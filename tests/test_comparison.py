@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from returnlens.operators.comparison import unseen_person_chances
 from returnlens.operators.scoring import auc_and_best_accuracy
@@ -14,6 +16,7 @@ def chances(spark, rows):
 
 
 def test_unseen_person_chances(spark):
+    spark.range(5).observe(Observation(), F.count(F.lit(1)).alias("n")).count()  # must not keep later models from scoring
     rng = random.Random(5)
     rows = []
     for visit in range(400):

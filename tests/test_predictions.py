@@ -4,10 +4,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from returnlens.operators.odds import odds_ratios
-from returnlens.operators.prediction import PRIOR_ROWS, encode_levels, ranked_groups
+from returnlens.operators.prediction import PRIOR_ROWS, chances, encode_levels, fit_chances, ranked_groups, with_inputs
 from returnlens.plans import predictions
 from returnlens.operators import returns as R
 
@@ -56,6 +57,14 @@ def test_groups_differ_by_one_row_at_most(spark, n, groups):
     assert [found[i] for i, _ in order] == expected
 
 
+def test_rows_are_scored_after_a_query_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).count()
+    rows = with_inputs(spark.createDataFrame([(str(i % 3), float(i), i % 7 < 3) for i in range(70)], "c string, x double, y boolean"), ["c"], ["x"])
+    scored = chances(fit_chances(rows, ["c"], ["x"], "y"), rows).select("probability").toPandas()
+    assert seen.get == {"n": 5} and scored["probability"].mean() == pytest.approx(3 / 7, abs=0.01)
+
+
 def test_noshow_predictions(spark, sf001):
     found = predictions.noshow_predictions(spark, sf001).toPandas()
     assert found["schedule_appointment_id"].is_unique and found["probability"].between(0, 1).all()
