@@ -12,6 +12,8 @@ from returnlens.operators import models as M
 from returnlens.operators import patterns as P
 from returnlens.operators import text as X
 from returnlens.operators import topics as TP
+from returnlens.plans import modeling
+from returnlens.sources.tables import Tables
 
 
 def logistic_newton(x, y, iters=50):
@@ -212,3 +214,16 @@ def test_gamma_functions():
     assert digamma(np.array([0.5, 1.0])) == pytest.approx([-1.9635100260214235, -0.5772156649015329], abs=1e-9)
     assert exp_digamma(x) == pytest.approx(np.exp(digamma(x)))
     assert trigamma(np.array([0.5, 1.0])) == pytest.approx([math.pi ** 2 / 2, math.pi ** 2 / 6], abs=1e-9)
+
+
+def test_each_distinct_reason_is_counted_once_for_all_its_visits(spark, tmp_path):
+    # Made-up visits: copies of a row, a visit with two texts, one without terms, one without text.
+    texts = [(i, "Fever and cough") for i in range(40)] + [(40 + i, "ankle") for i in range(9)] + [(0, "Fever and cough"), (49, "ankle"), (49, "cast"), (50, "the"), (51, None)]
+    spark.createDataFrame(texts, "encounter_id long, reason_for_visit string").write.parquet(str(tmp_path / "encounter.parquet"))
+    visits = modeling.visit_reasons(Tables(spark, str(tmp_path)))
+    vectors, vocabulary = modeling.reason_vectors(visits)
+    assert {r.reason: (r.documents, r.features.toArray().tolist()) for r in vectors.collect()} == {
+        "Fever and cough": (40, [1, 1, 0, 0]), "ankle": (9, [0, 0, 1, 0]), "ankle\ncast": (1, [0, 0, 1, 1])}
+    assert vocabulary.vocabulary == ["cough", "fever", "ankl", "cast"]
+    assert sorted(r.n for r in TP.distinct_vectors(vectors).collect()) == [1, 9, 40]
+    assert modeling.visit_topic_assignment(spark, str(tmp_path), k=2).count() == 50
