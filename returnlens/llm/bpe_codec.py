@@ -180,6 +180,11 @@ class WordCodec:
         self.runs |= {token: struct.pack("<I", number) for token, number in self.special.items()}
         return [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
 
+    def forget(self) -> None:
+        """Free what was remembered from texts; the vocabulary stays."""
+        for remembered in (self.runs, self.words, self.known_moves, self.stay):
+            remembered.clear()
+
     def decode(self, ids: bytes) -> str:
         """The tokens of packed ids joined by blanks, word ends and special tokens included."""
         return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
@@ -187,7 +192,7 @@ class WordCodec:
 
 @lru_cache(maxsize=1)
 def _codec(vocabulary_json: str) -> WordCodec:
-    """Kept by a Python worker from task to task."""
+    """Kept by a Python worker from task to task, without what it remembers from texts: later jobs need the memory."""
     return WordCodec(vocabulary_json)
 
 
@@ -215,6 +220,7 @@ def encode_decode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
                      pa.array([hashlib.sha256(e).hexdigest() for e in encoded], pa.string()),
                      pa.array([hashlib.sha256(d.encode()).hexdigest() for d in decoded], pa.string())],
                     names=["id", "n_tokens", "ids", "decoded", "ids_sha256", "decoded_sha256"])
+        codec.forget()
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

@@ -8,7 +8,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
-from returnlens.llm.bpe_codec import encode_decode
+from returnlens.llm.bpe_codec import WordCodec, encode_decode
 from returnlens.llm.token_counts import token_counts
 
 PARTS = ["a", "the", "ing", "AB", "é", "é", "ΑΣ", "İ", "ß", "中文", "가", "😀", " ", "\t", "\n\n", " ", " ",
@@ -49,3 +49,13 @@ def test_counts_equal_the_library(spark, texts):
         text = texts[row.doc_id] or ""
         expected = len(library.encode(text, add_special_tokens=False).ids)
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), expected, expected > 50)
+
+
+def test_a_codec_frees_what_it_remembers(texts):
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        codec = WordCodec(file.read())
+    made = [t or "" for t in texts[:200]]
+    encoded = codec.encode_batch(made)
+    codec.forget()
+    assert not (codec.runs or codec.words or codec.known_moves or codec.stay)
+    assert codec.encode_batch(made) == encoded
