@@ -76,7 +76,7 @@ def quality_models(spark: SparkSession, docs: DataFrame, tables_dir: str):
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality by content, by page and by both, and whether it is good enough to keep."""
-    docs = Tables(spark, tables_dir)["documents"]
+    docs = quality.stored_views(Tables(spark, tables_dir)["documents"])
     scored = quality.score_quality(docs, quality_models(spark, docs, tables_dir))
     return scored.withColumn("kept", F.col("score") >= 0.5)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -24,30 +23,34 @@ from returnlens.llm.rows import in_slices
 from returnlens.sources.store import materialize
 
 WIDTH = 1 << 16  # hashed features of each view
-WORD_CACHE = 1_000_000
+NAME_CACHE = 100_000
 VIEWS = ("content_view", "page_view")
 VIEW_COLUMNS = ("content_features", "content_weights", "page_features", "page_weights")
 
 
 class _Slots(dict):
-    """Words to feature numbers."""
+    """Names that return often (word ends, sources, sizes) to feature numbers."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_CACHE:
+    def __missing__(self, name: bytes) -> int:
+        if len(self) >= NAME_CACHE:
             self.clear()
-        slot = self[word] = xxhash.xxh3_64_intdigest(word) % WIDTH
+        slot = self[name] = xxhash.xxh3_64_intdigest(name) % WIDTH
         return slot
 
 
 def content_features(text: str, slots: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased words, their last signs, and how often words repeat, as feature numbers and weights."""
+    """Lower-cased words, their last signs, and how often words repeat, as feature numbers and weights.
+
+    Words are hashed anew each time: most are rare, and looking them up in a large table takes longer.
+    """
     words = text.encode("utf-8", "replace").lower().split()
-    signs = [b"\0" + w[-3:] for w in words if not w[-1:].isalnum()]
-    found = np.fromiter(map(slots.__getitem__, words + signs), np.int64, len(words) + len(signs))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    signs = [slots[b"\0" + w[-3:]] for w in words if not w[-1:].isalnum()]
+    found = np.append((hashes % WIDTH).astype(np.int64), np.array(signs, np.int64))
     features, counts = np.unique(found, return_counts=True)
     weights = 1 + np.log(counts)
     weights /= max(np.sqrt((weights ** 2).sum()), 1e-9)
-    follow = sum(map(eq, words, words[1:]))
+    follow = int(np.count_nonzero(hashes[1:] == hashes[:-1]))
     extra = [slots[b"\0follow %d" % (8 * follow // max(len(words), 1))],
              slots[b"\0new %d of %d" % (8 * len(set(words)) // max(len(words), 1), len(words).bit_length())]]
     return np.append(features, extra), np.append(weights, [0.5, 0.5])
@@ -111,20 +114,38 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
 
+def _view_columns(batch: pa.RecordBatch, slots: dict[bytes, int]) -> list[pa.Array]:
+    """Every document's features in both views, as ``VIEW_COLUMNS``."""
+    rows = list(zip(*(batch.column(c).to_pylist() for c in ("text", "source", "lang")), strict=True))
+    columns = []
+    for view in ([content_features(text or "", slots) for text, _, _ in rows],
+                 [page_features(len(text or ""), source, lang, slots) for text, source, lang in rows]):
+        offsets = pa.array(np.cumsum([0, *(len(f) for f, _ in view)]), pa.int32())
+        features, weights, _ = _flat(view)
+        columns += [pa.ListArray.from_arrays(offsets, pa.array(features, pa.int32())),
+                    pa.ListArray.from_arrays(offsets, pa.array(weights, pa.float32()))]
+    return columns
+
+
 def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every document's features in both views."""
     slots = _Slots()
     for batch in in_slices(batches):
-        rows = list(zip(*(batch.column(c).to_pylist() for c in ("text", "source", "lang")), strict=True))
-        views = [[content_features(text or "", slots) for text, _, _ in rows],
-                 [page_features(len(text or ""), source, lang, slots) for text, source, lang in rows]]
-        columns = [batch.column("doc_id")]
-        for view in views:
-            offsets = pa.array(np.cumsum([0, *(len(f) for f, _ in view)]), pa.int32())
-            features, weights, _ = _flat(view)
-            columns += [pa.ListArray.from_arrays(offsets, pa.array(features, pa.int32())),
-                        pa.ListArray.from_arrays(offsets, pa.array(weights, pa.float32()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *VIEW_COLUMNS])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_view_columns(batch, slots)], names=["doc_id", *VIEW_COLUMNS])
+
+
+def stored_views(docs: DataFrame) -> DataFrame:
+    """A row for each row of ``docs``, with its doc_id and its features in both views.
+
+    ``fit_quality`` and ``score_quality`` take these rows in place of the
+    documents, so that a job which needs both reads every text once.
+    """
+    if set(VIEW_COLUMNS) <= set(docs.columns):
+        return docs
+    source = docs.select("doc_id", "text", "source", "lang")
+    kind = source.schema["doc_id"].dataType.simpleString()
+    lists = ", ".join(f"{c} array<{'int' if k % 2 == 0 else 'float'}>" for k, c in enumerate(VIEW_COLUMNS))
+    stored = source.mapInArrow(_views, f"doc_id {kind}, {lists}")
+    return materialize(stored.withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64(VIEW_COLUMNS[0])}), "quality_views")
 
 
 def _read_view(table: pa.Table | pa.RecordBatch, view: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -132,17 +153,22 @@ def _read_view(table: pa.Table | pa.RecordBatch, view: int) -> list[tuple[np.nda
     return [(np.array(f, np.int64), np.array(w)) for f, w in zip(features, weights, strict=True)]
 
 
+def _view_odds(models: tuple[Logistic, Logistic], columns: list[pa.Array]) -> list[np.ndarray]:
+    """Both views' log-odds of documents given as ``VIEW_COLUMNS``."""
+    odds = []
+    for model, lists, weights in zip(models, columns[::2], columns[1::2], strict=True):
+        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        raw = model.raw(lists.flatten().to_numpy(), weights.flatten().to_numpy(), owners, len(lists))
+        odds.append(model.slope * raw + model.shift)
+    return odds
+
+
 def _log_odds(models):
     """Both views' log-odds for stored features, with a number that equal contents share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            odds = []
-            for k, model in enumerate(models.value):
-                lists, weights = (batch.column(c) for c in VIEW_COLUMNS[2 * k:2 * k + 2])
-                owners = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-                raw = model.raw(lists.flatten().to_numpy(), weights.flatten().to_numpy(), owners, len(batch))
-                odds.append(pa.array(model.slope * raw + model.shift, pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("content"), *odds],
+            odds = _view_odds(models.value, [batch.column(c) for c in VIEW_COLUMNS])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("content"), *map(pa.array, odds)],
                                              names=["row", "doc_id", "content", *VIEWS])
     return run
 
@@ -162,7 +188,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds:
                 confidence: float = 0.95) -> tuple[Logistic, Logistic] | None:
     """Classifiers for both views; None if the labelled documents are not of both kinds.
 
-    ``docs`` has doc_id, text, source and lang, ``labels`` doc_id and good (0 or 1).
+    ``docs`` has doc_id, text, source and lang, or is what ``stored_views`` made of
+    them; ``labels`` has doc_id and good (0 or 1).
     Of either label ``sample`` documents at most are learned from, chosen by a hash
     of their id. In each round all unlabelled documents are scored on the cluster,
     and the surest of the whole corpus, ``handed`` for each view and label at most
@@ -171,11 +198,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds:
     few documents only, never their texts.
     """
     context, order = docs.sparkSession.sparkContext, (F.xxhash64("doc_id"), "doc_id", "row")
-    source = docs.select("doc_id", "text", "source", "lang")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    lists = ", ".join(f"{c} array<{'int' if k % 2 == 0 else 'float'}>" for k, c in enumerate(VIEW_COLUMNS))
-    stored = source.mapInArrow(_views, f"doc_id {kind}, {lists}")
-    stored = materialize(stored.withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64(VIEW_COLUMNS[0])}), "quality_views")
+    stored = stored_views(docs)
+    kind = stored.schema["doc_id"].dataType.simpleString()
     marks = materialize(labels.filter("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good")), "quality_marks")
 
     def fetch(picked: list[tuple[int, int]]) -> tuple[list[list], np.ndarray]:
@@ -219,34 +243,31 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds:
     return models
 
 
-def _scores(models: tuple[Logistic, Logistic] | None, batch: pa.RecordBatch, slots: dict) -> np.ndarray:
-    """Chances of being good by content, by page and by both, a row for each."""
-    if not models or not len(batch):
-        return np.ones((3, len(batch)))
-    texts = [t or "" for t in batch.column("text").to_pylist()]
-    known = zip(texts, batch.column("source").to_pylist(), batch.column("lang").to_pylist(), strict=True)
-    content = models[0].log_odds([content_features(t, slots) for t in texts])
-    page = models[1].log_odds([page_features(len(t), s, g, slots) for t, s, g in known])
+def _scores(models: tuple[Logistic, Logistic] | None, columns: list[pa.Array]) -> np.ndarray:
+    """Chances of being good by content, by page and by both, a row for each, of documents given as ``VIEW_COLUMNS``."""
+    if not models:
+        return np.ones((3, len(columns[0])))
+    content, page = _view_odds(models, columns)
     return _chance(np.stack([content, page, (content + page) / 2]))
 
 
 def score_quality(docs: DataFrame, models: tuple[Logistic, Logistic] | None) -> DataFrame:
     """One row per row of ``docs``: doc_id, content_score, page_score and score, all chances from 0 to 1.
 
-    ``docs`` has doc_id, text, source and lang, each of which may be null; a null
-    text counts as empty. Without models every document scores 1, as nothing
-    speaks against any.
+    ``docs`` has doc_id, text, source and lang, each of which may be null, or is what
+    ``stored_views`` made of them; a null text counts as empty. Without models every
+    document scores 1, as nothing speaks against any.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
+    known = set(VIEW_COLUMNS) <= set(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = _Slots()
-        for batch in in_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, _scores(shared.value, batch, slots))],
-                names=["doc_id", "content_score", "page_score", "score"])
+        for batch in in_slices(batches) if known else _views(batches):
+            scores = _scores(shared.value, [batch.column(c) for c in VIEW_COLUMNS])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, scores)],
+                                             names=["doc_id", "content_score", "page_score", "score"])
 
-    source = docs.select("doc_id", "text", "source", "lang")
+    source = docs.select("doc_id", *(VIEW_COLUMNS if known else ("text", "source", "lang")))
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(run, f"doc_id {kind}, content_score double, page_score double, score double")
 
@@ -258,6 +279,6 @@ def drop_low_quality(docs: DataFrame, models: tuple[Logistic, Logistic] | None,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
         for batch in in_slices(batches):
-            yield batch.filter(pa.array(_scores(shared.value, batch, slots)[2] >= least))
+            yield batch.filter(pa.array(_scores(shared.value, _view_columns(batch, slots))[2] >= least))
 
     return docs.mapInArrow(run, docs.schema)

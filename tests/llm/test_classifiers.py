@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from returnlens.llm import jobs
 from returnlens.llm.language import LanguageModel, fit_languages, forward_backward, label_languages
-from returnlens.llm.quality import drop_low_quality, fit_quality, score_quality
+from returnlens.llm.quality import content_features, drop_low_quality, fit_quality, score_quality
 from returnlens.sources.tables import Tables
 
 
@@ -84,6 +84,26 @@ def test_views_teach_each_other(spark):
     assert right(2) > 0.95
 
 
+def test_quality_job_reads_each_text_once(spark, sf001, monkeypatch):
+    # Between fitting and scoring, the features of the documents take the place of their texts.
+    seen = []
+    for name in ("fit_quality", "score_quality"):
+        work = getattr(jobs.quality, name)
+        monkeypatch.setattr(jobs.quality, name, lambda docs, *rest, work=work: seen.append(docs.columns) or work(docs, *rest))
+    found = {r.doc_id: r for r in jobs.quality_scores(spark, sf001).collect()}
+    assert len(seen) == 2 and not any("text" in columns for columns in seen)
+    monkeypatch.undo()
+    docs = Tables(spark, sf001)["documents"]
+    direct = score_quality(docs, jobs.quality_models(spark, docs, sf001)).collect()
+    assert len(found) == len(direct) and all(abs(found[r.doc_id].score - r.score) < 1e-9 for r in direct)
+
+
+def test_content_features_count_words_and_signs():
+    features, weights = content_features("Yes yes, no", {b"\0es,": 1, b"\0follow 0": 2, b"\0new 8 of 2": 3})
+    assert len(features) == 6 and list(features[-2:]) == [2, 3] and 1 in features
+    assert np.allclose(weights, [0.5] * 6)
+
+
 def test_few_labels_of_one_kind_are_enough(spark, sf001):
     tables = Tables(spark, sf001)
     labels = tables["labels"].selectExpr("doc_id", "quality as good")
