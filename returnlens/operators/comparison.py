@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,24 @@ def feature_steps(categorical: Sequence[str], numeric: Sequence[str]) -> Pipelin
         VectorAssembler(inputCols=visit, outputCol="_visit"), VectorAssembler(inputCols=["_reason", "_visit"], outputCol="_both")])
 
 
+def fit_trees_on_counts(trees: GBTClassifier, rows: DataFrame, features: str) -> GBTClassificationModel:
+    """``trees`` learned from each distinct pair of ``features`` and label once, weighted by its number of rows.
+
+    The trees are those that all rows give, as a node still needs as many rows.
+    It pays where few vectors are distinct, as with the words of short texts.
+    """
+    pairs = rows.groupBy(features, "_label").agg(F.count(F.lit(1)).cast("double").alias("_rows"))
+    pairs = materialize(pairs, "comparison_pairs")
+    distinct, total = pairs.agg(F.count(F.lit(1)), F.sum("_rows")).first()
+    least = trees.getMinInstancesPerNode()
+    counted = trees.copy({trees.featuresCol: features, trees.weightCol: "_rows", trees.minInstancesPerNode: 1})
+    if total < 2 * least:
+        counted.setMaxDepth(0)  # no two nodes could have enough rows
+    else:
+        counted.setMinWeightFractionPerNode((least - 0.5) / total)
+    return counted.fit(pairs.coalesce(distinct // ROWS_PER_TASK + 1))
+
+
 def unseen_person_chances(rows: DataFrame, person: str, key: str, label: str, text: str, categorical: Sequence[str],
                           numeric: Sequence[str], folds: int = 5, seed: int = 1, at_once: int = 6) -> DataFrame:
     """fold, ``key``, ``label``, feature_set, model and probability of each row, from models that never saw its person.
@@ -69,9 +87,16 @@ def unseen_person_chances(rows: DataFrame, person: str, key: str, label: str, te
         inputs = materialize(steps.transform(ready).select("fold", key, label, "_label", *(f"_{f}" for f in FEATURE_SETS)), "comparison_inputs")
         # Tree fits run many short jobs: few rows need few tasks.
         train = inputs.filter(others).coalesce((sum(sizes.values()) - sizes[held_out]) // ROWS_PER_TASK + 1)
-        candidates = [(features, name, model.copy({model.featuresCol: f"_{features}"})) for name, model in models(seed).items() for features in FEATURE_SETS]
+        candidates = [(features, name, model) for name, model in models(seed).items() for features in FEATURE_SETS]
+
+        def fit(candidate):
+            features, name, model = candidate
+            if (features, name) == ("reason", "trees"):
+                return fit_trees_on_counts(model, train, "_reason")
+            return model.copy({model.featuresCol: f"_{features}"}).fit(train)
+
         with ThreadPoolExecutor(at_once) as pool:
-            fitted = list(pool.map(inheritable_thread_target(spark)(lambda candidate: candidate[2].fit(train)), candidates))
+            fitted = list(pool.map(inheritable_thread_target(spark)(fit), candidates))
         scored, found = inputs.filter(~others), []
         for (features, name, _), model in zip(candidates, fitted):
             if name == "logistic":

@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from returnlens.operators.comparison import unseen_person_chances
+from returnlens.operators.comparison import fit_trees_on_counts, models, unseen_person_chances
 from returnlens.operators.scoring import auc_and_best_accuracy
 
 
@@ -38,3 +40,19 @@ def test_unseen_person_chances(spark):
     own = both[both.visit.map(person) == other]
     assert own.probability_flipped.to_list() == pytest.approx(own.probability.to_list(), abs=1e-6)
     assert abs(both.probability - both.probability_flipped).max() > 1e-3
+
+
+@pytest.mark.parametrize("size, words", [(3000, 6), (60, 1), (19, 3)])
+def test_trees_on_counts_equal_trees_on_rows(spark, size, words):
+    rng = random.Random(size)
+    rows = []
+    for _ in range(size):
+        said = [w for w in range(words) if rng.random() < 0.4 / (w + 1)] or [0]
+        rows.append(([f"word{w}" for w in said], float(rng.random() < 0.2 + 0.1 * len(said) + 0.3 * (1 in said))))
+    table = spark.createDataFrame(rows, "_words array<string>, _label double")
+    table = CountVectorizer(inputCol="_words", outputCol="_reason", binary=True).fit(table).transform(table).cache()
+    trees = models(1)["trees"]
+    chance = [[r[0] for r in model.transform(table).select(vector_to_array("probability")[1]).collect()]
+              for model in (trees.copy({trees.featuresCol: "_reason"}).fit(table), fit_trees_on_counts(trees, table, "_reason"))]
+    assert chance[1] == pytest.approx(chance[0], abs=1e-9)
+    assert (len(set(chance[0])) > 4) == (size == 3000)
