@@ -123,7 +123,7 @@ def _view_columns(batch: pa.RecordBatch, slots: dict[bytes, int]) -> list[pa.Arr
         offsets = pa.array(np.cumsum([0, *(len(f) for f, _ in view)]), pa.int32())
         features, weights, _ = _flat(view)
         columns += [pa.ListArray.from_arrays(offsets, pa.array(features, pa.int32())),
-                    pa.ListArray.from_arrays(offsets, pa.array(weights, pa.float32()))]
+                    pa.ListArray.from_arrays(offsets, pa.array(weights, pa.float64()))]
     return columns
 
 
@@ -143,7 +143,7 @@ def stored_views(docs: DataFrame) -> DataFrame:
         return docs
     source = docs.select("doc_id", "text", "source", "lang")
     kind = source.schema["doc_id"].dataType.simpleString()
-    lists = ", ".join(f"{c} array<{'int' if k % 2 == 0 else 'float'}>" for k, c in enumerate(VIEW_COLUMNS))
+    lists = ", ".join(f"{c} array<{'int' if k % 2 == 0 else 'double'}>" for k, c in enumerate(VIEW_COLUMNS))
     stored = source.mapInArrow(_views, f"doc_id {kind}, {lists}")
     return materialize(stored.withColumns({"row": F.monotonically_increasing_id(), "content": F.xxhash64(VIEW_COLUMNS[0])}), "quality_views")
 
@@ -198,7 +198,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, rounds:
     few documents only, never their texts.
     """
     context, order = docs.sparkSession.sparkContext, (F.xxhash64("doc_id"), "doc_id", "row")
-    stored = stored_views(docs)
+    stored = stored_views(docs).withColumns({c: F.col(c).cast("array<float>") for c in VIEW_COLUMNS[1::2]})  # enough to learn from
     kind = stored.schema["doc_id"].dataType.simpleString()
     marks = materialize(labels.filter("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good")), "quality_marks")
 
