document_languages: run texts of similar length together

Symptom: Labelling the languages of documents takes most of its time in Python, 946 of 993 CPU seconds per GB at 0.10 GB.
Evidence: Half of that was the pass over the word chains. A group of texts took as many steps as its longest text has words, with few texts left in most steps, and also counted language moves that only learning needs.
Fix: Group the texts by length, keep the words sorted by step so that each step is one slice, and count moves only while learning.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 708 -> 518 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5050 -> 3924 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 129 -> 89 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 0.6 GB of input CPU 238 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -48,31 +48,41 @@ def word_features(word: str, lexicon: dict[str, str], slots: dict[str, int]) ->
     return [slots[n] for n in names]
 
 
-def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chances of each language per word, and expected moves summed over all chains.
+def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray,
+                     count_moves: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Chances of each language per word, and expected moves summed over all chains (zeros without ``count_moves``).
 
     ``scores`` (words x languages) holds the chains one after the other. Chains
     run side by side, the longest first; one leaves when its words are used up.
+    Meanwhile the words are sorted by step, so that each step is one slice.
     """
     order = np.argsort(-lengths, kind="stable")
     starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
     steps = int(sizes[0]) if len(sizes) else 0
     alive = np.searchsorted(-sizes, -np.arange(steps), side="left")
-    emit, move = np.exp(scores - scores.max(1, keepdims=True)), np.exp(moves - moves.max())
+    places = np.concatenate([starts[:0], *(starts[:n] + t for t, n in enumerate(alive))])
+    firsts = np.cumsum(alive) - alive
+    now = [slice(k, k + n) for k, n in zip(firsts, alive, strict=True)]
+    before = [slice(0, 0), *(slice(k, k + n) for k, n in zip(firsts[:-1], alive[1:], strict=True))]
+    emit, move = scores[places], np.exp(moves - moves.max())
+    emit -= emit.max(1, keepdims=True)
+    np.exp(emit, out=emit)
     ahead, back = np.empty_like(emit), np.ones_like(emit)
     for t in range(steps):
-        at = starts[:alive[t]] + t
-        here = emit[at] if t == 0 else emit[at] * (ahead[at - 1] @ move)
-        ahead[at] = here / here.sum(1, keepdims=True)
+        here = emit[now[t]] if t == 0 else emit[now[t]] * (ahead[before[t]] @ move)
+        ahead[now[t]] = here / here.sum(1, keepdims=True)
     pairs = np.zeros_like(move)
     for t in range(steps - 1, 0, -1):
-        at = starts[:alive[t]] + t
-        here = emit[at] * back[at]
+        here = emit[now[t]] * back[now[t]]
         value = here @ move.T
-        pairs += (ahead[at - 1] / (ahead[at - 1] * value).sum(1, keepdims=True)).T @ here * move
-        back[at - 1] = value / value.sum(1, keepdims=True)
-    chances = ahead * back
-    return chances / chances.sum(1, keepdims=True), pairs
+        if count_moves:
+            last = ahead[before[t]]
+            pairs += (last / (last * value).sum(1, keepdims=True)).T @ here * move
+        back[before[t]] = value / value.sum(1, keepdims=True)
+    ahead *= back
+    chances = np.empty_like(ahead)
+    chances[places] = ahead / ahead.sum(1, keepdims=True)
+    return chances, pairs
 
 
 @dataclass(eq=False)
@@ -107,7 +117,7 @@ class WordTable:
             self.scores = np.concatenate([self.scores, self.model.word_scores(new, self.slots)])
         lengths = np.array(list(map(len, texts)))
         places = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
-        chances, _ = forward_backward(self.scores[places], lengths, self.model.moves)
+        chances, _ = forward_backward(self.scores[places], lengths, self.model.moves, count_moves=False)
         return np.add.reduceat(chances, np.cumsum(lengths) - lengths) / lengths[:, None]
 
 
@@ -203,6 +213,26 @@ def fit_languages(docs: DataFrame, sample: int = 300, words: int = 50_000) -> La
     return fit_chains(texts) if texts else None
 
 
+def word_groups(texts: list[str | None], most: int = BATCH_WORDS) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """Places and words of the texts that have words, up to ``most`` words at a time (a longer text comes alone).
+
+    Chains that run side by side take as many steps as the longest has words, so
+    texts of similar length go together, the shortest first.
+    """
+    places, held, total = [], [], 0
+    for place in sorted(range(len(texts)), key=lambda k: len(texts[k] or "")):
+        words = WORD.findall(texts[place].lower()) if texts[place] else []
+        if held and total + len(words) > most:
+            yield places, held
+            places, held, total = [], [], 0
+        if words:
+            places.append(place)
+            held.append(words)
+            total += len(words)
+    if held:
+        yield places, held
+
+
 def label_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, lang_pred, score.
 
@@ -216,19 +246,10 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_col: str =
         table = _word_table(shared.value) if shared.value else None
         for batch in batches:
             out = pd.DataFrame({"id": batch["id"], "lang_pred": UNKNOWN, "score": 0.0})
-            held, places, total = [], [], 0
-            texts = batch["text"] if table else []
-            for place, text in enumerate([*texts, None]):
-                words = WORD.findall(text.lower()) if text else []
-                if held and (total + len(words) > BATCH_WORDS or place == len(texts)):
-                    found = table.mean_chances(held)
-                    out.iloc[places, 1] = np.array(table.model.languages)[found.argmax(1)]
-                    out.iloc[places, 2] = np.clip(found.max(1), 0, 1)
-                    held, places, total = [], [], 0
-                if words:
-                    held.append(words)
-                    places.append(place)
-                    total += len(words)
+            for places, words in word_groups(list(batch["text"]) if table else []):
+                found = table.mean_chances(words)
+                out.iloc[places, 1] = np.array(table.model.languages)[found.argmax(1)]
+                out.iloc[places, 2] = np.clip(found.max(1), 0, 1)
             yield out
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

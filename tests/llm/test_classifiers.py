@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from returnlens.llm import jobs
-from returnlens.llm.language import LanguageModel, fit_languages, forward_backward, label_languages
+from returnlens.llm.language import LanguageModel, fit_languages, forward_backward, label_languages, word_groups
 from returnlens.llm.quality import content_features, drop_low_quality, fit_quality, score_quality
 from returnlens.sources.tables import Tables
 
@@ -30,6 +30,14 @@ def test_forward_backward_equals_enumeration():
         expected[start:start + n], moved, start = part / total, moved + steps / total, start + n
     assert np.allclose(chances, expected)
     assert np.allclose(pairs, moved)
+    assert np.array_equal(forward_backward(scores, lengths, moves, count_moves=False)[0], chances)
+
+
+def test_texts_of_similar_length_go_together():
+    texts = ["a b", "c " * 9, None, "", "d e", "12 !?", "F " * 8, "g h"]
+    groups = list(word_groups(texts, most=8))
+    assert groups == [([0, 4, 7], [["a", "b"], ["d", "e"], ["g", "h"]]), ([6], [["f"] * 8]), ([1], [["c"] * 9])]
+    assert not list(word_groups([])) and not list(word_groups([None, "", "7"]))
 
 
 def test_held_out_languages(spark, sf001):
