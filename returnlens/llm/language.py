document_languages: number and look up words in one pass

Symptom: Labelling the languages of documents still spent much of its Python time on looking up words.
Evidence: Each group of texts first collected its distinct words in a set and then looked every word up again in the table of known words.
Fix: The table numbers a new word when it is first looked up, so every word is looked up once. The pass over the word chains also reuses its arrays, and a group's words are freed before the next group is split.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 708 -> 518 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5050 -> 3924 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 129 -> 89 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 0.6 GB of input CPU 238 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -8,11 +8,11 @@ switching, and forward-backward gives each word's chances given the whole text.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -80,8 +80,9 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray,
             pairs += (last / (last * value).sum(1, keepdims=True)).T @ here * move
         back[before[t]] = value / value.sum(1, keepdims=True)
     ahead *= back
-    chances = np.empty_like(ahead)
-    chances[places] = ahead / ahead.sum(1, keepdims=True)
+    ahead /= ahead.sum(1, keepdims=True)
+    chances = back  # its memory is free now
+    chances[places] = ahead
     return chances, pairs
 
 
@@ -105,18 +106,17 @@ class WordTable:
     """Scores of the words met so far, a row for each."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.slots, self.rows = model, _Slots(), {}
+        self.model, self.slots, self.rows = model, _Slots(), defaultdict(count().__next__)
         self.scores = np.empty((0, len(model.languages)))
 
     def mean_chances(self, texts: list[list[str]]) -> np.ndarray:
         """Mean chance of each language over the words of each text (none of them empty)."""
         if len(self.rows) > WORD_CACHE:
             self.__init__(self.model)
-        if new := list(set().union(*texts) - self.rows.keys()):
-            self.rows |= zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True)
-            self.scores = np.concatenate([self.scores, self.model.word_scores(new, self.slots)])
         lengths = np.array(list(map(len, texts)))
         places = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+        if new := list(islice(self.rows, len(self.scores), None)):
+            self.scores = np.concatenate([self.scores, self.model.word_scores(new, self.slots)])
         chances, _ = forward_backward(self.scores[places], lengths, self.model.moves, count_moves=False)
         return np.add.reduceat(chances, np.cumsum(lengths) - lengths) / lengths[:, None]
 
@@ -250,6 +250,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_col: str =
                 found = table.mean_chances(words)
                 out.iloc[places, 1] = np.array(table.model.languages)[found.argmax(1)]
                 out.iloc[places, 2] = np.clip(found.max(1), 0, 1)
+                del words  # before the next group is held
             yield out
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
