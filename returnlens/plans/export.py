@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from returnlens.operators import cohort as K
@@ -31,15 +32,18 @@ def extract_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cohort extract as CSV (NULL token, header) and read it back with its fixed schema.
 
     Unparsable lines go to a quarantine table with their raw text; the counts
-    of written, read and quarantined rows must add up.
+    of written, read and quarantined rows must add up. Rows are counted while
+    the files are written and while the quarantine is, not in passes of their own.
     """
     rows = cohort_rows(Tables(spark, tables_dir)).select(*K.EXTRACT_COLUMNS)
     base = output_path(spark, "extract_csv")
     snapshot = spark.read.parquet(write_table(rows, os.path.join(base, "extract")))
+    sent, parsed = Observation(), Observation()
+    snapshot = snapshot.observe(sent, F.count(F.lit(1)).alias("rows"))
     path = write_delimited(snapshot, os.path.join(base, "csv"), null_token=NULL_TOKEN)
-    good, bad = read_delimited(spark, path, EXTRACT_SCHEMA, null_token=NULL_TOKEN)
+    good, bad = read_delimited(spark, path, EXTRACT_SCHEMA, null_token=NULL_TOKEN, counts=parsed)
     write_table(bad, os.path.join(base, "quarantine"))
-    written, read, rejected = snapshot.count(), good.count(), bad.count()
+    written, read, rejected = sent.get["rows"], parsed.get["good"], parsed.get["bad"]
     if written != read + rejected:
         raise RuntimeError(f"extract round trip lost rows: wrote {written}, read {read}, quarantined {rejected}")
     return good

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,11 +48,12 @@ def write_delimited(df: DataFrame, path: str, null_token: str = "") -> str:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, null_token: str = "",
-                   quarantine: bool = True) -> tuple[DataFrame, DataFrame | None]:
+                   quarantine: bool = True, counts: Observation | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Read CSV files with a declared schema; header names are replaced by the schema's (by position).
 
     Returns (rows, bad_rows): ``bad_rows`` holds the raw text of lines whose
-    typed fields did not parse (None when ``quarantine`` is off).
+    typed fields did not parse (None when ``quarantine`` is off). ``counts``
+    gets the numbers of ``good`` and ``bad`` rows when ``bad_rows`` is first read in full.
     """
     # With an empty token a null is an empty field and an empty string a quoted one. The reader still wants a text for
     # null; a new random one is in no file.
@@ -65,6 +66,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, null_to
     # Materialise once so the corrupt-record column can be filtered on (a Spark requirement).
     df = df.persist()
     good = df.filter(F.col(RAW_COLUMN).isNull()).drop(RAW_COLUMN)
+    if counts:
+        df = df.observe(counts, F.count_if(F.col(RAW_COLUMN).isNull()).alias("good"),
+                        F.count_if(F.col(RAW_COLUMN).isNotNull()).alias("bad"))
     bad = df.filter(F.col(RAW_COLUMN).isNotNull()).select(RAW_COLUMN)
     return good, bad
 

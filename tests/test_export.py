@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import types as T
 
 from returnlens.plans import export
@@ -47,6 +48,24 @@ def test_unparsable_lines_go_to_quarantine(spark):
     assert [r[0] for r in bad.collect()] == ["not-a-number,2018-01-01 00:00:00"]
 
 
+def test_writing_the_quarantine_counts_all_rows(spark):
+    folder = scratch()
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("a\n1\n1\nNULL\nnot-a-number\n")  # made up: a repeated row, a null and a line that does not parse
+    counts = Observation()
+    good, bad = read_delimited(spark, folder, T.StructType([T.StructField("a", T.LongType())]), null_token="NULL", counts=counts)
+    bad.write.parquet(os.path.join(scratch(), "quarantine"))
+    assert counts.get == {"good": 3, "bad": 1}
+    assert [r.a for r in good.collect()] == [1, 1, None]
+
+
+def test_extract_without_rows(spark, odd_dir):
+    folder = scratch()
+    for name in ("encounter", "appointment", "person", "diagnosis", "street_address"):
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).limit(0).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert export.extract_csv_load(spark, folder).count() == 0
+
+
 def test_tables_to_csv_counts_match(spark, sf001):
     got = {r.table_name: r for r in export.tables_to_csv(spark, sf001).collect()}
     for name in ("person", "icd_dictionary"):
